@@ -90,14 +90,64 @@ def ntile(
         "_nt_offset",
         F.coalesce(F.sum("_nt_count").over(running.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)),
     ).withColumn("_nt_n", F.sum("_nt_count").over(Window.partitionBy(*group_cols)))
-    blocks = broadcast_if_bounded(blocks.select("_nt_part", *group_cols, "_nt_offset", "_nt_first", "_nt_n"))
+    renamed = [f"_nt_g{i}" for i in range(len(group_cols))]
+    blocks = blocks.select(
+        F.col("_nt_part").alias("_nt_bpart"),
+        *[F.col(g).alias(r) for g, r in zip(group_cols, renamed)],
+        "_nt_offset", "_nt_first", "_nt_n",
+    )
+    # Without groups the block table has at most one row per partition, a
+    # proven bound; with groups its size is checked first.
+    blocks = F.broadcast(blocks) if not group_cols else broadcast_if_bounded(blocks)
 
-    cond = [numbered["_nt_part"] == blocks["_nt_part"]] + [
-        numbered[g].eqNullSafe(blocks[g]) for g in group_cols
+    cond = [F.col("_nt_part") == F.col("_nt_bpart")] + [
+        F.col(g).eqNullSafe(F.col(r)) for g, r in zip(group_cols, renamed)
     ]
     joined = numbered.join(blocks, cond, "inner")
     rank = F.col("_nt_offset") + F.col("_nt_pos") - F.col("_nt_first") + 1
     return joined.select(
-        *[numbered[c] for c in df.columns],
+        *[F.col(c) for c in df.columns],
         tile_of_rank(rank, F.col("_nt_n"), k).alias(out),
     )
+
+
+def ntile_columns(
+    df: DataFrame,
+    k: int,
+    columns: dict[str, str],
+    tiebreak: Sequence[Column],
+    keys: Sequence[str],
+    descending: bool = False,
+) -> DataFrame:
+    """Add one NTILE(k) column per value column, each ranked independently.
+
+    ``columns`` maps an output column to the value column it tiles; values are
+    ordered ascending with NULLs last (or descending with NULLs first), then
+    by ``tiebreak``.  ``keys`` must identify a row.  All value columns are
+    unfolded into one long table and ranked in a single distributed pass,
+    grouped by column, then folded back to one row per key - one range shuffle
+    and one checkpoint instead of one per column.
+    """
+    names = list(columns)
+    tie_cols = list(keys)
+    value = F.col("_nc_value")
+    order = [value.desc_nulls_first() if descending else value.asc_nulls_last(), *tiebreak]
+    long = df.select(
+        *tie_cols,
+        F.struct(*[F.col(c) for c in df.columns]).alias("_nc_row"),
+        F.inline(
+            F.array(
+                *[
+                    F.struct(F.lit(i).alias("_nc_column"), F.col(columns[n]).cast("double").alias("_nc_value"))
+                    for i, n in enumerate(names)
+                ]
+            )
+        ),
+    )
+    tiled = ntile(long, k, order, "_nc_tile", partition_by=["_nc_column"])
+    # Every unfolded row of a key carries the same original row, so any one is it.
+    wide = tiled.groupBy(*tie_cols).agg(
+        F.first("_nc_row").alias("_nc_row"),
+        *[F.max(F.when(F.col("_nc_column") == i, F.col("_nc_tile"))).alias(n) for i, n in enumerate(names)],
+    )
+    return wide.select(*[F.col("_nc_row")[c].alias(c) for c in df.columns], *names)

@@ -19,7 +19,7 @@ from cohortlens.functions import scores as S
 from cohortlens.operators import stats
 from cohortlens.operators.joins import annotate_genes, clinical_outcomes, distinct_outcomes
 from cohortlens.operators.matrix import expression_name, marker_matrix, marker_outcomes, signature_outcomes
-from cohortlens.operators.ranking import materialize, ntile
+from cohortlens.operators.ranking import materialize, ntile, ntile_columns
 from cohortlens.sources.cohort import Cohort
 
 def outcome_tiebreak() -> list[Column]:
@@ -35,11 +35,13 @@ def tile_name(gene: str) -> str:
     return f"{gene.lower()}_tile"
 
 
-def add_marker_tiles(df: DataFrame, genes: Sequence[str], k: int, tiebreak: Sequence[Column]) -> DataFrame:
-    """Add ``<gene>_tile``: ascending NTILE(k) of each marker, NULLs last, over all rows."""
-    for g in genes:
-        df = ntile(df, k, [F.col(expression_name(g)).asc_nulls_last(), *tiebreak], tile_name(g))
-    return df
+def add_marker_tiles(df: DataFrame, genes: Sequence[str], k: int, tiebreak: Sequence[Column],
+                     keys: Sequence[str] = tuple(schemas.OUTCOME)) -> DataFrame:
+    """Add ``<gene>_tile``: ascending NTILE(k) of each marker, NULLs last, over all rows.
+
+    ``keys`` identify a row; all markers are ranked in one distributed pass.
+    """
+    return ntile_columns(df, k, {tile_name(g): expression_name(g) for g in genes}, tiebreak, keys)
 
 
 # ---------------------------------------------------------------------------
@@ -165,7 +167,7 @@ def immune_presence_by_stage(c: Cohort) -> DataFrame:
     followed = c.survival.where(F.col("patient_id").isNotNull()).select("patient_id")
     rows = per_sample.join(stages, "patient_id").join(followed, "patient_id", "left_semi")
     tiebreak = [F.col("patient_id").asc_nulls_last(), F.col("simplified_stage").asc_nulls_last()]
-    tiled = add_marker_tiles(rows, genes, 3, tiebreak)
+    tiled = add_marker_tiles(rows, genes, 3, tiebreak, keys=["patient_id", "simplified_stage"])
     return tiled.select(
         "patient_id",
         "cd8a_expression",

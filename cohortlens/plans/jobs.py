@@ -10,7 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortlens import schemas
+from cohortlens.operators import matrix
 from cohortlens.plans import analyses as A
+from cohortlens.plans import approx, genome, quality, reports
 from cohortlens.sources.cohort import Cohort
 
 
@@ -96,3 +99,163 @@ def median_survival_by_phenotype(spark: SparkSession, data_dir: str) -> DataFram
 def mortality_by_phenotype(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mortality among known statuses per checkpoint immune phenotype."""
     return A.mortality_by_phenotype(A.checkpoint_phenotypes(_cohort(spark, data_dir)))
+
+
+def cohort_age_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """People counted, median age and share aged 50 to 79."""
+    return reports.cohort_age_summary(_cohort(spark, data_dir))
+
+
+def stage_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw stage value with its simplified forms and sample count."""
+    return reports.stage_mapping(_cohort(spark, data_dir))
+
+
+def marker_means_by_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sample count and mean CD8A and IFNG per simplified stage."""
+    return reports.marker_means_by_stage(_cohort(spark, data_dir))
+
+
+def survival_spread_by_tertiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five-number survival summary per CD8A x IFNG tertile pair."""
+    return reports.survival_spread_by_tertiles(_cohort(spark, data_dir))
+
+
+def survival_rate_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share alive at last contact by CD8A and IFNG tertile group."""
+    return reports.survival_rate_grid(_cohort(spark, data_dir))
+
+
+def presence_phenotype_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Samples per immune presence and checkpoint phenotype pair."""
+    return reports.presence_phenotype_overlap(_cohort(spark, data_dir))
+
+
+def survival_spread_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five-number survival summary per tumour immune state."""
+    return reports.survival_spread_by_state(_cohort(spark, data_dir))
+
+
+def state_score_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sample count and mean axes per tumour immune state."""
+    return reports.state_score_profile(_cohort(spark, data_dir))
+
+
+def ici_group_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outcomes per score-based response group."""
+    return reports.ici_group_outcomes(_cohort(spark, data_dir))
+
+
+def rule_group_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outcomes per rule-based response stratum."""
+    return reports.rule_group_outcomes(_cohort(spark, data_dir))
+
+
+def immune_state_by_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Immune balance states against simplified stage."""
+    return reports.immune_state_by_stage(_cohort(spark, data_dir))
+
+
+def quadrant_by_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tumour immune states against stage group."""
+    return reports.quadrant_by_stage(_cohort(spark, data_dir))
+
+
+def signature_by_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean signatures per simplified stage."""
+    return reports.signature_by_stage(_cohort(spark, data_dir))
+
+
+def batch_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Volume, samples, load window, late rows and repeats per batch."""
+    return quality.batch_load_summary(_cohort(spark, data_dir))
+
+
+def person_sample_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct samples and measurements per person."""
+    return quality.person_sample_counts(_cohort(spark, data_dir))
+
+
+def repeated_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sample and gene pairs measured more than once."""
+    return quality.repeated_measurements(_cohort(spark, data_dir))
+
+
+def unmapped_expression_genes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gene ids matching no lookup row."""
+    return quality.unmapped_expression_genes(_cohort(spark, data_dir))
+
+
+def gene_lookup_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids with several symbols and symbols with several ids."""
+    return quality.gene_lookup_conflicts(_cohort(spark, data_dir))
+
+
+def cohort_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which tables hold each sample and its signature genes."""
+    return quality.cohort_coverage(_cohort(spark, data_dir))
+
+
+def gene_summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summary of every gene symbol across the cohort."""
+    return genome.gene_summary_stats(_cohort(spark, data_dir))
+
+
+def all_gene_tertiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-sample tertile of every gene symbol."""
+    return genome.all_gene_tertiles(_cohort(spark, data_dir))
+
+
+def gene_survival_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mortality in the top versus bottom tertile of every gene."""
+    return genome.gene_survival_scan(_cohort(spark, data_dir))
+
+
+def gene_stage_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean expression of every symbol per simplified stage."""
+    return genome.gene_stage_means(_cohort(spark, data_dir))
+
+
+def panel_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairwise correlation of the twelve signature genes."""
+    return genome.panel_correlation(_cohort(spark, data_dir))
+
+
+def sample_gene_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole gene profile per sample as a map."""
+    return genome.sample_gene_vectors(_cohort(spark, data_dir))
+
+
+def approx_median_survival_by_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median survival per simplified stage."""
+    return approx.approx_median_survival_by_stage(_cohort(spark, data_dir))
+
+
+def approx_marker_tertile_cuts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate tertile cuts of each checkpoint marker."""
+    return approx.approx_marker_tertile_cuts(_cohort(spark, data_dir))
+
+
+def approx_people_per_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct people per simplified stage."""
+    return approx.approx_people_per_stage(_cohort(spark, data_dir))
+
+
+def approx_gene_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quartiles of every gene symbol."""
+    return approx.approx_gene_quantiles(_cohort(spark, data_dir))
+
+
+def approx_samples_per_gene(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct samples per gene symbol."""
+    return approx.approx_samples_per_gene(_cohort(spark, data_dir))
+
+
+def marker_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Wide per-sample matrix of the twelve signature genes."""
+    return matrix.marker_matrix(_cohort(spark, data_dir), schemas.SIGNATURE_GENES)
+
+
+def signature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-sample mean of each signature gene set, with the mapped row count."""
+    return matrix.signature_matrix(_cohort(spark, data_dir))
