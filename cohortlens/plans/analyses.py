@@ -405,3 +405,50 @@ def mortality_by_phenotype(phenotypes: DataFrame) -> DataFrame:
         .agg(stats.indicator_mean("survival_status").alias("mortality_rate"))
         .orderBy(F.col("mortality_rate").desc_nulls_last(), "immune_phenotype")
     )
+
+
+# ---------------------------------------------------------------------------
+# Building blocks exposed as their own results
+# ---------------------------------------------------------------------------
+
+# Marker order of the per-marker moment tables.
+MOMENT_MARKERS = ["CD8A", "IFNG", "PDCD1", "CD274", "LAG3"]
+
+
+def cohort_marker_moments(c: Cohort) -> DataFrame:
+    """Mean and sample sd of each checkpoint marker over the outcome rows that have it."""
+    m = marker_outcomes(c, schemas.CHECKPOINT_PANEL)
+    return stats.moments_table(m, {g: expression_name(g) for g in MOMENT_MARKERS})
+
+
+def complete_case_moments(c: Cohort) -> DataFrame:
+    """Mean and sample sd of each checkpoint marker over complete five-marker rows only."""
+    m = complete_rows(marker_outcomes(c, schemas.CHECKPOINT_PANEL), schemas.CHECKPOINT_PANEL)
+    return stats.moments_table(m, {g: expression_name(g) for g in MOMENT_MARKERS})
+
+
+def standardized_markers(c: Cohort, matrix: DataFrame | None = None) -> DataFrame:
+    """Per outcome row, z-scores of the five markers against the cohort moments."""
+    genes = schemas.CHECKPOINT_PANEL
+    m = matrix if matrix is not None else checkpoint_matrix(c)
+    moments = stats.column_moments(m, [expression_name(g) for g in genes])
+    return standardize(m, genes, moments).select(*schemas.OUTCOME, *[S.z_name(g) for g in MOMENT_MARKERS])
+
+
+def marker_tertiles(c: Cohort) -> DataFrame:
+    """Ascending cohort-wide tertile of each checkpoint marker (NULLs last), all rows kept."""
+    genes = schemas.CHECKPOINT_PANEL
+    tiled = add_marker_tiles(marker_outcomes(c, genes), genes, 3, outcome_tiebreak())
+    return tiled.select(*schemas.OUTCOME, *[tile_name(g) for g in MOMENT_MARKERS])
+
+
+def survival_quartiles(c: Cohort) -> DataFrame:
+    """Ascending quartile of survival time (NULLs last) per distinct survival record."""
+    rows = distinct_outcomes(c.survival)
+    return ntile(
+        rows,
+        4,
+        [F.col("survival_time").asc_nulls_last(), F.col("patient_id").asc_nulls_last(),
+         F.col("survival_status").asc_nulls_last()],
+        "survival_risk_quartile",
+    )

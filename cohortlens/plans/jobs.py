@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortlens import schemas
 from cohortlens.operators import matrix
 from cohortlens.plans import analyses as A
-from cohortlens.plans import approx, genome, quality, reports
+from cohortlens.plans import approx, genome, outcomes, quality, reports
 from cohortlens.sources.cohort import Cohort
 
 
@@ -259,3 +259,58 @@ def marker_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 def signature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-sample mean of each signature gene set, with the mapped row count."""
     return matrix.signature_matrix(_cohort(spark, data_dir))
+
+
+def cohort_marker_moments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and sample sd of each checkpoint marker over the samples that have it."""
+    return A.cohort_marker_moments(_cohort(spark, data_dir))
+
+
+def complete_case_moments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and sample sd of each checkpoint marker over complete samples."""
+    return A.complete_case_moments(_cohort(spark, data_dir))
+
+
+def standardized_markers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-sample z-scores of the five checkpoint markers."""
+    return A.standardized_markers(_cohort(spark, data_dir))
+
+
+def marker_tertiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cohort-wide ascending tertile of each checkpoint marker."""
+    return A.marker_tertiles(_cohort(spark, data_dir))
+
+
+def survival_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ascending survival-time quartile per distinct survival record."""
+    return A.survival_quartiles(_cohort(spark, data_dir))
+
+
+def kaplan_meier_by_immune_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kaplan-Meier curve per immune balance state."""
+    return outcomes.kaplan_meier_by_immune_state(_cohort(spark, data_dir))
+
+
+def km_median_survival_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kaplan-Meier median survival per immune balance state."""
+    return outcomes.km_median_survival_by_state(_cohort(spark, data_dir))
+
+
+def logrank_immune_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-rank test across immune balance states."""
+    return outcomes.logrank_immune_states(_cohort(spark, data_dir))
+
+
+def cox_signature_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cox model of survival on the signature means."""
+    return outcomes.cox_signature_model(_cohort(spark, data_dir))
+
+
+def mortality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logistic model of death on the signature means."""
+    return outcomes.mortality_classifier(_cohort(spark, data_dir))
+
+
+def kmeans_signature_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """k-means clusters of the signature means."""
+    return outcomes.kmeans_signature_clusters(_cohort(spark, data_dir))
