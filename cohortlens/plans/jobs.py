@@ -8,12 +8,16 @@ in :mod:`cohortlens.plans.analyses` and take a :class:`Cohort`.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens import schemas
 from cohortlens.operators import matrix
 from cohortlens.plans import analyses as A
-from cohortlens.plans import approx, genome, outcomes, quality, reports
+from cohortlens.plans import approx, genome, outcomes, quality, reports, runs
+from cohortlens.session import output_root
+from cohortlens.sources import files, merge
 from cohortlens.sources.cohort import Cohort
 
 
@@ -314,3 +318,76 @@ def mortality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 def kmeans_signature_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """k-means clusters of the signature means."""
     return outcomes.kmeans_signature_clusters(_cohort(spark, data_dir))
+
+
+# ---------------------------------------------------------------------------
+# Loading, storing and merging.  These write under the session's output root.
+# ---------------------------------------------------------------------------
+
+
+def _load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    source = os.path.join(data_dir, f"{table}.parquet")
+    return files.load_table(spark, source, table, f"{output_root(spark)}/{table}", fmt="parquet")
+
+
+def load_gene_expression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the expression delivery into a typed table in table column order."""
+    return _load(spark, data_dir, "gene_expression")
+
+
+def load_phenotype(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the clinical attributes with age as an exact decimal."""
+    return _load(spark, data_dir, "phenotype")
+
+
+def load_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the per-sample survival table."""
+    return _load(spark, data_dir, "survival")
+
+
+def load_gene_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the gene id to symbol lookup."""
+    return _load(spark, data_dir, "gene_map")
+
+
+def store_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the four cohort tables in a fresh store and report their row counts."""
+    _, counts = files.store_cohort(_cohort(spark, data_dir), output_root(spark), mode="append")
+    return counts
+
+
+def validate_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Integrity counts per table and rule; unusable measurements are quarantined."""
+    return quality.validate_cohort(_cohort(spark, data_dir), output_root(spark))
+
+
+def survival_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Survival with follow-up revisions merged in, written as a table."""
+    c = _cohort(spark, data_dir)
+    path = f"{output_root(spark)}/survival_merged"
+    merge.survival_upsert(c.survival, c.survival_updates).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def immune_state_outcomes_updated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Immune balance state outcomes on survival after merging follow-up revisions."""
+    c = _cohort(spark, data_dir)
+    return A.immune_state_outcomes(c.with_survival(merge.survival_upsert(c.survival, c.survival_updates)))
+
+
+def batch_append_expression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append expression batches to a store so that each batch is stored exactly once."""
+    source = files.read_delivery(spark, os.path.join(data_dir, "gene_expression.parquet"), "gene_expression",
+                                 fmt="parquet")
+    return merge.batch_append(source, f"{output_root(spark)}/gene_expression_batches")
+
+
+def export_result_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Checkpoint phenotypes written as a header CSV folder and read back."""
+    result = A.checkpoint_phenotypes(_cohort(spark, data_dir))
+    return files.result_csv(result, f"{output_root(spark)}/checkpoint_phenotypes_csv")
+
+
+def run_cohort_analyses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every standard analysis as its own table and report row counts."""
+    return runs.run_cohort_analyses(_cohort(spark, data_dir), output_root(spark))

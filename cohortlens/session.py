@@ -68,3 +68,21 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle partition count, used to size range partitioning."""
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+OUTPUT_CONF = "spark.cohortlens.output.dir"
+
+
+def output_root(spark: SparkSession) -> str:
+    """Folder under which jobs write their tables when no path is given.
+
+    ``spark.cohortlens.output.dir`` names it; otherwise a folder beside the
+    checkpoints (shared storage on a cluster) is used.  Each call returns a new
+    sub-folder, so one run never overwrites another's files.
+    """
+    import uuid
+
+    base = spark.conf.get(OUTPUT_CONF, None)
+    if not base:
+        base = ensure_checkpoint_dir(spark).rstrip("/") + "/cohortlens-output"
+    return f"{base.rstrip('/')}/run-{uuid.uuid4().hex[:12]}"
