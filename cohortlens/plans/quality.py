@@ -37,9 +37,9 @@ def _repeated_key_rows(df: DataFrame, key: str) -> DataFrame:
     return per_key.agg(F.sum(F.when(F.col("n") > 1, F.col("n")).otherwise(0)).alias("repeated"))
 
 
-def mapped_gene_ids(c: Cohort) -> DataFrame:
+def mapped_gene_ids(gene_map: DataFrame) -> DataFrame:
     """Distinct gene ids of the lookup, broadcast when proven small."""
-    return broadcast_if_bounded(c.gene_map.select("gene_id").where(F.col("gene_id").isNotNull()).distinct())
+    return broadcast_if_bounded(gene_map.select("gene_id").where(F.col("gene_id").isNotNull()).distinct())
 
 
 def _repeated_rows(df: DataFrame) -> DataFrame:
@@ -65,7 +65,7 @@ def validation_counts(c: Cohort) -> DataFrame:
     )
     unmapped = (
         ge.select("gene").where(F.col("gene").isNotNull())
-        .join(mapped_gene_ids(c), F.col("gene") == F.col("gene_id"), "left_anti")
+        .join(mapped_gene_ids(c.gene_map), F.col("gene") == F.col("gene_id"), "left_anti")
         .agg(F.count(F.lit(1)).alias("unmapped_gene"))
     )
     parts = [
@@ -213,7 +213,7 @@ def unmapped_expression_genes(c: Cohort) -> DataFrame:
     """Gene ids of the fact table that match no lookup row, with their volume."""
     return (
         c.gene_expression.select("gene", "patient_id").where(F.col("gene").isNotNull())
-        .join(mapped_gene_ids(c), F.col("gene") == F.col("gene_id"), "left_anti")
+        .join(mapped_gene_ids(c.gene_map), F.col("gene") == F.col("gene_id"), "left_anti")
         .groupBy("gene")
         .agg(F.count(F.lit(1)).alias("row_count"), F.count_distinct("patient_id").alias("sample_count"))
         .orderBy(F.col("row_count").desc(), "gene")
