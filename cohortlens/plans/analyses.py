@@ -60,14 +60,15 @@ def age_distribution(c: Cohort, above: float = 1) -> DataFrame:
     )
 
 
-def _staged_outcomes(c: Cohort) -> DataFrame:
+def staged_outcomes(c: Cohort) -> DataFrame:
+    """Phenotype joined to survival, samples with a known stage, plus ``simplified_stage``."""
     return clinical_outcomes(c).where(L.known_stage()).withColumn("simplified_stage", L.simplify_stage())
 
 
 def survival_band_by_stage(c: Cohort) -> DataFrame:
     """Joined clinical rows per survival band and simplified stage."""
     return (
-        _staged_outcomes(c)
+        staged_outcomes(c)
         .groupBy(L.survival_band().alias("stratified_survival"), "simplified_stage")
         .agg(F.count(F.lit(1)).alias("patient_count"))
         .orderBy(F.col("stratified_survival").asc_nulls_last(), "simplified_stage")
@@ -77,7 +78,7 @@ def survival_band_by_stage(c: Cohort) -> DataFrame:
 def median_survival_by_stage(c: Cohort) -> DataFrame:
     """Exact median survival (named ``avg_survival_days``) and joined rows per stage."""
     return (
-        _staged_outcomes(c)
+        staged_outcomes(c)
         .groupBy("simplified_stage")
         .agg(
             stats.exact_median("survival_time").alias("avg_survival_days"),
@@ -90,7 +91,7 @@ def median_survival_by_stage(c: Cohort) -> DataFrame:
 def mean_survival_by_stage(c: Cohort) -> DataFrame:
     """Joined rows and mean survival days (2 places) per simplified stage."""
     return (
-        _staged_outcomes(c)
+        staged_outcomes(c)
         .groupBy("simplified_stage")
         .agg(
             F.count(F.lit(1)).alias("patient_count"),

@@ -305,6 +305,21 @@ def logrank_immune_states(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.logrank_immune_states(_cohort(spark, data_dir))
 
 
+def kaplan_meier_by_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kaplan-Meier curve per simplified stage."""
+    return outcomes.kaplan_meier_by_stage(_cohort(spark, data_dir))
+
+
+def km_median_survival_by_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kaplan-Meier median survival per simplified stage."""
+    return outcomes.km_median_survival_by_stage(_cohort(spark, data_dir))
+
+
+def logrank_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-rank test across simplified stages."""
+    return outcomes.logrank_stages(_cohort(spark, data_dir))
+
+
 def cox_signature_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cox model of survival on the signature means."""
     return outcomes.cox_signature_model(_cohort(spark, data_dir))

@@ -85,3 +85,32 @@ def kmeans_signature_clusters(c: Cohort, k: int = 4, seed: int = 7) -> DataFrame
     """
     sig = models.complete_features(signature_matrix(c, with_row_count=False), SIGNATURES)
     return models.kmeans_assign(sig, SIGNATURES, k=k, seed=seed).select("patient_id", *SIGNATURES, "cluster")
+
+
+def _staged_survival(c: Cohort) -> DataFrame:
+    """Distinct usable (sample, simplified stage, time, status) records of staged samples.
+
+    A sample listed twice in phenotype or survival with the same values counts
+    once, so repeated deliveries do not weigh a sample twice in a curve.
+    """
+    staged = A.staged_outcomes(c).select("patient_id", "simplified_stage", "survival_time", "survival_status")
+    return survival.usable(staged.distinct())
+
+
+def kaplan_meier_by_stage(c: Cohort) -> DataFrame:
+    """Kaplan-Meier curve per simplified stage (status 0 censored)."""
+    return survival.kaplan_meier(_staged_survival(c), "simplified_stage").orderBy("simplified_stage", "time")
+
+
+def km_median_survival_by_stage(c: Cohort) -> DataFrame:
+    """Kaplan-Meier median survival, sample count and deaths per simplified stage.
+
+    Unlike the plain median of recorded times, censored samples count as at
+    risk until they leave follow-up, so short follow-up does not read as death.
+    """
+    return survival.km_median(_staged_survival(c), "simplified_stage").orderBy("simplified_stage")
+
+
+def logrank_stages(c: Cohort) -> DataFrame:
+    """Log-rank test of survival differences between simplified stages."""
+    return survival.logrank(_staged_survival(c), "simplified_stage")
