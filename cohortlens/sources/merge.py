@@ -64,20 +64,35 @@ def _done_batches(spark: SparkSession, log_path: str) -> set[int]:
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(hpath):
         return set()
-    return {int(r[0]) for r in spark.read.parquet(log_path).select("batch_id").distinct().collect()}
+    ids = spark.read.parquet(log_path).select("batch_id").distinct().collect()
+    return {None if r[0] is None else int(r[0]) for r in ids}
 
 
-def batch_append(source: DataFrame, store_dir: str, stop_after: int | None = None) -> DataFrame:
-    """Append delivery batches to ``store_dir`` so that each is stored exactly once.
+def _batch_filter(ids: list) -> Column:
+    """Rows whose ``batch_id`` is one of ``ids`` (a NULL id matches NULL)."""
+    known = [i for i in ids if i is not None]
+    cond = F.col("batch_id").isin(known) if known else F.lit(False)
+    return cond | F.col("batch_id").isNull() if None in ids else cond
+
 
-    Batches go in order of their earliest ``loaded_at``.  Each batch is written
-    into its own ``batch_id=`` partition with dynamic partition overwrite, then
-    recorded in a completion log.  A run that stops between the two steps
-    leaves at most a partial partition behind, which the next run rewrites
-    whole; batches already in the log are skipped.  ``stop_after`` ends the run
-    after that many batches (to stop a load part way on purpose).
+def batch_append(source: DataFrame, store_dir: str, stop_after: int | None = None,
+                 batches_per_job: int = 64) -> DataFrame:
+    """Append delivery batches to ``store_dir`` so that each is stored exactly once.
 
-    Returns the stored table with the source's columns.
+    Batches go in order of their earliest ``loaded_at``.  Pending batches are
+    written in rounds of up to ``batches_per_job``: each round is one job that
+    writes its batches into their own ``batch_id=`` partitions with dynamic
+    partition overwrite, then records them in a completion log.  A run that
+    stops inside a round leaves at most partial partitions of that round,
+    which the next run rewrites whole; batches already in the log are skipped.
+    Each round scans the source once with a ``batch_id`` filter that reaches
+    the scan, so the source is read once per round, not once per batch.
+    ``stop_after`` ends the run after that many batches (to stop a load part
+    way on purpose).
+
+    Only the list of pending batch ids (one row per delivery batch, not per
+    row) reaches the driver.  Returns the stored table with the source's
+    columns.
     """
     spark = source.sparkSession
     data_path = os.path.join(store_dir, "data")
@@ -85,23 +100,19 @@ def batch_append(source: DataFrame, store_dir: str, stop_after: int | None = Non
     done = _done_batches(spark, log_path)
     order = (
         source.groupBy("batch_id").agg(F.min("loaded_at").alias("first_loaded_at"))
-        .orderBy("first_loaded_at", "batch_id").collect()
+        .orderBy(F.col("first_loaded_at").asc_nulls_last(), F.col("batch_id").asc_nulls_last()).collect()
     )
-    written = 0
-    for row in order:
-        batch = row["batch_id"]
-        if batch in done:
-            continue
-        if stop_after is not None and written >= stop_after:
-            break
-        part = source.where(F.col("batch_id").eqNullSafe(F.lit(batch)))
+    pending = [r["batch_id"] for r in order if r["batch_id"] not in done]
+    if stop_after is not None:
+        pending = pending[:stop_after]
+    for start in range(0, len(pending), batches_per_job):
+        ids = pending[start:start + batches_per_job]
         (
-            part.write.mode("overwrite")
+            source.where(_batch_filter(ids)).write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_id")
             .parquet(data_path)
         )
-        spark.createDataFrame([(batch,)], "batch_id bigint").write.mode("append").parquet(log_path)
-        written += 1
-    stored = spark.read.parquet(data_path) if (done or written) else source.limit(0)
+        spark.createDataFrame([(b,) for b in ids], "batch_id bigint").write.mode("append").parquet(log_path)
+    stored = spark.read.parquet(data_path) if (done or pending) else source.limit(0)
     return stored.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in source.schema.fields])
