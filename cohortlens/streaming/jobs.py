@@ -104,9 +104,10 @@ def daily_load_counts(spark: SparkSession, landing_dir: str, out_dir: str,
         F.count(F.lit(1)).alias("rows")
     ).select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "patient_id", "rows")
     log = os.path.join(out_dir, "day_sample_counts")
-    run_until_drained(per_pair.writeStream.outputMode("update").foreachBatch(write_changes(log)),
-                      _checkpoint(out_dir))
-    pairs = current_rows(spark, log, ["window_start", "window_end", "patient_id"], ["rows"],
+    keys, values = ["window_start", "window_end", "patient_id"], ["rows"]
+    sink = write_changes(log, keys=keys, values=values)
+    run_until_drained(per_pair.writeStream.outputMode("update").foreachBatch(sink), _checkpoint(out_dir))
+    pairs = current_rows(spark, log, keys, values,
                          empty=spark.createDataFrame([], per_pair.schema))
     return pairs.groupBy("window_start", "window_end").agg(
         F.sum("rows").cast("long").alias("row_count"), F.count("patient_id").alias("sample_count")
@@ -126,9 +127,10 @@ def marker_matrix(spark: SparkSession, landing_dir: str, gene_map: DataFrame, ou
         .groupBy("patient_id").agg(*marker_columns(genes))
     )
     log = os.path.join(out_dir, "marker_matrix_changes")
-    run_until_drained(per_sample.writeStream.outputMode("update").foreachBatch(write_changes(log)),
-                      _checkpoint(out_dir))
-    return current_rows(spark, log, ["patient_id"], [expression_name(g) for g in genes],
+    values = [expression_name(g) for g in genes]
+    sink = write_changes(log, keys=["patient_id"], values=values)
+    run_until_drained(per_sample.writeStream.outputMode("update").foreachBatch(sink), _checkpoint(out_dir))
+    return current_rows(spark, log, ["patient_id"], values,
                         empty=spark.createDataFrame([], per_sample.schema))
 
 
@@ -142,9 +144,10 @@ def signature_matrix(spark: SparkSession, landing_dir: str, gene_map: DataFrame,
         .agg(*signature_columns(schemas.SIGNATURE_SETS), F.count(F.lit(1)).alias("measured_rows"))
     )
     log = os.path.join(out_dir, "signature_matrix_changes")
-    run_until_drained(per_sample.writeStream.outputMode("update").foreachBatch(write_changes(log)),
-                      _checkpoint(out_dir))
-    return current_rows(spark, log, ["patient_id"], [*schemas.SIGNATURE_SETS, "measured_rows"],
+    values = [*schemas.SIGNATURE_SETS, "measured_rows"]
+    sink = write_changes(log, keys=["patient_id"], values=values)
+    run_until_drained(per_sample.writeStream.outputMode("update").foreachBatch(sink), _checkpoint(out_dir))
+    return current_rows(spark, log, ["patient_id"], values,
                         empty=spark.createDataFrame([], per_sample.schema))
 
 
@@ -167,7 +170,7 @@ def immune_state_outcomes(spark: SparkSession, landing_dir: str, gene_map: DataF
     outcomes_of = _state_outcomes_from(survival)
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        write_changes(log)(batch, epoch_id)
+        write_changes(log, keys=["patient_id"], values=values)(batch, epoch_id)
         outcomes_of(current_rows(spark, log, ["patient_id"], values)).write.mode("overwrite").parquet(outcomes_path)
 
     run_until_drained(per_sample.writeStream.outputMode("update").foreachBatch(apply), _checkpoint(out_dir))
@@ -207,10 +210,11 @@ def survival_revisions(spark: SparkSession, landing_dir: str, survival: DataFram
     ).select("patient_id", "b.survival_time", "b.survival_status", "b.recorded_at")
     log = os.path.join(out_dir, "best_revisions")
     merged_path = os.path.join(out_dir, "survival")
+    revision_values = ["survival_time", "survival_status", "recorded_at"]
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        write_changes(log)(batch, epoch_id)
-        revisions = current_rows(spark, log, ["patient_id"], ["survival_time", "survival_status", "recorded_at"])
+        write_changes(log, keys=["patient_id"], values=revision_values)(batch, epoch_id)
+        revisions = current_rows(spark, log, ["patient_id"], revision_values)
         survival_upsert(survival, revisions).write.mode("overwrite").parquet(merged_path)
 
     run_until_drained(best.writeStream.outputMode("update").foreachBatch(apply), _checkpoint(out_dir))

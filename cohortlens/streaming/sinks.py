@@ -9,7 +9,10 @@ value of every key it changed.  :func:`write_changes` stores those rows in a
 change log, one folder per micro-batch id; a micro-batch replayed after a
 failure overwrites its own folder, so nothing is stored twice.
 :func:`current_rows` reads the log back as a table with the latest row per
-key, and :func:`compact` rewrites that table once so later reads stay cheap.
+key.  Every ``SNAPSHOT_EVERY`` micro-batches the current rows are also written
+as a snapshot beside the log; a read starts from the newest complete snapshot
+and only adds the micro-batches after it, so the cost of a read follows the
+number of keys, not the age of the stream.
 """
 
 from __future__ import annotations
@@ -24,6 +27,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from cohortlens.sources.files import FILE_SCHEMAS
 
 EPOCH = "micro_batch"
+SNAPSHOT_EVERY = 20
 
 
 def delivery_stream(spark: SparkSession, landing_dir: str, table: str,
@@ -47,16 +51,48 @@ def run_until_drained(writer: DataStreamWriter, checkpoint: str) -> None:
         raise query.exception()
 
 
-def write_changes(path: str, transform: Callable[[DataFrame, int], DataFrame] | None = None):
-    """``foreachBatch`` function appending a micro-batch's rows to the change log at ``path``."""
+def write_changes(path: str, transform: Callable[[DataFrame, int], DataFrame] | None = None,
+                  keys: Sequence[str] | None = None, values: Sequence[str] | None = None,
+                  snapshot_every: int = SNAPSHOT_EVERY):
+    """``foreachBatch`` function appending a micro-batch's rows to the change log at ``path``.
+
+    With ``keys`` and ``values`` given, every ``snapshot_every``-th micro-batch
+    also writes the current rows as a snapshot (see :func:`current_rows`).
+    """
 
     def write(batch: DataFrame, epoch_id: int) -> None:
         rows = transform(batch, epoch_id) if transform else batch
         rows.write.mode("overwrite").parquet(os.path.join(path, f"{EPOCH}={epoch_id}"))
+        if keys is not None and values is not None and (epoch_id + 1) % snapshot_every == 0:
+            current = current_rows(batch.sparkSession, path, keys, values)
+            current.write.mode("overwrite").parquet(_snapshot_path(path, epoch_id))
 
     return write
 
 
+def _snapshot_root(path: str) -> str:
+    return path.rstrip("/") + "_snapshots"
+
+
+def _snapshot_path(path: str, epoch_id: int) -> str:
+    return os.path.join(_snapshot_root(path), f"upto={epoch_id}")
+
+
+def latest_snapshot(spark: SparkSession, path: str) -> int | None:
+    """The last micro-batch covered by the newest complete snapshot of the log at ``path``."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(_snapshot_root(path))
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return None
+    done = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.startswith("upto=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            done.append(int(name[len("upto="):]))
+    return max(done) if done else None
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -67,6 +103,8 @@ def current_rows(spark: SparkSession, path: str, keys: Sequence[str], values: Se
                  empty: DataFrame | None = None) -> DataFrame:
     """The latest row of each key in the change log at ``path``.
 
+    The newest complete snapshot stands in for the micro-batches it covers;
+    the later micro-batches are read with a partition filter on the batch id.
     The pick is a ``max_by`` on the micro-batch id, aggregated map-side first.
     ``empty`` (a DataFrame with the right columns) is returned while the log
     has no micro-batch yet.
@@ -75,7 +113,12 @@ def current_rows(spark: SparkSession, path: str, keys: Sequence[str], values: Se
         if empty is None:
             raise FileNotFoundError(path)
         return empty.select(*keys, *values).limit(0)
+    columns = [*keys, *values, EPOCH]
     log = spark.read.parquet(path)
+    upto = latest_snapshot(spark, path)
+    if upto is not None:
+        snapshot = spark.read.parquet(_snapshot_path(path, upto)).withColumn(EPOCH, F.lit(upto))
+        log = snapshot.select(*columns).unionByName(log.where(F.col(EPOCH) > upto).select(*columns))
     latest = F.max_by(F.struct(*[F.col(c) for c in values]), F.col(EPOCH)).alias("_row")
     return log.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
 
