@@ -1,9 +1,16 @@
 """The change log of a keyed stream reads back as the latest row per key, with or without snapshots."""
 
+import math
 import os
 import random
 import tempfile
 
+from pyspark.sql import functions as F
+
+from cohortlens.plans import jobs
+from cohortlens.sources.cohort import Cohort
+from cohortlens.sources.files import read_delivery
+from cohortlens.streaming import jobs as stream_jobs
 from cohortlens.streaming.sinks import current_rows, latest_snapshot, write_changes
 
 
@@ -26,3 +33,23 @@ def test_change_log_with_snapshots_keeps_latest_row_per_key(spark):
     assert latest_snapshot(spark, path) == 27
     got = {r["k"]: (r["v"], r["w"]) for r in current_rows(spark, path, ["k"], ["v", "w"]).collect()}
     assert got == expected
+
+
+def test_marker_stream_over_many_micro_batches_equals_batch_matrix(spark, odd):
+    root = tempfile.mkdtemp(prefix="cohortlens-stream-")
+    landing, out = os.path.join(root, "landing"), os.path.join(root, "out")
+    rows = read_delivery(spark, os.path.join(odd, "gene_expression.parquet"), "gene_expression", fmt="parquet")
+    files = 25
+    piece = F.pmod(F.xxhash64("gene", "patient_id", "expression", "batch_id", "loaded_at"), F.lit(files))
+    rows.withColumn("_file", piece).repartition(files, "_file").write.partitionBy("_file").parquet(
+        os.path.join(root, "staged"))
+    for i in range(files):
+        spark.read.parquet(os.path.join(root, "staged", f"_file={i}")).coalesce(1).write.mode("append").parquet(landing)
+    gene_map = Cohort.from_parquet(spark, odd).gene_map
+    got = stream_jobs.marker_matrix(spark, landing, gene_map, out, max_files_per_trigger=1)
+    assert latest_snapshot(spark, os.path.join(out, "marker_matrix_changes")) is not None
+
+    def norm(df):
+        return {r[0]: tuple(None if v is None else ("nan" if math.isnan(v) else v) for v in r[1:]) for r in df.collect()}
+
+    assert norm(got) == norm(jobs.marker_matrix(spark, odd))
