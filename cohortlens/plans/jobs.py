@@ -320,6 +320,26 @@ def logrank_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.logrank_stages(_cohort(spark, data_dir))
 
 
+def kaplan_meier_by_ici_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kaplan-Meier curve per score-based response group."""
+    return outcomes.kaplan_meier_by_ici_group(_cohort(spark, data_dir))
+
+
+def logrank_ici_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-rank test across score-based response groups."""
+    return outcomes.logrank_ici_groups(_cohort(spark, data_dir))
+
+
+def kaplan_meier_by_marker_tertiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kaplan-Meier curve per CD8A/IFNG tertile pair."""
+    return outcomes.kaplan_meier_by_marker_tertiles(_cohort(spark, data_dir))
+
+
+def logrank_marker_tertiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-rank test across CD8A/IFNG tertile pairs."""
+    return outcomes.logrank_marker_tertiles(_cohort(spark, data_dir))
+
+
 def cox_signature_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cox model of survival on the signature means."""
     return outcomes.cox_signature_model(_cohort(spark, data_dir))

@@ -114,3 +114,33 @@ def km_median_survival_by_stage(c: Cohort) -> DataFrame:
 def logrank_stages(c: Cohort) -> DataFrame:
     """Log-rank test of survival differences between simplified stages."""
     return survival.logrank(_staged_survival(c), "simplified_stage")
+
+
+def _ici_group_survival(c: Cohort) -> DataFrame:
+    return survival.usable(A.ici_score_groups(c).select(*schemas.OUTCOME, "ici_response_group"))
+
+
+def kaplan_meier_by_ici_group(c: Cohort) -> DataFrame:
+    """Kaplan-Meier curve per score-based checkpoint-inhibitor response group."""
+    return survival.kaplan_meier(_ici_group_survival(c), "ici_response_group").orderBy("ici_response_group", "time")
+
+
+def logrank_ici_groups(c: Cohort) -> DataFrame:
+    """Log-rank test of survival differences between score-based response groups."""
+    return survival.logrank(_ici_group_survival(c), "ici_response_group")
+
+
+def _tertile_pair_survival(c: Cohort) -> DataFrame:
+    rows = A.marker_tertile_survival(c)
+    pair = F.concat_ws("/", F.col("cd8a_group"), F.col("ifng_group")).alias("tertile_pair")
+    return survival.usable(rows.select(*schemas.OUTCOME, pair))
+
+
+def kaplan_meier_by_marker_tertiles(c: Cohort) -> DataFrame:
+    """Kaplan-Meier curve per CD8A/IFNG tertile pair (for example ``high/low``)."""
+    return survival.kaplan_meier(_tertile_pair_survival(c), "tertile_pair").orderBy("tertile_pair", "time")
+
+
+def logrank_marker_tertiles(c: Cohort) -> DataFrame:
+    """Log-rank test of survival differences between the CD8A/IFNG tertile pairs."""
+    return survival.logrank(_tertile_pair_survival(c), "tertile_pair")

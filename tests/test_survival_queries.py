@@ -14,12 +14,15 @@ from test_operators import brute_logrank
 CASES = [
     ("logrank_stages", "kaplan_meier_by_stage", "simplified_stage"),
     ("logrank_immune_states", "kaplan_meier_by_immune_state", "immune_state"),
+    ("logrank_ici_groups", "kaplan_meier_by_ici_group", "ici_response_group"),
+    ("logrank_marker_tertiles", "kaplan_meier_by_marker_tertiles", "tertile_pair"),
 ]
 
 
 def usable_rows(curve_sql: str, group: str, data_dir: str):
     head = curve_sql.split("\ncounts AS (")[0].rstrip().rstrip(",")
     sql = f"{head}\nSELECT patient_id, {group}, survival_time, survival_status FROM rows"
+    assert "counts AS (" in curve_sql
     return [tuple(r) for r in duckdb_frame(sql, data_dir).rows]
 
 
