@@ -18,6 +18,7 @@ import math
 from collections.abc import Sequence
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -152,6 +153,58 @@ def logrank(df: DataFrame, group: str, time: str = "survival_time", status: str
     return spark.createDataFrame([(k, chi, k - 1, chi2_sf(chi, k - 1))], schema)
 
 
+@F.pandas_udf(T.DoubleType())
+def normal_two_sided_p(z: pd.Series) -> pd.Series:
+    """Two-sided normal tail probability of ``z`` (the chi-square tail with one degree of freedom)."""
+    return z.map(lambda v: math.erfc(abs(v) / math.sqrt(2.0)) if pd.notna(v) else float("nan")).astype("float64")
+
+
+def logrank_two_groups(df: DataFrame, by: Sequence[str], group: str, first: str, second: str,
+                       time: str = "survival_time", status: str = "survival_status") -> DataFrame:
+    """Two-group log-rank test of ``first`` against ``second`` for every value of ``by``.
+
+    One row per ``by`` value: row and death counts of each group, observed
+    minus expected deaths of ``first``, the z statistic, its square (the
+    chi-square with one degree of freedom) and the two-sided p-value.  Rows
+    are folded to one per (``by``, distinct time) first; the risk sets are
+    running sums over that table, partitioned by ``by``, so many tests run side
+    by side across tasks and none of them gathers more than its distinct
+    times in one place.  Rows outside the two groups are ignored.
+    """
+    rows = df.where(F.col(group).isin(first, second))
+    one = F.col(group) == first
+    dead = F.col(status) == 1
+    counts = rows.groupBy(*by, time).agg(
+        F.count_if(one).alias("n1"), F.count(F.lit(1)).alias("n"),
+        F.count_if(one & dead).alias("d1"), F.count_if(dead).alias("d"),
+    )
+    later_first = Window.partitionBy(*by).orderBy(F.col(time).desc()).rowsBetween(Window.unboundedPreceding, 0)
+    risk = counts.select(
+        *by, "n1", "n", "d1", "d",
+        F.sum("n1").over(later_first).cast("double").alias("r1"),
+        F.sum("n").over(later_first).cast("double").alias("r"),
+    )
+    share = F.col("r1") / F.col("r")
+    d = F.col("d").cast("double")
+    variance_term = F.when((F.col("d") > 0) & (F.col("r") > 1),
+                           d * share * (1 - share) * (F.col("r") - d) / (F.col("r") - 1)).otherwise(0.0)
+    tests = risk.groupBy(*by).agg(
+        F.sum("n1").cast("long").alias(f"{first}_n"),
+        (F.sum("n") - F.sum("n1")).cast("long").alias(f"{second}_n"),
+        F.sum("d1").cast("long").alias(f"{first}_deaths"),
+        (F.sum("d") - F.sum("d1")).cast("long").alias(f"{second}_deaths"),
+        (F.sum("d1") - F.sum(F.when(F.col("d") > 0, d * share).otherwise(0.0))).alias("observed_minus_expected"),
+        F.sum(variance_term).alias("_v"),
+    )
+    z = F.when(F.col("_v") > 0, F.col("observed_minus_expected") / F.sqrt("_v"))
+    return (
+        tests.withColumn("z_statistic", z)
+        .withColumn("chi_square", F.col("z_statistic") * F.col("z_statistic"))
+        .withColumn("p_value", F.when(F.col("z_statistic").isNotNull(), normal_two_sided_p(F.col("z_statistic"))))
+        .drop("_v")
+    )
+
+
 def cox_breslow(
     spark: SparkSession,
     df: DataFrame,

@@ -16,7 +16,8 @@ from pyspark.sql import types as T
 
 from cohortlens import schemas
 from cohortlens.functions import labels as L
-from cohortlens.operators.joins import annotate_genes
+from cohortlens.operators import survival
+from cohortlens.operators.joins import annotate_genes, distinct_outcomes
 from cohortlens.operators.matrix import expression_name, marker_matrix
 from cohortlens.operators.ranking import ntile
 from cohortlens.sources.cohort import Cohort
@@ -192,3 +193,19 @@ def sample_gene_vectors(c: Cohort) -> DataFrame:
         .agg(F.map_from_entries(F.collect_list(F.struct("gene_name", "v"))).alias("profile"))
         .select("patient_id", F.size("profile").cast(T.IntegerType()).alias("gene_count"), "profile")
     )
+
+
+def gene_logrank_scan(c: Cohort) -> DataFrame:
+    """Per gene: log-rank test of survival in its bottom versus top expression tertile.
+
+    The censoring-aware form of :func:`gene_survival_scan`.  Tertiles come
+    from :func:`all_gene_tertiles`; each (gene, sample) row is joined to the
+    sample's distinct usable survival records, and all genes are tested in
+    one grouped pass (see :func:`cohortlens.operators.survival.logrank_two_groups`).
+    """
+    tiles = all_gene_tertiles(c).where(F.col("tertile").isin(1, 3)).select(
+        "gene_name", "patient_id", F.when(F.col("tertile") == 1, "low").otherwise("high").alias("tertile_group")
+    )
+    outcomes = survival.usable(distinct_outcomes(c.survival))
+    rows = tiles.join(outcomes, "patient_id")
+    return survival.logrank_two_groups(rows, ["gene_name"], "tertile_group", "low", "high")

@@ -215,6 +215,11 @@ def gene_survival_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return genome.gene_survival_scan(_cohort(spark, data_dir))
 
 
+def gene_logrank_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-rank test of bottom versus top tertile for every gene."""
+    return genome.gene_logrank_scan(_cohort(spark, data_dir))
+
+
 def gene_stage_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean expression of every symbol per simplified stage."""
     return genome.gene_stage_means(_cohort(spark, data_dir))

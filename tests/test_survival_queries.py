@@ -40,3 +40,36 @@ def test_logrank_query_matches_brute_force(spark, name, curve, group, dataset, r
     expected = brute_logrank([r for r in rows if r[1] is not None], labels)
     assert math.isclose(got["chi_square"], expected, rel_tol=1e-8)
     assert math.isclose(got["p_value"], chi2_sf(expected, len(labels) - 1), rel_tol=1e-8, abs_tol=1e-300)
+
+
+@pytest.mark.parametrize("dataset", ["sf001", "odd"])
+def test_gene_logrank_scan_matches_brute_force(spark, dataset, request):
+    data_dir = request.getfixturevalue(dataset)
+    sql = f"""
+        WITH tiles AS ({reference_sql("all_gene_tertiles")}),
+        outcomes AS (
+            SELECT DISTINCT patient_id, survival_time, survival_status FROM survival
+            WHERE patient_id IS NOT NULL AND survival_time IS NOT NULL AND survival_time >= 0
+              AND survival_status IN (0, 1)
+        )
+        SELECT t.gene_name, CASE WHEN t.tertile = 1 THEN 'low' ELSE 'high' END, o.survival_time, o.survival_status
+        FROM tiles t JOIN outcomes o ON t.patient_id = o.patient_id
+        WHERE t.tertile IN (1, 3)
+    """
+    by_gene = {}
+    for gene, label, t, s in duckdb_frame(sql, data_dir).rows:
+        by_gene.setdefault(gene, []).append((None, label, t, s))
+    got = {r["gene_name"]: r for r in jobs.gene_logrank_scan(spark, data_dir).collect()}
+    assert set(got) == set(by_gene)
+    checked = 0
+    for gene, rows in by_gene.items():
+        r = got[gene]
+        assert r["low_n"] == sum(1 for x in rows if x[1] == "low")
+        assert r["high_deaths"] == sum(1 for x in rows if x[1] == "high" and x[3] == 1)
+        if r["z_statistic"] is None:
+            continue
+        expected = brute_logrank(rows, ["low", "high"])
+        assert math.isclose(r["chi_square"], expected, rel_tol=1e-8, abs_tol=1e-12)
+        assert math.isclose(r["p_value"], chi2_sf(expected, 1), rel_tol=1e-8, abs_tol=1e-300)
+        checked += 1
+    assert checked > 0
