@@ -350,6 +350,11 @@ def cox_signature_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.cox_signature_model(_cohort(spark, data_dir))
 
 
+def cox_stage_adjusted_signatures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cox model of survival on the signature means, adjusted for age and stage."""
+    return outcomes.cox_stage_adjusted_signatures(_cohort(spark, data_dir))
+
+
 def mortality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logistic model of death on the signature means."""
     return outcomes.mortality_classifier(_cohort(spark, data_dir))

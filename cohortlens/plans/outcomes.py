@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortlens import schemas
+from cohortlens.functions import labels as L
 from cohortlens.operators import models, survival
 from cohortlens.operators.matrix import signature_matrix
 from cohortlens.plans import analyses as A
@@ -42,21 +43,54 @@ def logrank_immune_states(c: Cohort) -> DataFrame:
     return survival.logrank(_usable_profile(c), "immune_state")
 
 
+COX_SCHEMA = T.StructType([
+    T.StructField("term", T.StringType()),
+    T.StructField("coefficient", T.DoubleType()),
+    T.StructField("hazard_ratio", T.DoubleType()),
+    T.StructField("standard_error", T.DoubleType()),
+    T.StructField("n_rows", T.LongType()),
+    T.StructField("n_events", T.LongType()),
+])
+
+
+def _cox_table(c: Cohort, rows: DataFrame, terms: list[str]) -> DataFrame:
+    beta, se, n_rows, n_events = survival.cox_breslow(c.spark, rows, terms)
+    out = [(t, float(b), math.exp(float(b)), float(s), n_rows, n_events) for t, b, s in zip(terms, beta, se)]
+    return c.spark.createDataFrame(out, COX_SCHEMA)
+
+
 def cox_signature_model(c: Cohort) -> DataFrame:
     """Cox proportional hazards fit of survival on the three signature means."""
-    rows = models.complete_features(_usable_profile(c), SIGNATURES)
-    beta, se, n_rows, n_events = survival.cox_breslow(c.spark, rows, SIGNATURES)
-    schema = T.StructType([
-        T.StructField("term", T.StringType()),
-        T.StructField("coefficient", T.DoubleType()),
-        T.StructField("hazard_ratio", T.DoubleType()),
-        T.StructField("standard_error", T.DoubleType()),
-        T.StructField("n_rows", T.LongType()),
-        T.StructField("n_events", T.LongType()),
-    ])
-    out = [(t, float(b), math.exp(float(b)), float(s), n_rows, n_events)
-           for t, b, s in zip(SIGNATURES, beta, se)]
-    return c.spark.createDataFrame(out, schema)
+    return _cox_table(c, models.complete_features(_usable_profile(c), SIGNATURES), SIGNATURES)
+
+
+# Ordinal stage for models: the simplified stage's number; any other value is left out.
+STAGE_RANKS = {"Stage I": 1, "Stage II": 2, "Stage III": 3, "Stage IV": 4}
+
+
+def stage_rank(stage="cancer_stage") -> F.Column:
+    """1 to 4 for Stage I to IV (sub-stages folded in), NULL for anything else."""
+    simplified = L.simplify_stage(stage)
+    rank = F.lit(None).cast("double")
+    for label, value in reversed(list(STAGE_RANKS.items())):
+        rank = F.when(simplified == label, F.lit(float(value))).otherwise(rank)
+    return rank
+
+
+def cox_stage_adjusted_signatures(c: Cohort) -> DataFrame:
+    """Cox fit of survival on the three signature means, adjusted for age and ordinal stage.
+
+    Each usable profile row is joined to the sample's phenotype rows with a
+    known age and a stage of I to IV; a sample listed twice in phenotype
+    enters once per listing, as an inner join does.  Rows missing any
+    covariate are left out.
+    """
+    clinical = c.phenotype.where(F.col("patient_id").isNotNull()).select(
+        "patient_id", F.col("age").cast("double").alias("age"), stage_rank().alias("stage_rank")
+    )
+    terms = [*SIGNATURES, "age", "stage_rank"]
+    rows = models.complete_features(_usable_profile(c).join(clinical, "patient_id"), terms)
+    return _cox_table(c, rows, terms)
 
 
 def mortality_classifier(c: Cohort) -> DataFrame:
