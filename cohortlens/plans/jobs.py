@@ -345,6 +345,16 @@ def logrank_marker_tertiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.logrank_marker_tertiles(_cohort(spark, data_dir))
 
 
+def kaplan_meier_by_rule_group(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Kaplan-Meier curve per rule-based response stratum."""
+    return outcomes.kaplan_meier_by_rule_group(_cohort(spark, data_dir))
+
+
+def logrank_rule_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-rank test across rule-based response strata."""
+    return outcomes.logrank_rule_groups(_cohort(spark, data_dir))
+
+
 def cox_signature_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cox model of survival on the signature means."""
     return outcomes.cox_signature_model(_cohort(spark, data_dir))

@@ -178,3 +178,18 @@ def kaplan_meier_by_marker_tertiles(c: Cohort) -> DataFrame:
 def logrank_marker_tertiles(c: Cohort) -> DataFrame:
     """Log-rank test of survival differences between the CD8A/IFNG tertile pairs."""
     return survival.logrank(_tertile_pair_survival(c), "tertile_pair")
+
+
+def _rule_group_survival(c: Cohort) -> DataFrame:
+    return survival.usable(A.ici_rule_groups(c).select(*schemas.OUTCOME, "ici_response_stratification"))
+
+
+def kaplan_meier_by_rule_group(c: Cohort) -> DataFrame:
+    """Kaplan-Meier curve per rule-based checkpoint-inhibitor response stratum."""
+    return survival.kaplan_meier(_rule_group_survival(c), "ici_response_stratification").orderBy(
+        "ici_response_stratification", "time")
+
+
+def logrank_rule_groups(c: Cohort) -> DataFrame:
+    """Log-rank test of survival differences between rule-based response strata."""
+    return survival.logrank(_rule_group_survival(c), "ici_response_stratification")
