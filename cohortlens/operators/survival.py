@@ -99,8 +99,11 @@ def logrank(df: DataFrame, group: str, time: str = "survival_time", status: str
     (k-1) x (k-1) solve happens on the driver.
     """
     spark = df.sparkSession
-    counts = time_counts(df, group, time, status)
-    found = [r[0] for r in df.select(group).where(F.col(group).isNotNull()).distinct().limit(max_groups + 1).collect()]
+    # The folded counts (groups x distinct times) feed both the label list and
+    # the statistic; checkpointing them reads ``df`` once.
+    counts = materialize(time_counts(df, group, time, status))
+    found = [r[0] for r in counts.select(group).where(F.col(group).isNotNull()).distinct()
+             .limit(max_groups + 1).collect()]
     if len(found) > max_groups:
         raise ValueError(f"log-rank test over more than {max_groups} groups")
     labels = sorted(found)
