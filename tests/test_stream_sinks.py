@@ -1,5 +1,6 @@
 """The change log of a keyed stream reads back as the latest row per key, with or without snapshots."""
 
+import datetime
 import math
 import os
 import random
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from cohortlens.plans import jobs
 from cohortlens.sources.cohort import Cohort
 from cohortlens.sources.files import read_delivery
+from cohortlens.sources.merge import survival_upsert
 from cohortlens.streaming import jobs as stream_jobs
 from cohortlens.streaming.sinks import current_rows, latest_snapshot, write_changes
 
@@ -53,3 +55,29 @@ def test_marker_stream_over_many_micro_batches_equals_batch_matrix(spark, odd):
         return {r[0]: tuple(None if v is None else ("nan" if math.isnan(v) else v) for v in r[1:]) for r in df.collect()}
 
     assert norm(got) == norm(jobs.marker_matrix(spark, odd))
+
+
+def test_revision_stream_out_of_order_equals_batch_merge(spark):
+    # made-up follow-up revisions: several per sample, delivered newest-first for some samples
+    rng = random.Random(9)
+    base_rows = [(f"s{i}", float(100 + i), i % 2) for i in range(12)] + [(None, 1.0, 1), ("s0", 55.0, 0)]
+    survival = spark.createDataFrame(base_rows, "patient_id string, survival_time double, survival_status int")
+    revisions = []
+    for n in range(60):
+        recorded = datetime.datetime(2024, 1, 1) + datetime.timedelta(days=rng.randint(0, 40))
+        revisions.append((f"s{rng.randint(0, 14)}", rng.choice([None, float(rng.randint(1, 900))]),
+                          rng.choice([0, 1, None]), rng.choice([recorded] * 5 + [None])))
+    revisions.sort(key=lambda r: (r[3] is None, r[3]), reverse=True)
+    root = tempfile.mkdtemp(prefix="cohortlens-revisions-")
+    landing, out = os.path.join(root, "landing"), os.path.join(root, "out")
+    schema = "patient_id string, survival_time double, survival_status int, recorded_at timestamp"
+    for start in range(0, len(revisions), 2):
+        spark.createDataFrame(revisions[start:start + 2], schema).coalesce(1).write.mode("append").parquet(landing)
+    got = stream_jobs.survival_revisions(spark, landing, survival, out, max_files_per_trigger=1)
+    assert latest_snapshot(spark, os.path.join(out, "best_revisions")) is not None
+    expected = survival_upsert(survival, spark.createDataFrame(revisions, schema))
+
+    def rows(df):
+        return sorted(tuple(r) for r in df.select("patient_id", "survival_time", "survival_status").collect())
+
+    assert rows(got) == rows(expected)
