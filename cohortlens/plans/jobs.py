@@ -365,6 +365,11 @@ def cox_stage_adjusted_signatures(spark: SparkSession, data_dir: str) -> DataFra
     return outcomes.cox_stage_adjusted_signatures(_cohort(spark, data_dir))
 
 
+def cox_immune_state_hazards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cox hazard ratios of immune balance states against the balanced state."""
+    return outcomes.cox_immune_state_hazards(_cohort(spark, data_dir))
+
+
 def mortality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Logistic model of death on the signature means."""
     return outcomes.mortality_classifier(_cohort(spark, data_dir))

@@ -18,6 +18,7 @@ from cohortlens import schemas
 from cohortlens.functions import labels as L
 from cohortlens.operators import models, survival
 from cohortlens.operators.matrix import signature_matrix
+from cohortlens.operators.ranking import materialize
 from cohortlens.plans import analyses as A
 from cohortlens.sources.cohort import Cohort
 
@@ -193,3 +194,29 @@ def kaplan_meier_by_rule_group(c: Cohort) -> DataFrame:
 def logrank_rule_groups(c: Cohort) -> DataFrame:
     """Log-rank test of survival differences between rule-based response strata."""
     return survival.logrank(_rule_group_survival(c), "ici_response_stratification")
+
+
+REFERENCE_STATE = "balanced_immune_state"
+
+
+def cox_immune_state_hazards(c: Cohort, max_states: int = 20) -> DataFrame:
+    """Cox fit of survival on immune balance state indicators, against the balanced state.
+
+    One indicator per other state that has at least one death among the
+    usable rows; a state with no deaths has no finite hazard ratio and is
+    left out of the model (its rows stay, in the reference group).  The
+    state list comes from a grouped count, at most ``max_states`` rows.
+    """
+    # Sample-level rows, checkpointed so that the state list and the fit read the expression table once.
+    rows = materialize(_usable_profile(c).select(*schemas.OUTCOME, "immune_state"))
+    with_deaths = rows.where((F.col("survival_status") == 1) & (F.col("immune_state") != REFERENCE_STATE))
+    states = sorted(r[0] for r in with_deaths.select("immune_state").distinct().limit(max_states + 1).collect())
+    if len(states) > max_states:
+        raise ValueError(f"more than {max_states} immune states")
+    if not states:
+        return c.spark.createDataFrame([], COX_SCHEMA)
+    indicators = rows.select(
+        "survival_time", "survival_status",
+        *[(F.col("immune_state") == s).cast("double").alias(s) for s in states],
+    )
+    return _cox_table(c, indicators, states)

@@ -70,3 +70,23 @@ def test_cox_stage_adjusted_signatures_matches_numpy(spark, dataset, request):
         assert got[term]["n_rows"] == len(rows)
         np.testing.assert_allclose(got[term]["coefficient"], beta[i], rtol=1e-6, atol=1e-9)
         np.testing.assert_allclose(got[term]["standard_error"], se[i], rtol=1e-6)
+
+
+@pytest.mark.parametrize("dataset", ["sf001", "odd"])
+def test_cox_immune_state_hazards_matches_numpy(spark, dataset, request):
+    data_dir = request.getfixturevalue(dataset)
+    sql = f"""
+        SELECT survival_time, survival_status, immune_state
+        FROM ({reference_sql("immune_balance_profile")})
+        WHERE {usable("TRUE")}
+    """
+    rows = duckdb_frame(sql, data_dir).rows
+    states = sorted({r[2] for r in rows if r[1] == 1 and r[2] != "balanced_immune_state"})
+    design = [(t, s, *[1.0 if state == x else 0.0 for x in states]) for t, s, state in rows]
+    beta, se = fit(design, len(states))
+    got = {r["term"]: r for r in jobs.cox_immune_state_hazards(spark, data_dir).collect()}
+    assert sorted(got) == states
+    for i, term in enumerate(states):
+        np.testing.assert_allclose(got[term]["coefficient"], beta[i], rtol=1e-6, atol=1e-9)
+        np.testing.assert_allclose(got[term]["hazard_ratio"], np.exp(beta[i]), rtol=1e-6)
+        np.testing.assert_allclose(got[term]["standard_error"], se[i], rtol=1e-6)
