@@ -107,7 +107,8 @@ def hash_terms(rows: DataFrame, text_cols: list[str], lexicon: DataFrame) -> Dat
         F.min(F.when(F.col("term").isNotNull(), F.shiftrightunsigned(F.xxhash64("term", F.lit(i)), 2) + F.col("rank"))).alias(f"h{i}")
         for i in range(SUBSETS)
     ]
-    grouped = hashed.groupBy("__row", "kind").agg(*(F.first(c).alias(c) for c in others), *least)
+    # The other columns are keys, as aggregates of strings would make Spark sort all terms.
+    grouped = hashed.groupBy("__row", *others, "kind").agg(*least)
     grouped = grouped.withColumn("hashes", F.array(*(f"h{i}" for i in range(SUBSETS))))
     return (
         grouped.groupBy("__row")
@@ -119,6 +120,32 @@ def hash_terms(rows: DataFrame, text_cols: list[str], lexicon: DataFrame) -> Dat
     )
 
 
+def _edited(rows: DataFrame) -> DataFrame:
+    """Each row's text as ``hashes`` and its edited text as ``edited_hashes``, still to be hashed.
+
+    The order of the documents is found on ids alone.  Texts are then dealt out once, and both
+    joins read them.
+    """
+    key = F.struct("doc_id", "text_key")
+    order = with_next(rows.select("doc_id", "text_key", F.length("text").alias("size")).distinct(), ["doc_id", "text_key"])
+    texts = rows.select(key.alias("at"), "text")
+    follower = order.select(key.alias("id"), "next", F.floor(F.col("size") / 4).cast("int").alias("quarter"))
+    begins = follower.join(texts, F.col("next") == F.col("at")).select(
+        "id", "quarter", F.substring(F.col("text"), F.lit(1), F.col("quarter")).alias("begin")
+    )
+    size = F.length("text")
+    edited = F.concat(F.substring("text", F.lit(1), size - F.col("quarter")), "begin")
+    both = texts.join(begins.dropDuplicates(["id"]), F.col("at") == F.col("id"))
+    return both.select(
+        "at.doc_id",
+        "at.text_key",
+        size.cast("long").alias("n_chars"),
+        F.sha2(edited, 256).alias("edited_sha256"),
+        F.col("text").alias("hashes"),
+        edited.alias("edited_hashes"),
+    )
+
+
 def edit_fingerprints(
     docs: DataFrame, least: float = 2e-4, most: float = 0.1, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -131,19 +158,12 @@ def edit_fingerprints(
     next document's.  The lexicon takes terms in ``least`` to ``most`` of all documents.
 
     NULL counts as an empty text.  A text without terms has NULL hashes and is like other such texts only.
-    Equal texts have equal hashes.  Rows without an id come first, and rows that repeat an id
-    are ordered by their text.  Other columns are ignored; an empty table gives an empty result.
+    Equal texts have equal hashes.  Rows without an id come first.  Rows that repeat an id with another
+    text are documents of their own; rows that repeat both are treated alike.  Other columns are ignored; an empty table gives an empty result.
     """
     rows = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     lexicon = band_lexicon(rows, "text", least, most)
-    rows = rows.withColumn("text_key", text_key(F.col("text")))
-    size = F.length("text")
-    quarter = F.floor(size / 4).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), size - quarter), F.substring(F.col("next.text"), F.lit(1), quarter))
-    pairs = with_next(rows, ["text"]).select(
-        "doc_id", "text_key", size.cast("long").alias("n_chars"), F.col("text").alias("hashes"), edited.alias("edited_hashes")
-    )
-    pairs = pairs.withColumn("edited_sha256", F.sha2("edited_hashes", 256))
+    pairs = _edited(rows.withColumn("text_key", text_key(F.col("text"))))
     hashed = materialize(hash_terms(pairs, ["hashes", "edited_hashes"], lexicon))
     return with_next(hashed, ["hashes"]).select(
         F.col("doc_id").alias(id_col),
