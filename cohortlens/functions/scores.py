@@ -20,15 +20,10 @@ def person_id(sample_id="patient_id", n: int = schemas.PERSON_PREFIX_LENGTH) ->
 def round_half_away(x, places: int) -> Column:
     """Round a double to ``places`` decimals, halves away from zero.
 
-    The value goes through an exact decimal first, so 0.5005 rounds to 0.501
-    (its shortest decimal form), not to the binary neighbour below it.
+    Rounding works on the shortest decimal form, so 0.5005 gives 0.501.  NaN
+    stays NaN.
     """
-    return F.round(_col(x).cast("decimal(38,12)"), places).cast("double")
-
-
-def safe_ratio(num, den) -> Column:
-    """Floating-point division; NULL when the divisor is NULL or zero."""
-    return F.try_divide(_col(num).cast("double"), _col(den).cast("double"))
+    return F.round(_col(x).cast("double"), places)
 
 
 def zscore(value, mean, sd) -> Column:

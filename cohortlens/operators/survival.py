@@ -61,7 +61,8 @@ def kaplan_meier(df: DataFrame, group: str, time: str = "survival_time", status:
 def km_median(df: DataFrame, group: str, time: str = "survival_time", status: str = "survival_status") -> DataFrame:
     """Per group: rows, deaths and the first event time where the KM curve is at most 0.5."""
     curve = kaplan_meier(df, group, time, status)
-    medians = curve.where(F.col("survival_probability") <= 0.5).groupBy(group).agg(
+    # The running product of doubles may end a hair above a true one half.
+    medians = curve.where(F.col("survival_probability") <= 0.5 * (1 + 1e-12)).groupBy(group).agg(
         F.min("time").alias("km_median_days")
     )
     counts = df.groupBy(group).agg(
@@ -89,71 +90,57 @@ def chi2_sf(x: float, df: int) -> float:
     return total
 
 
-def logrank(df: DataFrame, group: str, time: str = "survival_time", status: str = "survival_status",
-            max_groups: int = 100) -> DataFrame:
+LOGRANK_SCHEMA = "groups int, chi_square double, df int, p_value double"
+
+
+def _logrank_row(k: int):
+    """Fold counts that arrive latest time first into the test's single row."""
+
+    def fold(parts):
+        place, risk = {}, np.zeros(k)
+        excess, covariance = np.zeros(k), np.zeros((k, k))
+
+        def close(deaths):
+            n, d = risk.sum(), deaths.sum()
+            if d:
+                excess[:] += deaths - d * risk / n
+            if d and n > 1:
+                share = risk / n
+                covariance[:] += d * (n - d) / (n - 1) * (np.diag(share) - np.outer(share, share))
+
+        now, deaths = None, np.zeros(k)
+        for rows in parts:
+            for group, time, n, d in zip(*(rows[c] for c in ("label", "time", "n", "d"))):
+                if time != now:
+                    close(deaths)
+                    now, deaths = time, np.zeros(k)
+                at = place.setdefault(group, len(place))
+                risk[at] += n
+                deaths[at] += d
+        close(deaths)
+        if k < 2:
+            yield pd.DataFrame({"groups": [k], "chi_square": [None], "df": [0], "p_value": [None]})
+            return
+        chi = float(excess[:-1] @ np.linalg.pinv(covariance[:-1, :-1]) @ excess[:-1])
+        yield pd.DataFrame({"groups": [k], "chi_square": [chi], "df": [k - 1], "p_value": [chi2_sf(chi, k - 1)]})
+
+    return fold
+
+
+def logrank(df: DataFrame, group: str, time: str = "survival_time", status: str = "survival_status") -> DataFrame:
     """k-group log-rank test: one row ``groups, chi_square, df, p_value``.
 
-    Groups are the distinct non-NULL labels present, ordered by name; the test
-    uses the first k - 1.  The observed-minus-expected vector and its
-    covariance are accumulated in Spark over the distinct event times; only the
-    (k-1) x (k-1) solve happens on the driver.
+    Groups are the distinct non-NULL labels present, however many and whatever
+    their text.  Spark folds the rows to one count per group and distinct time.
+    One task then streams these counts from the latest time to the earliest and
+    keeps only the risk sets and their k x k covariance.
     """
-    spark = df.sparkSession
-    # The folded counts (groups x distinct times) feed both the label list and
-    # the statistic; checkpointing them reads ``df`` once.
-    counts = materialize(time_counts(df, group, time, status))
-    found = [r[0] for r in counts.select(group).where(F.col(group).isNotNull()).distinct()
-             .limit(max_groups + 1).collect()]
-    if len(found) > max_groups:
-        raise ValueError(f"log-rank test over more than {max_groups} groups")
-    labels = sorted(found)
-    wide = counts.groupBy(time).pivot(group, labels).agg(F.first("n").alias("n"), F.first("d").alias("d"))
-    k_all = len(labels)
-    n_cols = [F.coalesce(F.col(f"{g}_n"), F.lit(0)) for g in labels]
-    d_cols = [F.coalesce(F.col(f"{g}_d"), F.lit(0)) for g in labels]
-    wide = wide.select(time, *[c.alias(f"n{i}") for i, c in enumerate(n_cols)],
-                       *[c.alias(f"d{i}") for i, c in enumerate(d_cols)])
-    later_first = Window.orderBy(F.col(time).desc()).rowsBetween(Window.unboundedPreceding, 0)
-    risk = wide.select(
-        time,
-        *[F.sum(f"n{i}").over(later_first).alias(f"r{i}") for i in range(k_all)],
-        *[F.col(f"d{i}") for i in range(k_all)],
-    )
-    n = sum((F.col(f"r{i}") for i in range(k_all)), F.lit(0))
-    d = sum((F.col(f"d{i}") for i in range(k_all)), F.lit(0))
-    events = risk.where(d > 0).select(
-        *[F.col(f"r{i}").cast("double").alias(f"r{i}") for i in range(k_all)],
-        *[F.col(f"d{i}").cast("double").alias(f"d{i}") for i in range(k_all)],
-        n.cast("double").alias("n"),
-        d.cast("double").alias("d"),
-    )
-    aggs = []
-    for g in range(k_all):
-        aggs.append(F.sum(f"d{g}").alias(f"o{g}"))
-        aggs.append(F.sum(F.col("d") * F.col(f"r{g}") / F.col("n")).alias(f"e{g}"))
-        for h in range(k_all):
-            delta = 1.0 if g == h else 0.0
-            v = (
-                F.col("d") * (F.col(f"r{g}") / F.col("n")) * (F.lit(delta) - F.col(f"r{h}") / F.col("n"))
-                * (F.col("n") - F.col("d")) / (F.col("n") - 1)
-            )
-            aggs.append(F.sum(F.when(F.col("n") > 1, v).otherwise(0.0)).alias(f"v{g}_{h}"))
-    row = events.agg(*aggs).first() if k_all else None
-
-    k = k_all
-    schema = T.StructType([
-        T.StructField("groups", T.IntegerType()),
-        T.StructField("chi_square", T.DoubleType()),
-        T.StructField("df", T.IntegerType()),
-        T.StructField("p_value", T.DoubleType()),
-    ])
-    if k < 2 or row is None:
-        return spark.createDataFrame([(k, None, max(k - 1, 0), None)], schema)
-    idx = list(range(k - 1))
-    o_minus_e = np.array([(row[f"o{g}"] or 0.0) - (row[f"e{g}"] or 0.0) for g in idx])
-    v = np.array([[row[f"v{g}_{h}"] or 0.0 for h in idx] for g in idx])
-    chi = float(o_minus_e @ np.linalg.pinv(v) @ o_minus_e)
-    return spark.createDataFrame([(k, chi, k - 1, chi2_sf(chi, k - 1))], schema)
+    counts = materialize(time_counts(df, group, time, status).where(F.col(group).isNotNull()))
+    k = counts.select(group).distinct().count()
+    if not k:
+        return df.sparkSession.createDataFrame([(0, None, 0, None)], LOGRANK_SCHEMA)
+    folded = counts.select(F.col(group).alias("label"), F.col(time).alias("time"), "n", "d")
+    return folded.repartition(1).sortWithinPartitions(F.desc("time")).mapInPandas(_logrank_row(k), LOGRANK_SCHEMA)
 
 
 @F.pandas_udf(T.DoubleType())

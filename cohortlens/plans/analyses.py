@@ -51,7 +51,7 @@ def add_marker_tiles(df: DataFrame, genes: Sequence[str], k: int, tiebreak: Sequ
 
 def age_distribution(c: Cohort, above: float = 1) -> DataFrame:
     """Distinct people (12-character id prefixes) per recorded age above ``above``."""
-    ph = c.phenotype.where(F.col("age").isNotNull() & (F.col("age") > F.lit(above)) & F.col("patient_id").isNotNull())
+    ph = c.phenotype.where(F.col("age").isNotNull() & (F.col("age") > F.lit(above)))
     return (
         ph.select("age", S.person_id().alias("person"))
         .groupBy("age")

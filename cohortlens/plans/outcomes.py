@@ -197,22 +197,30 @@ def logrank_rule_groups(c: Cohort) -> DataFrame:
 
 
 REFERENCE_STATE = "balanced_immune_state"
+OTHER_STATES = [
+    "activation_dominant_effective_immunity",
+    "activation_dominant_exhausted_immunity",
+    "suppression_dominant_immune_blockade",
+]
 
 
-def cox_immune_state_hazards(c: Cohort, max_states: int = 20) -> DataFrame:
+def cox_immune_state_hazards(c: Cohort) -> DataFrame:
     """Cox fit of survival on immune balance state indicators, against the balanced state.
 
-    One indicator per other state that has at least one death among the
-    usable rows; a state with no deaths has no finite hazard ratio and is
-    left out of the model (its rows stay, in the reference group).  The
-    state list comes from a grouped count, at most ``max_states`` rows.
+    One row per other state with at least one death among the usable rows.  A
+    state without deaths has no finite hazard ratio, so its rows are left out.
+    If the balanced state has no death there is nothing to compare with, and the
+    estimates are NULL.
     """
-    # Sample-level rows, checkpointed so that the state list and the fit read the expression table once.
+    # Sample-level rows, checkpointed so that the counts and the fit read the expression table once.
     rows = materialize(_usable_profile(c).select(*schemas.OUTCOME, "immune_state"))
-    with_deaths = rows.where((F.col("survival_status") == 1) & (F.col("immune_state") != REFERENCE_STATE))
-    states = sorted(r[0] for r in with_deaths.select("immune_state").distinct().limit(max_states + 1).collect())
-    if len(states) > max_states:
-        raise ValueError(f"more than {max_states} immune states")
+    died = F.col("survival_status") == 1
+    deaths = rows.agg(*(F.count_if(died & (F.col("immune_state") == s)).alias(s) for s in [REFERENCE_STATE, *OTHER_STATES])).first()
+    states = [s for s in OTHER_STATES if deaths[s]]
+    rows = rows.where(F.col("immune_state").isin([REFERENCE_STATE, *states]))
+    if not deaths[REFERENCE_STATE]:
+        size, events = rows.count(), sum(deaths[s] for s in states)
+        return c.spark.createDataFrame([(s, None, None, None, size, events) for s in states], COX_SCHEMA)
     if not states:
         return c.spark.createDataFrame([], COX_SCHEMA)
     indicators = rows.select(

@@ -26,7 +26,14 @@ from cohortlens.operators.matrix import expression_name, marker_columns, signatu
 from cohortlens.plans import analyses as A
 from cohortlens.plans.quality import mapped_gene_ids, quarantine_reason
 from cohortlens.sources.merge import candidate_order, survival_upsert
-from cohortlens.streaming.sinks import EPOCH, current_rows, delivery_stream, run_until_drained, write_changes
+from cohortlens.streaming.sinks import (
+    EPOCH,
+    current_rows,
+    delivery_stream,
+    path_exists,
+    run_until_drained,
+    write_changes,
+)
 
 EXPRESSION_COLUMNS = [f.name for f in schemas.GENE_EXPRESSION_FILE.fields]
 
@@ -36,10 +43,8 @@ def _checkpoint(out_dir: str) -> str:
 
 
 def _read_or_empty(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return spark.createDataFrame([], like.schema)
+    """The table at ``path``, or no rows if it was never written; a damaged table raises."""
+    return spark.read.parquet(path) if path_exists(spark, path) else spark.createDataFrame([], like.schema)
 
 
 def expression_ingest(spark: SparkSession, landing_dir: str, out_dir: str,
@@ -174,10 +179,9 @@ def immune_state_outcomes(spark: SparkSession, landing_dir: str, gene_map: DataF
         outcomes_of(current_rows(spark, log, ["patient_id"], values)).write.mode("overwrite").parquet(outcomes_path)
 
     run_until_drained(per_sample.writeStream.outputMode("update").foreachBatch(apply), _checkpoint(out_dir))
-    try:
+    if path_exists(spark, outcomes_path):
         return spark.read.parquet(outcomes_path)
-    except Exception:
-        return outcomes_of(spark.createDataFrame([], per_sample.schema))
+    return outcomes_of(spark.createDataFrame([], per_sample.schema))
 
 
 def _state_outcomes_from(survival: DataFrame):
@@ -218,7 +222,6 @@ def survival_revisions(spark: SparkSession, landing_dir: str, survival: DataFram
         survival_upsert(survival, revisions).write.mode("overwrite").parquet(merged_path)
 
     run_until_drained(best.writeStream.outputMode("update").foreachBatch(apply), _checkpoint(out_dir))
-    try:
+    if path_exists(spark, merged_path):
         return spark.read.parquet(merged_path)
-    except Exception:
-        return survival_upsert(survival, None)
+    return survival_upsert(survival, None)

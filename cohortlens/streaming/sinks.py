@@ -93,7 +93,7 @@ def latest_snapshot(spark: SparkSession, path: str) -> int | None:
     return max(done) if done else None
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
@@ -109,7 +109,7 @@ def current_rows(spark: SparkSession, path: str, keys: Sequence[str], values: Se
     ``empty`` (a DataFrame with the right columns) is returned while the log
     has no micro-batch yet.
     """
-    if not _exists(spark, path):
+    if not path_exists(spark, path):
         if empty is None:
             raise FileNotFoundError(path)
         return empty.select(*keys, *values).limit(0)

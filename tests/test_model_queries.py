@@ -81,7 +81,10 @@ def test_cox_immune_state_hazards_matches_numpy(spark, dataset, request):
         WHERE {usable("TRUE")}
     """
     rows = duckdb_frame(sql, data_dir).rows
-    states = sorted({r[2] for r in rows if r[1] == 1 and r[2] != "balanced_immune_state"})
+    dying = {r[2] for r in rows if r[1] == 1}
+    assert "balanced_immune_state" in dying
+    rows = [r for r in rows if r[2] in dying]
+    states = sorted(dying - {"balanced_immune_state"})
     design = [(t, s, *[1.0 if state == x else 0.0 for x in states]) for t, s, state in rows]
     beta, se = fit(design, len(states))
     got = {r["term"]: r for r in jobs.cox_immune_state_hazards(spark, data_dir).collect()}

@@ -225,3 +225,26 @@ def test_survival_upsert_keeps_latest_recorded_revision(spark):
     assert got == {"s1": (300.0, 1), "s2": (50.0, 1), "s3": (10.0, 0), "s4": (None, 1)}
     again = survival_upsert(survival_upsert(base, updates), updates).collect()
     assert {r["patient_id"]: (r["survival_time"], r["survival_status"]) for r in again} == got
+
+
+def test_logrank_takes_many_groups_with_any_label(spark):
+    labels = [f"stage {i}. `note`" for i in range(120)]
+    rows = [(f"s{i}", labels[i % 120], float(i % 17), i % 3 % 2) for i in range(360)]
+    got = survival.logrank(survival.usable(survival_frame(spark, rows)), "g").first()
+    present = sorted({r[1] for r in clean(rows)})
+    assert got["groups"] == len(present) > 100
+    assert math.isclose(got["chi_square"], brute_logrank(clean(rows), present), rel_tol=1e-6)
+
+
+def test_km_median_takes_the_first_time_at_one_half(spark):
+    rows = [(f"s{day}", "g", float(day), 1) for day in range(1, 25)]
+    got = survival.km_median(survival_frame(spark, rows), "g").first()
+    assert got["km_median_days"] == 12.0
+
+
+def test_rounding_keeps_nan(spark):
+    from cohortlens.functions.scores import round_half_away
+
+    values = spark.createDataFrame([(float("nan"),), (0.5005,), (-0.5005,), (None,)], "x double")
+    got = [row[0] for row in values.select(round_half_away("x", 3)).collect()]
+    assert math.isnan(got[0]) and got[1:] == [0.501, -0.501, None]

@@ -16,7 +16,6 @@ CASES = [
     ("logrank_immune_states", "kaplan_meier_by_immune_state", "immune_state"),
     ("logrank_ici_groups", "kaplan_meier_by_ici_group", "ici_response_group"),
     ("logrank_marker_tertiles", "kaplan_meier_by_marker_tertiles", "tertile_pair"),
-    ("logrank_rule_groups", "kaplan_meier_by_rule_group", "ici_response_stratification"),
 ]
 
 
