@@ -43,7 +43,7 @@ class Cohort:
             return conform(spark.read.parquet(os.path.join(data_dir, f"{name}.parquet")), schemas.TABLES[name])
 
         updates_path = os.path.join(data_dir, "survival_updates.parquet")
-        updates = read("survival_updates") if _exists(spark, updates_path) else None
+        updates = read("survival_updates") if path_exists(spark, updates_path) else None
         return cls(
             gene_expression=read("gene_expression"),
             phenotype=read("phenotype"),
@@ -57,8 +57,17 @@ class Cohort:
         return replace(self, survival=conform(survival, schemas.SURVIVAL))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+def _locate(spark: SparkSession, path: str):
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), location
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, location = _locate(spark, path)
+    return fs.exists(location)
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the calling job made itself."""
+    fs, location = _locate(spark, path)
+    fs.delete(location, True)

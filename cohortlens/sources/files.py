@@ -2,9 +2,9 @@
 
 Deliveries are read with an explicit schema in the file's own column order,
 never with schema inference, and a value that does not parse fails the whole
-load (``FAILFAST``).  Stored tables are Parquet.  The fact table is stored
-sorted by gene within each file, so a panel query's ``gene IN (...)`` filter
-can skip most row groups using their min/max statistics.
+load (``FAILFAST``).  Stored tables are Parquet.  The fact table is stored in
+ranges of gene and sample, so a panel query's ``gene IN (...)`` filter can skip
+most files and row groups by their min/max statistics, and a task sees few genes.
 """
 
 from __future__ import annotations
@@ -70,7 +70,7 @@ def store_table(df: DataFrame, table: str, path: str, mode: str = "append") -> D
     """
     typed = conform(df, schemas.TABLES[table])
     if table == "gene_expression":
-        typed = typed.sortWithinPartitions("gene", "patient_id")
+        typed = typed.repartitionByRange("gene", "patient_id").sortWithinPartitions("gene", "patient_id")
     typed.write.mode(mode).parquet(path)
     return typed.sparkSession.read.parquet(path)
 

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-import os
+import uuid
+from itertools import islice
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens import schemas
+from cohortlens.operators.ranking import materialize
+from cohortlens.sources.cohort import path_exists, remove_folder
 
 
 def status_rank(status: Column) -> Column:
@@ -58,16 +61,6 @@ def survival_upsert(survival: DataFrame, updates: DataFrame | None) -> DataFrame
                          F.col("kept.survival_status").alias("survival_status"))
 
 
-def _done_batches(spark: SparkSession, log_path: str) -> set[int]:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(log_path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return set()
-    ids = spark.read.parquet(log_path).select("batch_id").distinct().collect()
-    return {None if r[0] is None else int(r[0]) for r in ids}
-
-
 def _batch_filter(ids: list) -> Column:
     """Rows whose ``batch_id`` is one of ``ids`` (a NULL id matches NULL)."""
     known = [i for i in ids if i is not None]
@@ -75,44 +68,51 @@ def _batch_filter(ids: list) -> Column:
     return cond | F.col("batch_id").isNull() if None in ids else cond
 
 
+def _pending_batches(source: DataFrame, log_path: str) -> DataFrame:
+    """Batches of ``source`` that the completion log lacks, earliest load first."""
+    batches = source.groupBy("batch_id").agg(F.min("loaded_at").alias("first_loaded_at"))
+    if path_exists(source.sparkSession, log_path):
+        done = source.sparkSession.read.parquet(log_path).select(F.col("batch_id").alias("done"))
+        batches = batches.join(done, F.col("batch_id").eqNullSafe(F.col("done")), "left_anti")
+    return batches.orderBy(F.col("first_loaded_at").asc_nulls_last(), F.col("batch_id").asc_nulls_last())
+
+
 def batch_append(source: DataFrame, store_dir: str, stop_after: int | None = None,
                  batches_per_job: int = 64) -> DataFrame:
     """Append delivery batches to ``store_dir`` so that each is stored exactly once.
 
-    Batches go in order of their earliest ``loaded_at``.  Pending batches are
-    written in rounds of up to ``batches_per_job``: each round is one job that
-    writes its batches into their own ``batch_id=`` partitions with dynamic
-    partition overwrite, then records them in a completion log.  A run that
-    stops inside a round leaves at most partial partitions of that round,
-    which the next run rewrites whole; batches already in the log are skipped.
-    Each round scans the source once with a ``batch_id`` filter that reaches
-    the scan, so the source is read once per round, not once per batch.
-    ``stop_after`` ends the run after that many batches (to stop a load part
-    way on purpose).
-
-    Only the list of pending batch ids (one row per delivery batch, not per
-    row) reaches the driver.  Returns the stored table with the source's
-    columns.
+    The rows of all pending batches are first staged, partitioned by batch, in one pass over
+    the source.  They are then published in order of their earliest ``loaded_at``, up
+    to ``batches_per_job`` batches at a time: each step reads only its own staged partitions,
+    replaces them in the store and records the batches in a completion log.  So total work grows
+    with the rows, not with rows times steps.  A run that stops inside a step leaves at
+    most partial partitions of that step, which the next run replaces whole; logged
+    batches are skipped.  ``stop_after`` ends the run after that many batches (to stop a
+    load part way on purpose).
+
+    The driver reads the list of batches step by step.  The run removes its own staging folder at the end.
+    Returns the stored table with the source's columns.
     """
     spark = source.sparkSession
-    data_path = os.path.join(store_dir, "data")
-    log_path = os.path.join(store_dir, "completed_batches")
-    done = _done_batches(spark, log_path)
-    order = (
-        source.groupBy("batch_id").agg(F.min("loaded_at").alias("first_loaded_at"))
-        .orderBy(F.col("first_loaded_at").asc_nulls_last(), F.col("batch_id").asc_nulls_last()).collect()
-    )
-    pending = [r["batch_id"] for r in order if r["batch_id"] not in done]
-    if stop_after is not None:
-        pending = pending[:stop_after]
-    for start in range(0, len(pending), batches_per_job):
-        ids = pending[start:start + batches_per_job]
-        (
-            source.where(_batch_filter(ids)).write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(data_path)
-        )
-        spark.createDataFrame([(b,) for b in ids], "batch_id bigint").write.mode("append").parquet(log_path)
-    stored = spark.read.parquet(data_path) if (done or pending) else source.limit(0)
-    return stored.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in source.schema.fields])
+    data_path, log_path = f"{store_dir}/data", f"{store_dir}/completed_batches"
+    pending = _pending_batches(source, log_path)
+    pending = materialize(pending if stop_after is None else pending.limit(stop_after)).select("batch_id")
+    if not pending.isEmpty():
+        staging = f"{store_dir}/staging-{uuid.uuid4().hex}"
+        wanted = source["batch_id"].eqNullSafe(pending["batch_id"])
+        spread = ["batch_id", *[c for c in source.columns if c != "batch_id"]]
+        source.join(pending, wanted, "left_semi").repartitionByRange(*spread).write.partitionBy("batch_id").parquet(staging)
+        staged = spark.read.schema(source.schema).parquet(staging)
+        batches = pending.toLocalIterator()
+        while ids := [row["batch_id"] for row in islice(batches, batches_per_job)]:
+            (
+                staged.where(_batch_filter(ids)).write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("batch_id")
+                .parquet(data_path)
+            )
+            spark.createDataFrame([(b,) for b in ids], "batch_id bigint").write.mode("append").parquet(log_path)
+        remove_folder(spark, staging)
+    if not path_exists(spark, data_path):
+        return source.limit(0)
+    return spark.read.schema(source.schema).parquet(data_path).select(source.columns)
