@@ -1,11 +1,8 @@
 """Joins of the fact table with the lookup and the clinical tables.
 
-The gene lookup is the only side ever broadcast, and only after its size has
-been checked: a bounded ``limit(n + 1).count()`` proves it holds at most ``n``
-rows.  A larger lookup falls back to a shuffled join, which is slower but
-still correct.  Sample-level joins (expression aggregates with survival or
-phenotype) are left to AQE, which switches to a broadcast only when runtime
-statistics show one side is small.
+No join carries a hint.  Spark broadcasts a side only when its size in bytes, from
+file statistics or measured at run time, is below
+``spark.sql.autoBroadcastJoinThreshold``; the gene lookup usually is.
 """
 
 from __future__ import annotations
@@ -19,16 +16,6 @@ from cohortlens import schemas
 from cohortlens.sources.cohort import Cohort
 
 
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has no more than ``max_rows`` rows (reads at most max_rows + 1)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def broadcast_if_bounded(df: DataFrame, max_rows: int = schemas.MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast if it is proven to hold at most ``max_rows`` rows."""
-    return F.broadcast(df) if has_at_most(df, max_rows) else df
-
-
 def panel_lookup(gene_map: DataFrame, symbols: Sequence[str] | None) -> DataFrame:
     """``gene_id, gene_name`` rows of the lookup, restricted to ``symbols`` if given.
 
@@ -52,7 +39,7 @@ def annotate_genes(
     With a panel of ``symbols`` the lookup is first cut to the panel.  When the
     panel resolves to few ids, they also become an ``IN`` filter on the fact
     scan, which Parquet row-group statistics and dictionaries can use to skip
-    data; the broadcast join then only sees panel rows.
+    data; the join then only sees panel rows.
     """
     lookup = panel_lookup(gene_map, symbols)
     fact = expression.select("gene", *columns).where(F.col("gene").isNotNull())
@@ -60,7 +47,6 @@ def annotate_genes(
         ids = [r[0] for r in lookup.select("gene_id").distinct().limit(schemas.MAX_PUSHDOWN_IDS + 1).collect()]
         if len(ids) <= schemas.MAX_PUSHDOWN_IDS:
             fact = fact.where(F.col("gene").isin(ids))
-    lookup = broadcast_if_bounded(lookup)
     return fact.join(lookup, fact["gene"] == lookup["gene_id"], "inner").drop("gene_id")
 
 

@@ -28,7 +28,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlens.operators.joins import broadcast_if_bounded
 from cohortlens.session import ensure_checkpoint_dir, shuffle_partitions
 
 _POSITION_BITS = 33
@@ -97,8 +96,8 @@ def ntile(
         "_nt_offset", "_nt_first", "_nt_n",
     )
     # Without groups the block table has at most one row per partition, a
-    # proven bound; with groups its size is checked first.
-    blocks = F.broadcast(blocks) if not group_cols else broadcast_if_bounded(blocks)
+    # proven bound; with groups Spark picks the join by the table's size.
+    blocks = blocks if group_cols else F.broadcast(blocks)
 
     cond = [F.col("_nt_part") == F.col("_nt_bpart")] + [
         F.col(g).eqNullSafe(F.col(r)) for g, r in zip(group_cols, renamed)
@@ -123,31 +122,28 @@ def ntile_columns(
 
     ``columns`` maps an output column to the value column it tiles; values are
     ordered ascending with NULLs last (or descending with NULLs first), then
-    by ``tiebreak``.  ``keys`` must identify a row.  All value columns are
-    unfolded into one long table and ranked in a single distributed pass,
-    grouped by column, then folded back to one row per key - one range shuffle
-    and one checkpoint instead of one per column.
+    by ``tiebreak``.  ``keys`` must identify a row, and ``df`` holds the keys
+    and the value columns only.  All values are unfolded into one long table of
+    keys and one value and ranked in a single distributed pass, grouped by
+    column, then folded back to one row per key - one range shuffle and one
+    checkpoint instead of one per column.
     """
-    names = list(columns)
-    tie_cols = list(keys)
+    extra = set(df.columns) - set(keys) - set(columns.values())
+    if extra:
+        raise ValueError(f"neither keys nor ranked values: {sorted(extra)}")
     value = F.col("_nc_value")
     order = [value.desc_nulls_first() if descending else value.asc_nulls_last(), *tiebreak]
-    long = df.select(
-        *tie_cols,
-        F.struct(*[F.col(c) for c in df.columns]).alias("_nc_row"),
-        F.inline(
-            F.array(
-                *[
-                    F.struct(F.lit(i).alias("_nc_column"), F.col(columns[n]).cast("double").alias("_nc_value"))
-                    for i, n in enumerate(names)
-                ]
-            )
-        ),
-    )
-    tiled = ntile(long, k, order, "_nc_tile", partition_by=["_nc_column"])
-    # Every unfolded row of a key carries the same original row, so any one is it.
-    wide = tiled.groupBy(*tie_cols).agg(
-        F.first("_nc_row").alias("_nc_row"),
-        *[F.max(F.when(F.col("_nc_column") == i, F.col("_nc_tile"))).alias(n) for i, n in enumerate(names)],
+    unfolded = [
+        F.struct(F.lit(i).alias("_nc_column"), F.col(c).cast("double").alias("_nc_value"))
+        for i, c in enumerate(columns.values())
+    ]
+    tiled = ntile(df.select(*keys, F.inline(F.array(*unfolded))), k, order, "_nc_tile", partition_by=["_nc_column"])
+
+    def of_column(i: int, part: str) -> Column:
+        return F.max(F.when(F.col("_nc_column") == i, F.col(part)))
+
+    wide = tiled.groupBy(*keys).agg(
+        *[of_column(i, "_nc_value").cast(df.schema[c].dataType).alias(c) for i, c in enumerate(columns.values())],
+        *[of_column(i, "_nc_tile").alias(name) for i, name in enumerate(columns)],
     )
-    return wide.select(*[F.col("_nc_row")[c].alias(c) for c in df.columns], *names)
+    return wide.select(*df.columns, *columns)

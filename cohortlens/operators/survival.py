@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -268,3 +269,67 @@ def cox_breslow(
             break
     se = np.sqrt(np.diag(np.linalg.inv(info)))
     return beta, se, n_rows, n_events
+
+
+def cox_by_group(df: DataFrame, by: str, covariate: str, time: str = "survival_time", status: str = "survival_status",
+                 max_iter: int = 40, tol: float = 1e-7) -> DataFrame:
+    """Cox model of one covariate for every value of ``by``, all fitted in the same passes (Breslow ties).
+
+    One row per group: ``by``, ``subject_count``, ``death_count``, ``coefficient`` and ``standard_error``.
+    The estimates are NULL if the likelihood has no single finite maximum, that is unless some death has a
+    covariate below the largest at risk and some death one above the smallest.
+
+    Each pass is one Newton step for all unfinished groups, kept inside the bracket that earlier gradients
+    leave.  Rows are folded to one per group and distinct time, and risk sets are running values over
+    that table.  Nothing but the question whether groups are left reaches the driver.
+    """
+    rows = df.select(F.col(by).alias("g"), F.col(covariate).alias("x"), F.col(time).alias("t"), (F.col(status) == 1).alias("dead"))
+    later_first = Window.partitionBy("g").orderBy(F.col("t").desc()).rowsBetween(Window.unboundedPreceding, 0)
+    groups = materialize(
+        rows.groupBy("g").agg(F.count(F.lit(1)).alias("subject_count"), F.count_if("dead").alias("death_count"),
+                              F.avg("x").alias("mean"), F.stddev_samp("x").alias("sd"))
+    )
+    died_at = F.when(F.col("dead"), F.col("x"))
+    ranges = rows.groupBy("g", "t").agg(F.min("x").alias("low"), F.max("x").alias("high"),
+                                        F.min(died_at).alias("low_dead"), F.max(died_at).alias("high_dead"))
+    ranges = ranges.select("g", (F.col("low_dead") < F.max("high").over(later_first)).alias("below"),
+                           (F.col("high_dead") > F.min("low").over(later_first)).alias("above"))
+    solvable = ranges.groupBy("g").agg(F.bool_or("below").alias("below"), F.bool_or("above").alias("above")).where("below and above")
+    z = ((F.col("x") - F.col("mean")) / F.col("sd")).alias("z")
+    data = materialize(rows.join(groups.join(solvable, "g").select("g", "mean", "sd"), "g").select("g", "t", "dead", z))
+
+    nothing = F.lit(None).cast("double")
+    state = data.select("g").distinct().select("g", F.lit(0.0).alias("beta"), nothing.alias("low"), nothing.alias("high"))
+    beta, finished = F.col("beta"), []
+    for _ in range(max_iter):
+        w = F.exp(beta * F.col("z"))
+        per_time = data.join(state.select("g", "beta"), "g").groupBy("g", "t").agg(
+            F.sum(w).alias("s0"), F.sum(w * F.col("z")).alias("s1"), F.sum(w * F.col("z") * F.col("z")).alias("s2"),
+            F.count_if("dead").alias("d"), F.sum(F.when(F.col("dead"), F.col("z")).otherwise(0.0)).alias("dz"),
+        )
+        risk = per_time.select("g", "d", "dz", *[F.sum(c).over(later_first).alias(c) for c in ("s0", "s1", "s2")])
+        mean = F.col("s1") / F.col("s0")
+        sums = risk.where("d > 0").groupBy("g").agg(
+            F.sum(F.col("dz") - F.col("d") * mean).alias("gradient"),
+            F.sum(F.col("d") * (F.col("s2") / F.col("s0") - mean * mean)).alias("info"),
+        )
+        reach = 1 + F.abs(beta)
+        newton = beta + F.greatest(F.least(F.coalesce(F.try_divide("gradient", "info"), F.signum("gradient") * reach), reach), -reach)
+        bracketed = state.join(sums, "g").withColumns({
+            "low": F.when(F.col("gradient") > 0, beta).otherwise(F.col("low")),
+            "high": F.when(F.col("gradient") < 0, beta).otherwise(F.col("high")),
+            "next": newton,
+        })
+        outside = (F.col("next") <= F.col("low")) | (F.col("next") >= F.col("high"))
+        middle = F.coalesce((F.col("low") + F.col("high")) / 2, F.col("next"))
+        best = F.when(outside & (F.col("gradient") != 0), middle).otherwise(F.col("next"))
+        moved = materialize(bracketed.select("g", best.alias("beta"), "low", "high", "info", (F.abs(best - beta) < tol * reach).alias("done")))
+        finished.append(moved.where("done").select("g", "beta", "info"))
+        state = moved.where("not done").select("g", "beta", "low", "high")
+        if state.isEmpty():
+            break
+    fits = reduce(DataFrame.unionByName, finished)
+    return groups.join(fits, "g", "left").select(
+        F.col("g").alias(by), "subject_count", "death_count", (beta / F.col("sd")).alias("coefficient"),
+        (1 / F.sqrt("info") / F.col("sd")).alias("standard_error"),
+    )

@@ -192,8 +192,8 @@ def _outcome_order() -> list[Column]:
     ]
 
 
-def marker_tertile_survival(c: Cohort) -> DataFrame:
-    """CD8A and IFNG levels with cohort-wide tertile groups and outcome, no stage filter."""
+def marker_tertile_rows(c: Cohort) -> DataFrame:
+    """CD8A and IFNG levels with cohort-wide tertile groups and outcome, no stage filter, unsorted."""
     genes = schemas.PRESENCE_PANEL
     tiled = add_marker_tiles(marker_outcomes(c, genes), genes, 3, outcome_tiebreak())
     return tiled.select(
@@ -202,7 +202,12 @@ def marker_tertile_survival(c: Cohort) -> DataFrame:
         "ifng_expression",
         L.tertile_label("cd8a_tile").alias("cd8a_group"),
         L.tertile_label("ifng_tile").alias("ifng_group"),
-    ).orderBy(*_outcome_order())
+    )
+
+
+def marker_tertile_survival(c: Cohort) -> DataFrame:
+    """The marker tertile rows, longest survival first."""
+    return marker_tertile_rows(c).orderBy(*_outcome_order())
 
 
 def checkpoint_tiles(c: Cohort) -> DataFrame:
@@ -215,8 +220,8 @@ def checkpoint_tiles(c: Cohort) -> DataFrame:
     return add_marker_tiles(rows.where(complete), genes, 3, outcome_tiebreak())
 
 
-def checkpoint_phenotypes(c: Cohort, tiles: DataFrame | None = None) -> DataFrame:
-    """Checkpoint tertile groups, immune presence and checkpoint phenotype labels."""
+def phenotype_rows(c: Cohort, tiles: DataFrame | None = None) -> DataFrame:
+    """Checkpoint tertile groups, immune presence and checkpoint phenotype labels, unsorted."""
     t = tiles if tiles is not None else checkpoint_tiles(c)
     return t.select(
         *schemas.OUTCOME,
@@ -225,11 +230,16 @@ def checkpoint_phenotypes(c: Cohort, tiles: DataFrame | None = None) -> DataFram
         L.tertile_label("lag3_tile").alias("lag3_group"),
         L.immune_presence("cd8a_tile", "ifng_tile").alias("immune_prescence"),
         L.checkpoint_class("pdcd1_tile", "lag3_tile").alias("immune_phenotype"),
-    ).orderBy(*_outcome_order())
+    )
 
 
-def ici_rule_groups(c: Cohort, as_written: bool = False, tiles: DataFrame | None = None) -> DataFrame:
-    """Rule-based checkpoint-inhibitor response stratification of complete samples.
+def checkpoint_phenotypes(c: Cohort, tiles: DataFrame | None = None) -> DataFrame:
+    """The checkpoint phenotype rows, longest survival first."""
+    return phenotype_rows(c, tiles).orderBy(*_outcome_order())
+
+
+def ici_rule_rows(c: Cohort, as_written: bool = False, tiles: DataFrame | None = None) -> DataFrame:
+    """Rule-based checkpoint-inhibitor response stratification of complete samples, unsorted.
 
     With ``as_written=True`` the desert branch tests a label that the presence
     rule never emits, so desert samples end up ``uncertain``.
@@ -241,7 +251,12 @@ def ici_rule_groups(c: Cohort, as_written: bool = False, tiles: DataFrame | None
     return t.select(
         *schemas.OUTCOME,
         L.response_rule(presence, phenotype, desert).alias("ici_response_stratification"),
-    ).orderBy(*_outcome_order())
+    )
+
+
+def ici_rule_groups(c: Cohort, as_written: bool = False, tiles: DataFrame | None = None) -> DataFrame:
+    """The response stratification, longest survival first."""
+    return ici_rule_rows(c, as_written, tiles).orderBy(*_outcome_order())
 
 
 # ---------------------------------------------------------------------------
@@ -272,12 +287,10 @@ def complete_rows(df: DataFrame, genes: Sequence[str]) -> DataFrame:
     return df.where(cond)
 
 
-def immune_quadrants(c: Cohort, matrix: DataFrame | None = None) -> DataFrame:
-    """Standardised axes, composite score, survival quartile and tumour immune state.
+def quadrant_rows(c: Cohort, matrix: DataFrame | None = None) -> DataFrame:
+    """Standardised axes, composite score, survival quartile and tumour immune state, unrounded and unsorted.
 
-    Moments use each marker's own non-NULL values (every sample with any of
-    the five markers).  The state is decided on the unrounded axes; the four
-    scores are returned rounded to three places.
+    Moments use each marker's own non-NULL values (every sample with any of the five markers).
     """
     genes = schemas.CHECKPOINT_PANEL
     m = matrix if matrix is not None else checkpoint_matrix(c)
@@ -290,34 +303,24 @@ def immune_quadrants(c: Cohort, matrix: DataFrame | None = None) -> DataFrame:
          F.col("survival_status").asc_nulls_last()],
         "survival_risk_quartile",
     )
+    return quartiled.withColumn(
+        "tumour_immune_state",
+        L.quadrant_state("immune_activation_axis", "immune_suppression_axis", "survival_risk_quartile"),
+    )
+
+
+def immune_quadrants(c: Cohort, matrix: DataFrame | None = None) -> DataFrame:
+    """The quadrant rows with their four scores rounded to three places, highest composite score first.
+
+    The state is decided on the unrounded axes.
+    """
     axes = ["immune_activation_axis", "immune_suppression_axis", "exhaustion_score", "composite_ici_score"]
-    return quartiled.select(
+    return quadrant_rows(c, matrix).select(
         *schemas.OUTCOME,
         *[S.round_half_away(a, 3).alias(a) for a in axes],
         "survival_risk_quartile",
-        L.quadrant_state("immune_activation_axis", "immune_suppression_axis", "survival_risk_quartile").alias(
-            "tumour_immune_state"
-        ),
-    ).orderBy(F.col("composite_ici_score").desc_nulls_first(), *_outcome_order())
-
-
-def immune_quadrants_unrounded(c: Cohort, matrix: DataFrame | None = None) -> DataFrame:
-    """Like :func:`immune_quadrants` but keeping the unrounded axes (for summaries)."""
-    genes = schemas.CHECKPOINT_PANEL
-    m = matrix if matrix is not None else checkpoint_matrix(c)
-    moments = stats.column_moments(m, [expression_name(g) for g in genes])
-    scored = standardize(m, genes, moments).withColumns(S.immune_axes())
-    quartiled = ntile(
-        scored,
-        4,
-        [F.col("survival_time").asc_nulls_last(), F.col("patient_id").asc_nulls_last(),
-         F.col("survival_status").asc_nulls_last()],
-        "survival_risk_quartile",
-    )
-    return quartiled.withColumn(
         "tumour_immune_state",
-        L.quadrant_state("immune_activation_axis", "immune_suppression_axis", "survival_risk_quartile"),
-    )
+    ).orderBy(F.col("composite_ici_score").desc_nulls_first(), *_outcome_order())
 
 
 def ici_score_groups(c: Cohort, matrix: DataFrame | None = None) -> DataFrame:

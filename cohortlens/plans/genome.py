@@ -9,6 +9,7 @@ samples collapse early.
 from __future__ import annotations
 
 import itertools
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -209,3 +210,10 @@ def gene_logrank_scan(c: Cohort) -> DataFrame:
     outcomes = survival.usable(distinct_outcomes(c.survival))
     rows = tiles.join(outcomes, "patient_id")
     return survival.logrank_two_groups(rows, ["gene_name"], "tertile_group", "low", "high")
+
+
+def gene_cox_scan(c: Cohort) -> DataFrame:
+    """Per gene: Cox model of survival on the sample's largest finite expression of it."""
+    finite = replace(c, gene_expression=c.gene_expression.where(F.abs("expression") < float("inf")))
+    outcomes = survival.usable(distinct_outcomes(c.survival)).where(F.col("survival_time") < float("inf"))
+    return survival.cox_by_group(gene_sample_values(finite).join(outcomes, "patient_id"), "gene_name", "expression")

@@ -97,12 +97,12 @@ def immune_state_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def median_survival_by_phenotype(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median survival per checkpoint immune phenotype."""
-    return A.median_survival_by_phenotype(A.checkpoint_phenotypes(_cohort(spark, data_dir)))
+    return A.median_survival_by_phenotype(A.phenotype_rows(_cohort(spark, data_dir)))
 
 
 def mortality_by_phenotype(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mortality among known statuses per checkpoint immune phenotype."""
-    return A.mortality_by_phenotype(A.checkpoint_phenotypes(_cohort(spark, data_dir)))
+    return A.mortality_by_phenotype(A.phenotype_rows(_cohort(spark, data_dir)))
 
 
 def cohort_age_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -220,6 +220,11 @@ def gene_logrank_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return genome.gene_logrank_scan(_cohort(spark, data_dir))
 
 
+def gene_cox_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cox model of survival on the expression of every gene."""
+    return genome.gene_cox_scan(_cohort(spark, data_dir))
+
+
 def gene_stage_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean expression of every symbol per simplified stage."""
     return genome.gene_stage_means(_cohort(spark, data_dir))

@@ -166,7 +166,7 @@ def logrank_ici_groups(c: Cohort) -> DataFrame:
 
 
 def _tertile_pair_survival(c: Cohort) -> DataFrame:
-    rows = A.marker_tertile_survival(c)
+    rows = A.marker_tertile_rows(c)
     pair = F.concat_ws("/", F.col("cd8a_group"), F.col("ifng_group")).alias("tertile_pair")
     return survival.usable(rows.select(*schemas.OUTCOME, pair))
 
@@ -182,7 +182,7 @@ def logrank_marker_tertiles(c: Cohort) -> DataFrame:
 
 
 def _rule_group_survival(c: Cohort) -> DataFrame:
-    return survival.usable(A.ici_rule_groups(c).select(*schemas.OUTCOME, "ici_response_stratification"))
+    return survival.usable(A.ici_rule_rows(c).select(*schemas.OUTCOME, "ici_response_stratification"))
 
 
 def kaplan_meier_by_rule_group(c: Cohort) -> DataFrame:

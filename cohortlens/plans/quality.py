@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from cohortlens import schemas
 from cohortlens.functions import scores as S
-from cohortlens.operators.joins import annotate_genes, broadcast_if_bounded
+from cohortlens.operators.joins import annotate_genes
 from cohortlens.sources.cohort import Cohort
 
 
@@ -38,41 +38,35 @@ def _repeated_key_rows(df: DataFrame, key: str) -> DataFrame:
 
 
 def mapped_gene_ids(gene_map: DataFrame) -> DataFrame:
-    """Distinct gene ids of the lookup, broadcast when proven small."""
-    return broadcast_if_bounded(gene_map.select("gene_id").where(F.col("gene_id").isNotNull()).distinct())
+    """Distinct gene ids of the lookup."""
+    return gene_map.select("gene_id").where(F.col("gene_id").isNotNull()).distinct()
 
 
-def _repeated_rows(df: DataFrame) -> DataFrame:
-    """Row count minus distinct row count, all columns compared, NULL equal to NULL."""
-    return (
-        df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
-        .agg(F.sum(F.col("n") - 1).alias("repeated_row"))
-    )
+def distinct_measurements(c: Cohort) -> DataFrame:
+    """Each distinct measurement row once, with its number of copies ``n`` (NULL equals NULL)."""
+    return c.gene_expression.groupBy(*c.gene_expression.columns).agg(F.count(F.lit(1)).alias("n"))
 
 
 def validation_counts(c: Cohort) -> DataFrame:
     """Rows breaking each integrity rule, one row per (table_name, rule).
 
-    Each check is a one-row aggregate; the rows are stacked and unioned.
+    The measurements are read once, folded to distinct rows with their copies.  Each
+    table's checks are one-row aggregates; the rows are stacked and unioned.
     """
-    ge = c.gene_expression
     expr = F.col("expression")
-    ge_counts = ge.agg(
-        F.count_if(F.col("patient_id").isNull()).alias("null_patient_id"),
-        F.count_if(F.col("gene").isNull()).alias("null_gene"),
-        F.count_if(expr.isNull()).alias("null_expression"),
-        F.count_if(F.isnan(expr)).alias("nan_expression"),
+    ids = mapped_gene_ids(c.gene_map)
+    ge_rules = {
+        "null_patient_id": F.col("patient_id").isNull(),
+        "null_gene": F.col("gene").isNull(),
+        "null_expression": expr.isNull(),
+        "nan_expression": F.isnan(expr),
+        "unmapped_gene": F.col("gene").isNotNull() & F.col("gene_id").isNull(),
+    }
+    ge_counts = distinct_measurements(c).join(ids, F.col("gene") == F.col("gene_id"), "left").agg(
+        *[F.sum(F.when(broken, F.col("n"))).alias(rule) for rule, broken in ge_rules.items()],
+        F.sum(F.col("n") - 1).alias("repeated_row"),
     )
-    unmapped = (
-        ge.select("gene").where(F.col("gene").isNotNull())
-        .join(mapped_gene_ids(c.gene_map), F.col("gene") == F.col("gene_id"), "left_anti")
-        .agg(F.count(F.lit(1)).alias("unmapped_gene"))
-    )
-    parts = [
-        _stack(ge_counts, "gene_expression", ["null_patient_id", "null_gene", "null_expression", "nan_expression"]),
-        _stack(unmapped, "gene_expression", ["unmapped_gene"]),
-        _stack(_repeated_rows(ge), "gene_expression", ["repeated_row"]),
-    ]
+    parts = [_stack(ge_counts, "gene_expression", [*ge_rules, "repeated_row"])]
 
     ph = c.phenotype
     ph_counts = ph.agg(
@@ -123,61 +117,46 @@ def quarantine_reason() -> F.Column:
     )
 
 
-def split_unusable(c: Cohort) -> tuple[DataFrame, DataFrame]:
-    """(clean, quarantined) measurement rows; quarantined rows carry a ``reason``."""
-    flagged = c.gene_expression.withColumn("reason", quarantine_reason())
-    clean = flagged.where(F.col("reason").isNull()).drop("reason")
-    bad = flagged.where(F.col("reason").isNotNull())
-    return clean, bad
-
-
 def validate_cohort(c: Cohort, output_dir: str | None = None) -> DataFrame:
     """Integrity counts per table and rule; unusable measurements set aside.
 
-    With ``output_dir``, measurement rows with a NULL id, NULL gene, or NULL or
-    NaN value are written to ``<output_dir>/quarantine`` and the remaining rows,
-    unchanged, to ``<output_dir>/gene_expression_clean``.
+    With ``output_dir``, one pass writes the measurements to two tables: rows with a NULL
+    id, NULL gene, or NULL or NaN value, with a ``reason``, to
+    ``<output_dir>/measurements/part=quarantine``, and the others, with no reason, to
+    ``<output_dir>/measurements/part=clean``.
     """
     if output_dir is not None:
-        clean, bad = split_unusable(c)
-        bad.write.mode("overwrite").parquet(f"{output_dir}/quarantine")
-        clean.write.mode("overwrite").parquet(f"{output_dir}/gene_expression_clean")
+        checked = c.gene_expression.withColumn("reason", quarantine_reason())
+        part = F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")
+        checked.withColumn("part", part).write.partitionBy("part").mode("overwrite").parquet(f"{output_dir}/measurements")
     return validation_counts(c)
 
 
 def batch_load_summary(c: Cohort, late_after_days: int = 7) -> DataFrame:
     """Per delivery batch: volume, samples, load window, late rows and exact repeats.
 
-    Rows are first folded to (batch, loaded_at) counts - most rows of a batch
-    share one load time - so the late-row test runs on that small table, joined
-    to the per-batch first load time, instead of a window over a whole batch.
+    The table is folded once to distinct rows with their copies.  Both the totals per batch
+    and the rows per load time come from that one shuffle, so late rows need no
+    window over a whole batch.
     """
-    ge = c.gene_expression
-    per_time = ge.groupBy("batch_id", "loaded_at").agg(F.count(F.lit(1)).alias("n"))
-    per_batch = ge.groupBy("batch_id").agg(
-        F.count(F.lit(1)).alias("row_count"),
+    rows = distinct_measurements(c)
+    per_time = rows.groupBy("batch_id", "loaded_at").agg(F.sum("n").alias("rows_then"))
+    per_batch = rows.groupBy("batch_id").agg(
+        F.sum("n").alias("row_count"),
         F.count_distinct("patient_id").alias("sample_count"),
         F.min("loaded_at").alias("first_loaded_at"),
         F.max("loaded_at").alias("last_loaded_at"),
+        F.sum(F.col("n") - 1).alias("repeated_rows"),
     )
+    is_late = F.col("loaded_at") > F.col("first_loaded_at") + F.expr(f"INTERVAL {late_after_days} DAYS")
     late = (
         per_time.join(per_batch.select("batch_id", "first_loaded_at"), "batch_id")
         .groupBy("batch_id")
-        .agg(
-            F.sum(
-                F.when(F.col("loaded_at") > F.col("first_loaded_at") + F.expr(f"INTERVAL {late_after_days} DAYS"),
-                       F.col("n")).otherwise(0)
-            ).alias("late_rows")
-        )
+        .agg(F.sum(F.when(is_late, F.col("rows_then")).otherwise(0)).alias("late_rows"))
     )
-    distinct = ge.distinct().groupBy("batch_id").agg(F.count(F.lit(1)).alias("distinct_rows"))
     return (
-        per_batch.join(late, "batch_id").join(distinct, "batch_id")
-        .select(
-            "batch_id", "row_count", "sample_count", "first_loaded_at", "last_loaded_at",
-            F.col("late_rows").cast("long").alias("late_rows"),
-            (F.col("row_count") - F.col("distinct_rows")).alias("repeated_rows"),
-        )
+        per_batch.join(late, "batch_id")
+        .select("batch_id", "row_count", "sample_count", "first_loaded_at", "last_loaded_at", "late_rows", "repeated_rows")
         .orderBy("batch_id")
     )
 

@@ -73,7 +73,7 @@ def marker_means_by_stage(c: Cohort) -> DataFrame:
 def survival_spread_by_tertiles(c: Cohort) -> DataFrame:
     """Five-number summary of survival time per CD8A x IFNG tertile group pair."""
     return (
-        A.marker_tertile_survival(c)
+        A.marker_tertile_rows(c)
         .groupBy("cd8a_group", "ifng_group")
         .agg(F.count(F.lit(1)).alias("sample_count"), *stats.five_numbers("survival_time"))
         .orderBy("cd8a_group", "ifng_group")
@@ -87,7 +87,7 @@ def survival_rate_grid(c: Cohort) -> DataFrame:
         F.count_if(F.col("survival_status") == 0).cast("double"), F.count("survival_status").cast("double")
     )
     return (
-        A.marker_tertile_survival(c)
+        A.marker_tertile_rows(c)
         .groupBy("cd8a_group")
         .pivot("ifng_group", groups)
         .agg(alive)
@@ -99,7 +99,7 @@ def survival_rate_grid(c: Cohort) -> DataFrame:
 def presence_phenotype_overlap(c: Cohort) -> DataFrame:
     """Samples per pair of immune presence and checkpoint phenotype labels."""
     return (
-        A.checkpoint_phenotypes(c)
+        A.phenotype_rows(c)
         .groupBy("immune_prescence", "immune_phenotype")
         .agg(F.count(F.lit(1)).alias("sample_count"))
         .orderBy("immune_prescence", "immune_phenotype")
@@ -113,7 +113,7 @@ def survival_spread_by_state(c: Cohort) -> DataFrame:
     the summary is descriptive only.
     """
     return (
-        A.immune_quadrants_unrounded(c)
+        A.quadrant_rows(c)
         .groupBy("tumour_immune_state")
         .agg(F.count(F.lit(1)).alias("sample_count"), *stats.five_numbers("survival_time"))
         .orderBy("tumour_immune_state")
@@ -123,7 +123,7 @@ def survival_spread_by_state(c: Cohort) -> DataFrame:
 def state_score_profile(c: Cohort) -> DataFrame:
     """Sample count and mean unrounded axes and composite per tumour immune state."""
     return (
-        A.immune_quadrants_unrounded(c)
+        A.quadrant_rows(c)
         .groupBy("tumour_immune_state")
         .agg(
             F.count(F.lit(1)).alias("sample_count"),
@@ -154,7 +154,7 @@ def ici_group_outcomes(c: Cohort) -> DataFrame:
 
 def rule_group_outcomes(c: Cohort) -> DataFrame:
     """Samples, median survival and mortality per rule-based response stratum."""
-    return _group_outcomes(A.ici_rule_groups(c), "ici_response_stratification")
+    return _group_outcomes(A.ici_rule_rows(c), "ici_response_stratification")
 
 
 def immune_state_by_stage(c: Cohort) -> DataFrame:
@@ -173,7 +173,7 @@ def immune_state_by_stage(c: Cohort) -> DataFrame:
 
 def quadrant_by_stage(c: Cohort) -> DataFrame:
     """Distinct samples per stage group and tumour immune state (unknown stages kept)."""
-    quads = A.immune_quadrants_unrounded(c).select("patient_id", "tumour_immune_state")
+    quads = A.quadrant_rows(c).select("patient_id", "tumour_immune_state")
     stages = c.phenotype.where(F.col("patient_id").isNotNull()).select(
         "patient_id", L.stage_group().alias("stage_group")
     )

@@ -92,7 +92,5 @@ SURVIVAL_HIGH_DAYS = 3650
 # Characters of a sample id that name the person.
 PERSON_PREFIX_LENGTH = 12
 
-# Largest lookup (rows) that is broadcast to every task; larger ones are shuffled.
-MAX_BROADCAST_ROWS = 2_000_000
 # Largest number of gene ids turned into a scan-level IN filter.
 MAX_PUSHDOWN_IDS = 200

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from cohortlens.sources.cohort import path_exists
 from cohortlens.sources.files import FILE_SCHEMAS
 
 EPOCH = "micro_batch"
@@ -93,12 +94,6 @@ def latest_snapshot(spark: SparkSession, path: str) -> int | None:
     return max(done) if done else None
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
-
-
 def current_rows(spark: SparkSession, path: str, keys: Sequence[str], values: Sequence[str],
                  empty: DataFrame | None = None) -> DataFrame:
     """The latest row of each key in the change log at ``path``.
@@ -121,10 +116,3 @@ def current_rows(spark: SparkSession, path: str, keys: Sequence[str], values: Se
         log = snapshot.select(*columns).unionByName(log.where(F.col(EPOCH) > upto).select(*columns))
     latest = F.max_by(F.struct(*[F.col(c) for c in values]), F.col(EPOCH)).alias("_row")
     return log.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_row.{c}").alias(c) for c in values])
-
-
-def compact(spark: SparkSession, log_path: str, table_path: str, keys: Sequence[str],
-            values: Sequence[str]) -> DataFrame:
-    """Write the current rows of a change log as a plain table and read it back."""
-    current_rows(spark, log_path, keys, values).write.mode("overwrite").parquet(table_path)
-    return spark.read.parquet(table_path)
