@@ -52,19 +52,18 @@ def tile_of_rank(rank: Column, n: Column, k: int) -> Column:
     )
 
 
-def ntile(
+def numbered_rows(
     df: DataFrame,
-    k: int,
     order_by: Sequence[Column],
-    out: str,
     partition_by: Sequence[str] = (),
     num_partitions: int | None = None,
+    rank: str = "_nt_rank",
+    size: str = "_nt_n",
 ) -> DataFrame:
-    """Add column ``out``: the NTILE(k) of each row under ``order_by`` within ``partition_by``.
+    """Add ``rank``, the position of each row from 1 under ``order_by`` in its group, and ``size``, the group's rows.
 
     ``order_by`` must be a total order on the rows (end it with key columns)
-    for the result to be deterministic; ties are otherwise split arbitrarily,
-    as NTILE itself does.  Column names starting with ``_nt_`` are reserved.
+    for the result to be deterministic.  Column names starting with ``_nt_`` are reserved.
     """
     spark = df.sparkSession
     parts = num_partitions or shuffle_partitions(spark)
@@ -103,11 +102,24 @@ def ntile(
         F.col(g).eqNullSafe(F.col(r)) for g, r in zip(group_cols, renamed)
     ]
     joined = numbered.join(blocks, cond, "inner")
-    rank = F.col("_nt_offset") + F.col("_nt_pos") - F.col("_nt_first") + 1
-    return joined.select(
-        *[F.col(c) for c in df.columns],
-        tile_of_rank(rank, F.col("_nt_n"), k).alias(out),
-    )
+    position = F.col("_nt_offset") + F.col("_nt_pos") - F.col("_nt_first") + 1
+    return joined.select(*[F.col(c) for c in df.columns], position.alias(rank), F.col("_nt_n").alias(size))
+
+
+def ntile(
+    df: DataFrame,
+    k: int,
+    order_by: Sequence[Column],
+    out: str,
+    partition_by: Sequence[str] = (),
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Add column ``out``: the NTILE(k) of each row under ``order_by`` within ``partition_by``.
+
+    Ties that ``order_by`` leaves are split arbitrarily, as NTILE itself does.
+    """
+    ranked = numbered_rows(df, order_by, partition_by, num_partitions)
+    return ranked.withColumn(out, tile_of_rank(F.col("_nt_rank"), F.col("_nt_n"), k)).drop("_nt_rank", "_nt_n")
 
 
 def ntile_columns(

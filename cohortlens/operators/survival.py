@@ -20,7 +20,7 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -333,3 +333,50 @@ def cox_by_group(df: DataFrame, by: str, covariate: str, time: str = "survival_t
         F.col("g").alias(by), "subject_count", "death_count", (beta / F.col("sd")).alias("coefficient"),
         (1 / F.sqrt("info") / F.col("sd")).alias("standard_error"),
     )
+
+
+def concordance(df: DataFrame, predictors: Sequence[str], time: str = "survival_time", status: str = "survival_status") -> DataFrame:
+    """How well each predictor orders the rows by survival: ``predictor, subject_count, comparable_pairs, concordance``.
+
+    A pair is comparable if one of the two died and the other has a later time, or the same time and
+    is censored.  ``concordance`` is the share of these pairs in which the one who died has the higher
+    value, equal values counting half; NULL without pairs.
+
+    No pair is ever formed.  Distinct values get ascending integer keys.  Two different keys part at exactly one
+    highest bit, so the pairs of each bit are counted among the rows that share all bits above it, folded to
+    one row per distinct time.
+    """
+    long = df.select(F.col(time).alias("t"), (F.col(status) == 1).alias("dead"), F.inline(F.array(
+        *[F.struct(F.lit(p).alias("predictor"), F.col(p).cast("double").alias("x")) for p in predictors])))
+    folded = materialize(long.groupBy("predictor", "x", "t").agg(F.count_if("dead").alias("d"), F.count_if(~F.col("dead")).alias("c")))
+    values = folded.select("predictor", "x").distinct().repartitionByRange("predictor", "x").sortWithinPartitions("predictor", "x")
+    keys = materialize(values.withColumn("key", F.monotonically_increasing_id()))
+    used = keys.agg(F.bit_or("key")).first()[0] or 0
+    bits = F.array(*[F.lit(i) for i in range(-1, 63) if i < 0 or used >> i & 1])
+    level = F.col("level")
+    # Level -1 holds the ties: rows with all bits in common.
+    spread = folded.join(keys, ["predictor", "x"]).withColumn("level", F.explode(bits)).select(
+        "predictor", "t", "d", "c", "level",
+        F.when(level < 0, F.col("key")).otherwise(F.expr("shiftright(shiftright(key, greatest(level, 0)), 1)")).alias("prefix"),
+        F.when(level < 0, 0).otherwise(F.expr("shiftright(key, greatest(level, 0)) & 1")).alias("upper"),
+    )
+    up = F.col("upper") == 1
+    at = spread.groupBy("predictor", "level", "prefix", "t").agg(*[
+        F.coalesce(F.sum(F.when(side, F.col(n))), F.lit(0)).alias(n + name) for n in "dc" for side, name in ((up, "1"), (~up, "0"))
+    ])
+    later = Window.partitionBy("predictor", "level", "prefix").orderBy(F.desc("t")).rowsBetween(Window.unboundedPreceding, -1)
+
+    def outlived(side: str) -> Column:
+        return F.coalesce(F.sum(F.col("d" + side) + F.col("c" + side)).over(later), F.lit(0)) + F.col("c" + side)
+
+    tie = level < 0
+    pairs = at.select("predictor", "level", (F.col("d1") * outlived("0")).alias("higher"), (F.col("d0") * outlived("1")).alias("lower"),
+                      F.when(tie, F.col("d0") * outlived("0")).otherwise(0).alias("equal"))
+    totals = pairs.groupBy("predictor").agg(*[F.sum(n).alias(n) for n in ("higher", "lower", "equal")])
+    counts = folded.groupBy("predictor").agg(F.sum(F.col("d") + F.col("c")).alias("subject_count"))
+    names = df.sparkSession.createDataFrame([(p,) for p in predictors], "predictor string")
+    every = F.coalesce(F.col("higher") + F.col("lower") + F.col("equal"), F.lit(0))
+    return names.join(counts, "predictor", "left").join(totals, "predictor", "left").select(
+        "predictor", F.coalesce("subject_count", F.lit(0)).alias("subject_count"), every.alias("comparable_pairs"),
+        F.try_divide(F.col("higher") + F.col("equal") / 2, every.cast("double")).alias("concordance"),
+    )

@@ -11,7 +11,7 @@ from __future__ import annotations
 import itertools
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,7 +20,7 @@ from cohortlens.functions import labels as L
 from cohortlens.operators import survival
 from cohortlens.operators.joins import annotate_genes, distinct_outcomes
 from cohortlens.operators.matrix import expression_name, marker_matrix
-from cohortlens.operators.ranking import ntile
+from cohortlens.operators.ranking import ntile, numbered_rows
 from cohortlens.sources.cohort import Cohort
 
 
@@ -217,3 +217,38 @@ def gene_cox_scan(c: Cohort) -> DataFrame:
     finite = replace(c, gene_expression=c.gene_expression.where(F.abs("expression") < float("inf")))
     outcomes = survival.usable(distinct_outcomes(c.survival)).where(F.col("survival_time") < float("inf"))
     return survival.cox_by_group(gene_sample_values(finite).join(outcomes, "patient_id"), "gene_name", "expression")
+
+
+def tumour_normal_gene_scan(c: Cohort) -> DataFrame:
+    """Per gene: rank-sum test of tumour against normal samples, with p-values adjusted over all genes.
+
+    ``tumour_higher`` is the share of tumour-normal pairs in which the tumour value is larger, ties
+    counting half.  Samples are ranked within each gene by a distributed numbering, and
+    equal values share their mean rank.  Only the adjustment over genes runs in one task; it sees one row per gene.
+    """
+    finite = replace(c, gene_expression=c.gene_expression.where(F.abs("expression") < float("inf")))
+    suffix = F.when(F.length("patient_id") == schemas.SAMPLE_ID_LENGTH, F.right("patient_id", F.lit(4)))
+    values = gene_sample_values(finite).withColumn(
+        "tumour", F.when(suffix.isin(schemas.TUMOUR_SUFFIXES), 1).when(suffix == schemas.NORMAL_SUFFIX, 0)
+    ).where(F.col("tumour").isNotNull())
+    ranked = numbered_rows(values, [F.col("expression"), F.col("patient_id")], ["gene_name"], rank="place", size="samples")
+    ties = ranked.groupBy("gene_name", "expression").agg(
+        F.avg("place").alias("place"), F.count(F.lit(1)).cast("double").alias("k"), F.sum("tumour").alias("tumours")
+    )
+    genes = ties.groupBy("gene_name").agg(
+        F.sum("tumours").alias("tumour_samples"), (F.sum("k") - F.sum("tumours")).cast("long").alias("normal_samples"),
+        F.sum(F.col("place") * F.col("tumours")).alias("rank_sum"), F.sum(F.pow("k", F.lit(3)) - F.col("k")).alias("tied"),
+    )
+    n, m = F.col("tumour_samples").cast("double"), F.col("normal_samples").cast("double")
+    variance = n * m / 12 * (n + m + 1 - F.try_divide(F.col("tied"), (n + m) * (n + m - 1)))
+    higher = F.try_divide(F.col("rank_sum") - n * (n + 1) / 2, n * m)
+    tests = genes.withColumn("tumour_higher", higher).withColumn(
+        "z_score", F.when(variance > 1e-9, (F.col("tumour_higher") - 0.5) * n * m / F.sqrt(variance))
+    ).withColumn("p_value", F.when(F.col("z_score").isNotNull(), survival.normal_two_sided_p(F.col("z_score"))))
+    tested = Window.partitionBy(F.col("p_value").isNull())
+    scaled = F.col("p_value") * F.count("p_value").over(tested) / F.count("p_value").over(tested.orderBy("p_value"))
+    adjusted = F.least(F.min("scaled").over(tested.orderBy(F.desc("p_value"))), F.lit(1.0))
+    return tests.withColumn("scaled", scaled).select(
+        "gene_name", "tumour_samples", "normal_samples", "tumour_higher", "z_score", "p_value",
+        F.when(F.col("p_value").isNotNull(), adjusted).alias("q_value"),
+    )

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortlens import schemas
 from cohortlens.operators import matrix
 from cohortlens.plans import analyses as A
-from cohortlens.plans import approx, genome, outcomes, quality, reports, runs
+from cohortlens.plans import approx, genome, outcomes, people, quality, reports, runs
 from cohortlens.session import output_root
 from cohortlens.sources import files, merge
 from cohortlens.sources.cohort import Cohort
@@ -225,6 +225,26 @@ def gene_cox_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return genome.gene_cox_scan(_cohort(spark, data_dir))
 
 
+def tumour_normal_gene_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank-sum test of tumour against normal tissue for every gene."""
+    return genome.tumour_normal_gene_scan(_cohort(spark, data_dir))
+
+
+def batch_corrected_expression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every measurement, free of the shift of its delivery batch."""
+    return quality.batch_corrected_expression(_cohort(spark, data_dir))
+
+
+def stage_immune_concordance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well stage and immune scores order patients by survival."""
+    return outcomes.stage_immune_concordance(_cohort(spark, data_dir))
+
+
+def tumour_patient_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One tumour sample per person with tidy clinical data and the latest outcome."""
+    return people.tumour_patient_cohort(_cohort(spark, data_dir))
+
+
 def gene_stage_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean expression of every symbol per simplified stage."""
     return genome.gene_stage_means(_cohort(spark, data_dir))

@@ -228,3 +228,16 @@ def cox_immune_state_hazards(c: Cohort) -> DataFrame:
         *[(F.col("immune_state") == s).cast("double").alias(s) for s in states],
     )
     return _cox_table(c, indicators, states)
+
+
+def stage_immune_concordance(c: Cohort) -> DataFrame:
+    """Whether clinical stage or immune context orders patients better by survival.
+
+    All predictors are judged on the same subjects: those with a usable outcome, a stage of I to IV, a
+    checkpoint-inhibitor score and all three signature means.
+    """
+    scores = survival.usable(A.ici_score_groups(c)).where(F.col("survival_time") < float("inf"))
+    stages = c.phenotype.select("patient_id", stage_rank().alias("cancer_stage")).distinct()
+    predictors = ["cancer_stage", "ici_score", *SIGNATURES]
+    rows = scores.join(signature_matrix(c, with_row_count=False), "patient_id").join(stages, "patient_id")
+    return survival.concordance(models.complete_features(rows, predictors), predictors)

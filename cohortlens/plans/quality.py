@@ -263,3 +263,20 @@ def cohort_coverage(c: Cohort) -> DataFrame:
         )
         .orderBy("patient_id")
     )
+
+
+def batch_corrected_expression(c: Cohort) -> DataFrame:
+    """Every measurement with ``corrected_expression``, free of the shift of its delivery batch.
+
+    A batch's shift is the median, over genes, of how far the reference sample's mean in that batch lies
+    from its mean over all batches.  Genes that the reference sample shows in one batch only tell
+    nothing.  Unexpressed values stay as they are.  In a batch without a shift every corrected value is NULL.
+    """
+    value = F.col("expression")
+    shown = (F.col("patient_id") == schemas.REFERENCE_SAMPLE) & (F.abs(value) < float("inf")) & (value != schemas.UNEXPRESSED)
+    means = c.gene_expression.where(shown & F.col("gene").isNotNull()).groupBy("gene", "batch_id").agg(F.avg(value).alias("m"))
+    bases = means.groupBy("gene").agg(F.avg("m").alias("base"), F.count(F.lit(1)).alias("batches")).where("batches > 1")
+    shifts = means.join(bases, "gene").groupBy(F.col("batch_id").alias("of")).agg(F.median(F.col("m") - F.col("base")).alias("shift"))
+    corrected = F.when(F.col("shift").isNotNull(), F.when(value == schemas.UNEXPRESSED, value).otherwise(value - F.col("shift")))
+    joined = c.gene_expression.join(shifts, F.col("batch_id") == F.col("of"), "left")
+    return joined.select("gene", "patient_id", "expression", "batch_id", "loaded_at", corrected.alias("corrected_expression"))

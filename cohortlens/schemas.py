@@ -94,3 +94,12 @@ PERSON_PREFIX_LENGTH = 12
 
 # Largest number of gene ids turned into a scan-level IN filter.
 MAX_PUSHDOWN_IDS = 200
+
+# The reference sample that every delivery batch measures again.
+REFERENCE_SAMPLE = "P-QC-0000000-01A"
+# What an unexpressed gene reads: log2(0 + 0.001), rounded.
+UNEXPRESSED = -9.9658
+# Sample ids have this length; the suffix tells tumour from normal tissue, preferred first.
+SAMPLE_ID_LENGTH = 16
+TUMOUR_SUFFIXES = ["-01A", "-01B"]
+NORMAL_SUFFIX = "-11A"
