@@ -9,6 +9,8 @@ most files and row groups by their min/max statistics, and a task sees few genes
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -45,6 +47,13 @@ FILE_SCHEMAS = {
     "gene_map": schemas.GENE_MAP,
     "survival_updates": schemas.SURVIVAL_UPDATES,
 }
+# Columns of the downloaded CSV files; measurements come without batch and load time.
+DOWNLOAD_SCHEMAS = {
+    "gene_expression": T.StructType(schemas.GENE_EXPRESSION_FILE.fields[:3]),
+    "phenotype": schemas.PHENOTYPE,
+    "survival": schemas.SURVIVAL,
+    "gene_map": schemas.GENE_MAP,
+}
 
 
 def read_delivery(spark: SparkSession, path: str, table: str, fmt: str = "csv", multiline: bool = False) -> DataFrame:
@@ -81,6 +90,38 @@ def load_table(spark: SparkSession, source: str, table: str, store_path: str, fm
     return store_table(read_delivery(spark, source, table, fmt), table, store_path, mode)
 
 
+def load_cohort_csv(spark: SparkSession, folder: str, store_dir: str) -> DataFrame:
+    """Load ``<folder>/<table>`` for all four tables from CSV and report what each loaded column holds.
+
+    The files have the columns of ``DOWNLOAD_SCHEMAS``.  Values may hold line breaks, so a file is
+    read by one task: deliver large tables as many files.  A value that does not parse fails its table's load and
+    stores nothing of it; a repeated load appends.  Measurements are stored with NULL as batch and load time.
+
+    One row per table and delivered column: ``row_count`` of the stored table, ``null_count``, and
+    ``distinct_count`` of the values that are not NULL.
+    """
+    reports = []
+    for table, schema in DOWNLOAD_SCHEMAS.items():
+        rows = spark.read.options(**CSV_READ_OPTIONS, multiLine="true", lineSep="\n").schema(schema).csv(f"{folder}/{table}")
+        missing = [f for f in schemas.TABLES[table].fields if f.name not in schema.names]
+        rows = rows.withColumns({f.name: F.lit(None).cast(f.dataType) for f in missing})
+        reports.append(_column_report(store_table(rows, table, f"{store_dir}/{table}"), table, schema.names))
+    return reduce(DataFrame.unionByName, reports)
+
+
+def _column_report(df: DataFrame, table: str, columns: list[str]) -> DataFrame:
+    counts = [F.struct(F.count(c).alias("filled"), F.count_distinct(c).alias("distinct")).alias(c) for c in columns]
+    named = [F.struct(F.lit(c).alias("column_name"), F.col(c).alias("of")) for c in columns]
+    one = df.agg(F.count(F.lit(1)).alias("row_count"), *counts).select("row_count", F.inline(F.array(*named)))
+    return one.select(
+        F.lit(table).alias("table_name"),
+        "column_name",
+        "row_count",
+        (F.col("row_count") - F.col("of.filled")).alias("null_count"),
+        F.col("of.distinct").alias("distinct_count"),
+    )
+
+
 def store_cohort(c: Cohort, store_dir: str, mode: str = "append") -> tuple[Cohort, DataFrame]:
     """Write the four typed tables under ``store_dir`` and register them as views.
 

@@ -5,7 +5,8 @@ import os
 import pytest
 
 from cohortlens import schemas
-from cohortlens.sources.files import FILE_SCHEMAS, load_table
+from cohortlens.sources.files import CSV_WRITE_OPTIONS, FILE_SCHEMAS, load_cohort_csv, load_table
+from cohortlens.sources.matrices import load_matrices
 
 # Made up for the test: quotes, an empty string, a NULL and kept spaces.
 CSV = {
@@ -52,3 +53,53 @@ def test_bad_parquet_value_fails_the_load_and_stores_nothing(spark, tmp_path):
     with pytest.raises(Exception, match="CAST_INVALID_INPUT"):
         load_table(spark, str(tmp_path / "bad"), "survival", str(tmp_path / "store"), fmt="parquet")
     assert not written_files(tmp_path / "store")
+
+
+def test_a_whole_cohort_loads_from_csv_unchanged(spark, tmp_path):
+    # Made up for the test: ids with line breaks, commas, quotes, outer spaces and a backslash.
+    ids = ["a\nb", "c\rd", ' "e", ', "f\\", "", None, "a\nb"]
+    frames = {
+        "gene_expression": (list(zip(ids, ids[::-1], [0.1 + 0.2, float("nan"), 1e-300, None, -9.9658, 5.0, 0.1 + 0.2])), "gene string, patient_id string, expression double"),
+        "phenotype": ([(i, None, "x", "") for i in ids], "patient_id string, age decimal(9,4), gender string, cancer_stage string"),
+        "survival": ([(i, 1.5, 1) for i in ids], "patient_id string, survival_time double, survival_status int"),
+        "gene_map": ([(i, None) for i in ids], "gene_id string, gene_name string"),
+    }
+    for table, (rows, schema) in frames.items():
+        spark.createDataFrame(rows, schema).write.options(**CSV_WRITE_OPTIONS).csv(f"{tmp_path}/in/{table}")
+    report = {tuple(r)[:2]: tuple(r)[2:] for r in load_cohort_csv(spark, f"{tmp_path}/in", f"{tmp_path}/store").collect()}
+    assert len(report) == 12
+    assert report["gene_expression", "gene"] == (7, 1, 5)
+    assert report["gene_expression", "expression"] == (7, 1, 5)
+    assert report["phenotype", "age"] == (7, 7, 0) and report["phenotype", "cancer_stage"] == (7, 0, 1)
+    stored = spark.read.parquet(f"{tmp_path}/store/gene_expression").select("gene", "patient_id", "expression")
+    assert sorted(map(repr, map(tuple, stored.collect()))) == sorted(map(repr, frames["gene_expression"][0]))
+    again = load_cohort_csv(spark, f"{tmp_path}/in", f"{tmp_path}/store")
+    assert {r["row_count"] for r in again.collect()} == {14}
+
+
+def matrix(folder, batch, text):
+    (folder / f"batch_id={batch}").mkdir(parents=True)
+    (folder / f"batch_id={batch}" / "matrix.tsv").write_text(text)
+
+
+def test_matrices_with_different_samples_become_long_rows(spark, tmp_path):
+    # Made up for the test: an id with an escaped tab and backslash, a gene named like the header's corner.
+    matrix(tmp_path / "in", 1, "gene\tS-1\tS\\t\\\\t2\nGX1\t1.5\t\nGX 2\tNaN\t-2.25\ngene\t\t7\n")
+    matrix(tmp_path / "in", 12, "gene\tS-3\tS-1\nGX1\t4\t5\n")
+    got = load_matrices(spark, str(tmp_path / "in"), str(tmp_path / "long"))
+    assert {repr(tuple(r)) for r in got.collect()} == {
+        repr(r)
+        for r in [
+            (1, "GX1", "S-1", 1.5), (1, "GX 2", "S-1", float("nan")), (1, "GX 2", "S\t\\t2", -2.25), (1, "gene", "S\t\\t2", 7.0),
+            (12, "GX1", "S-3", 4.0), (12, "GX1", "S-1", 5.0),
+        ]
+    }
+
+
+@pytest.mark.parametrize("line, error", [("GX1\tlow", "CAST_INVALID_INPUT"), ("GX1\t1\t2", "without a sample")])
+def test_a_bad_matrix_fails_the_load(spark, tmp_path, line, error):
+    # The last line was corrupted for the test.
+    matrix(tmp_path / "in", 1, f"gene\tS-1\nGX2\t3\n{line}\n")
+    with pytest.raises(Exception, match=error):
+        load_matrices(spark, str(tmp_path / "in"), str(tmp_path / "long"))
+    assert not written_files(tmp_path / "long")
