@@ -69,7 +69,8 @@ def drop_common_lines(
     rows = rows.withColumn("text_key", text_key(F.col("text")))
     lines = materialize(rows.select("id", "text_key", _distinct_keys(min_chars)("text").alias("lines")))
     lines = lines.select("id", "text_key", F.explode("lines").alias("line"))
-    common = (
+    # A table of its own, not an aggregate, on one side of the join lets Spark split the partition of a very common line.
+    common = materialize(
         lines.select("line", "id").distinct().groupBy("line").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") >= min_docs)
     )
     dropped = lines.join(common.select("line"), "line").groupBy("id", "text_key").agg(F.collect_set("line").alias("dropped"))
