@@ -20,18 +20,31 @@ from cohortlens.llm.toxicity import score_toxicity
 from cohortlens.session import output_root
 
 
+def packed(docs: DataFrame) -> DataFrame:
+    """Id and text, with everything but the text in the column ``row``, so that no operator's column can clash."""
+    return docs.select("doc_id", "text", F.struct(*[c for c in docs.columns if c != "text"]).alias("row"))
+
+
+def unpacked(rows: DataFrame, columns: list[str]) -> DataFrame:
+    """The given columns of packed documents."""
+    return rows.select(*[F.col("text") if c == "text" else F.col("row").getField(c).alias(c) for c in columns])
+
+
 def remove_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that score below 0.5 for toxicity."""
-    scored = score_toxicity(docs, read_table(spark, folder, "labels"))
-    return scored.filter("score < 0.5").select(docs.columns)
+    scored = score_toxicity(packed(docs), read_table(spark, folder, "labels"))
+    return unpacked(scored.filter("score < 0.5"), docs.columns)
 
 
 def remove_common_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """All documents, without the lines that ten or more of them share; ``n_chars`` follows the text."""
-    done = drop_common_lines(docs)
+    """All documents, without the lines that ten or more of them share; ``n_chars`` follows the text.
+
+    A NULL text becomes an empty one.
+    """
+    done = unpacked(drop_common_lines(packed(docs)), docs.columns)
     if "n_chars" in docs.columns:
         done = done.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return done.select(docs.columns)
+    return done
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -40,14 +53,14 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     Rows that repeat both id and text count as one document.
     """
     kept = near_duplicates(docs, words=5, percent=80).filter("kept").select(F.struct("doc_id").alias("id")).distinct()
-    rows = docs.withColumns({"id": F.struct("doc_id"), "text_key": text_key(F.col("text"))})
-    return rows.join(kept, "id").dropDuplicates(["id", "text_key"]).select(docs.columns)
+    rows = packed(docs).withColumns({"id": F.struct("doc_id"), "text_key": text_key(F.col("text"))})
+    return unpacked(rows.join(kept, "id").dropDuplicates(["id", "text_key"]), docs.columns)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents of which less than a twentieth stands in benchmark items."""
-    found = benchmark_overlap(docs, read_table(spark, folder, "benchmark"))
-    return found.filter("not contaminated").select(docs.columns)
+    found = benchmark_overlap(packed(docs), read_table(spark, folder, "benchmark"))
+    return unpacked(found.filter("not contaminated"), docs.columns)
 
 
 def weigh_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
