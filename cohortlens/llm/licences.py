@@ -37,6 +37,7 @@ SENTENCES = (
     " disclaimer",
     "this source code form is subject to the terms of the mozilla public license v 2 0",
     "all rights reserved",
+    "licensed under the apache license version 2 0 the license",
 )
 #: (licence, numbers of its sentences in order).  Other text may stand between them.
 RULES = (
@@ -53,11 +54,12 @@ RULES = (
     ("BSD", (13, 14)),
     ("MPL-2.0", (15,)),
     ("all-rights-reserved", (16,)),
+    ("Apache-2.0", (17,)),
 )
 #: Every known sentence has one of these parts; texts without any need no closer look.
 MARKS = ("licen", "rights reserved", "permission", "software", "redistribution", "copyright")
-_ENDS = r"(?<=[.;:!?])\s+"
-_WRAPS = r"[ \t\r]*\n[ \t\r]*"
+#: White space after a sentence ("v. 2.0" is none), or a line without letters and digits.
+_ENDS = r"(?<=[.;:!?])(?!(?<=\bv\.)[^\p{L}\p{N}]+\d)\s+|\n[^\p{L}\p{N}\n]*\n"
 
 
 def find_licences(docs: DataFrame, text_col: str = "text") -> DataFrame:
@@ -65,36 +67,44 @@ def find_licences(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
     ``licence_sentences`` holds the numbers of the known licence sentences in the text's order, and
     ``licences`` the distinct names, sorted, of the rules that fit: those whose sentences
-    all stand in the text in the rule's order.  Case and punctuation do not matter.  The text is
-    read twice: once with a sentence end at each line break, for statements that stand on a line of
-    their own, and once across line breaks, for wrapped licence texts.
+    all stand in the text in the rule's order.  Case and punctuation do not matter.  A sentence
+    begins and ends at a sentence end or a line break, and may run over line breaks in between, but not over blank
+    lines.  One that counts only together with others may also begin within a line, as it
+    does after a copyright holder's name in texts that have lost their line breaks.
 
     NULL, empty and other texts without licence sentences have two empty lists.  Columns that carry
     one of the added names are replaced; all others are kept, repeated rows too.
     """
     kept = docs.drop("licence_sentences", "licences")
     marked = F.col(text_col).rlike(f"(?i){'|'.join(MARKS)}")
-    text = F.when(marked, F.col(text_col)).otherwise(F.lit(""))
-    by_line = _numbers(F.split(text, f"{_ENDS}|\n"))
-    wrapped = _numbers(F.split(F.regexp_replace(text, _WRAPS, " "), _ENDS))
-    found = kept.withColumn("__lines", by_line).withColumn("__wrapped", wrapped)
-    order = F.concat_ws("/", *(_spelled(F.col(c)) for c in ("__lines", "__wrapped")))
-    fitting = [
-        F.when(order.rlike("[^/]*".join(f" {number} " for number in rule)), F.lit(name)) for name, rule in RULES
-    ]
+    found = kept.withColumn("__found", _numbers(F.when(marked, F.col(text_col)).otherwise(F.lit(""))))
+    order = F.concat(F.lit(" "), F.array_join(F.col("__found").cast("array<string>"), "  "), F.lit(" "))
+    fitting = [F.when(order.rlike(".*".join(f" {number} " for number in rule)), F.lit(name)) for name, rule in RULES]
     return found.select(
         *kept.columns,
-        F.when(F.size("__wrapped") > F.size("__lines"), F.col("__wrapped")).otherwise(F.col("__lines")).alias("licence_sentences"),
+        F.col("__found").alias("licence_sentences"),
         F.array_sort(F.array_distinct(F.array_compact(F.array(*fitting)))).alias("licences"),
     )
 
 
-def _numbers(pieces: Column) -> Column:
-    """The numbers of the known sentences among the pieces, in order."""
+def _numbers(text: Column) -> Column:
+    """The numbers of the known sentences in a text, in order.
+
+    The text becomes lower-case words, so capitals are free to mark sentence ends (S) and line breaks (L).
+    """
+    ended = F.regexp_replace(F.regexp_replace(F.lower(text), _ENDS, " S "), "\n", " L ")
+    plain = F.concat(F.lit("S "), F.regexp_replace(ended, r"[^\p{L}\p{N}]+", " "), F.lit(" S"))
+    # A text that begins or ends with a mark or punctuation has two spaces there.
+    plain = F.regexp_replace(plain, "  ", " ")
     known = F.create_map(*(F.lit(part) for pair in zip(SENTENCES, range(len(SENTENCES))) for part in pair))
-    plain = F.transform(pieces, lambda x: F.trim(F.regexp_replace(F.lower(x), r"[^\p{L}\p{N}]+", " ")))
-    return F.array_compact(F.transform(plain, lambda x: F.try_element_at(known, x)))
+    said = F.regexp_extract_all(plain, F.lit(_pattern()), F.lit(0))
+    return F.transform(said, lambda x: F.try_element_at(known, F.regexp_replace(x, " L ", " ")))
 
 
-def _spelled(numbers: Column) -> Column:
-    return F.concat(F.lit(" "), F.array_join(numbers.cast("array<string>"), "  "), F.lit(" "))
+def _pattern() -> str:
+    """Matches any known sentence, the longest first."""
+    partial = {number for _, rule in RULES if len(rule) > 1 for number in rule}
+    longest = sorted(range(len(SENTENCES)), key=lambda number: -len(SENTENCES[number]))
+    starts = {True: "(?<= )", False: "(?<=[SL] )"}
+    said = (starts[number in partial] + SENTENCES[number].replace(" ", " (?:L )?") for number in longest)
+    return f"(?:{'|'.join(said)})(?= [SL])"

@@ -130,6 +130,71 @@ def test_licences(spark):
     assert got == [["MIT"], [], ["Apache-2.0", "CC-BY-NC-4.0"], [], [], []]
 
 
+#: The standard notices, with made-up copyright lines.
+NOTICES = {
+    "Apache-2.0": """Copyright 2020 Example Authors
+
+Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law or agreed to in writing, software
+distributed under the License is distributed on an "AS IS" BASIS,
+WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+See the License for the specific language governing permissions and
+limitations under the License.""",
+    "MIT": """MIT License
+
+Copyright (c) 2020 Example Authors
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+
+The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.""",
+    "GPL-3.0": """Copyright (C) 2020 Example Authors
+
+This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.""",
+    "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
+    "BSD": """Copyright (c) 2020 Example Authors
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.""",
+}
+SENTENCES_OF = {"Apache-2.0": [17, 1, 2], "MIT": [7, 8], "GPL-3.0": [4, 5], "MPL-2.0": [15], "BSD": [13, 14]}
+
+
+def test_standard_notices_however_their_lines_break(spark):
+    forms = {
+        "wrapped": lambda text: text,
+        "windows": lambda text: text.replace("\n", "\r\n"),
+        "comment": lambda text: "".join(f"# {line}\n" for line in text.split("\n")),
+        "no blank lines": lambda text: text.replace("\n\n", "\n"),
+        "a line each": lambda text: "\n\n".join(" ".join(part.split()) for part in text.split("\n\n")),
+        "one line": lambda text: " ".join(text.split()),
+    }
+    rows = [(name, form, change(text)) for name, text in NOTICES.items() for form, change in forms.items()]
+    got = find_licences(spark.createDataFrame(rows, "name string, form string, text string")).collect()
+    want = {(name, form): (SENTENCES_OF[name], [name]) for name, form, _ in rows}
+    # Here the sentence that names the licence does not begin a line, but the two that follow it are enough.
+    want["Apache-2.0", "one line"] = ([1, 2], ["Apache-2.0"])
+    assert {(r.name, r.form): (r.licence_sentences, r.licences) for r in got} == want
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a vocabulary file")
 def test_token_counts_add_up(docs):
     for row in count_tokens(docs).collect():
