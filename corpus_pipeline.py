@@ -7,7 +7,7 @@ lost executor costs at most the stage that is running.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.llm.decontamination import benchmark_overlap
@@ -30,6 +30,11 @@ def unpacked(rows: DataFrame, columns: list[str]) -> DataFrame:
     return rows.select(*[F.col("text") if c == "text" else F.col("row").getField(c).alias(c) for c in columns])
 
 
+def document_key() -> Column:
+    """Tells documents apart even if they share an id; a missing id comes last."""
+    return F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", text_key(F.col("text")).alias("text_key"))
+
+
 def remove_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that score below 0.5 for toxicity."""
     scored = score_toxicity(packed(docs), read_table(spark, folder, "labels"))
@@ -50,11 +55,11 @@ def remove_common_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near duplicates: the one with the smallest id.
 
-    Rows that repeat both id and text count as one document.
+    Rows that repeat both id and text count as one document, rows that repeat an id with another text as several.
     """
-    kept = near_duplicates(docs, words=5, percent=80).filter("kept").select(F.struct("doc_id").alias("id")).distinct()
-    rows = packed(docs).withColumns({"id": F.struct("doc_id"), "text_key": text_key(F.col("text"))})
-    return unpacked(rows.join(kept, "id").dropDuplicates(["id", "text_key"]), docs.columns)
+    rows = packed(docs).withColumn("key", document_key())
+    kept = near_duplicates(rows, words=5, percent=80, id_col="key").filter("kept").select("key").distinct()
+    return unpacked(rows.join(kept, "key").dropDuplicates(["key"]), docs.columns)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

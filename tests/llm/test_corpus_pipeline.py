@@ -64,6 +64,15 @@ def test_one_of_each_group_of_copies_stays(spark, corpus):
     assert ids == [i for i in range(253) if not 240 <= i < 245]
 
 
+def test_one_of_each_group_stays_when_ids_repeat(spark):
+    rng = random.Random(4)
+    a, b, c, d = (prose(rng, 60) for _ in range(4))
+    rows = [(1, a), (2, a + " end"), (2, b), (3, c), (3, c + " end"), (None, d), (4, d + " end")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = [(r.doc_id, r.text.removesuffix(" end")) for r in STAGES["near_dedup"](spark, docs, "").collect()]
+    assert sorted(got) == [(1, a), (2, b), (3, c), (4, d)]
+
+
 def test_documents_with_benchmark_passages_go(spark, corpus):
     ids, _ = ids_after("decontamination", spark, corpus)
     assert ids == sorted([0, *range(245), *range(250, 253)])
