@@ -25,9 +25,10 @@ def packed(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "text", F.struct(*[c for c in docs.columns if c != "text"]).alias("row"))
 
 
-def unpacked(rows: DataFrame, columns: list[str]) -> DataFrame:
-    """The given columns of packed documents."""
-    return rows.select(*[F.col("text") if c == "text" else F.col("row").getField(c).alias(c) for c in columns])
+def unpacked(rows: DataFrame, columns: list[str], added: tuple[str, ...] = ()) -> DataFrame:
+    """The given columns of packed documents, then the ``added`` ones, which replace columns of the same name."""
+    own = [F.col("text") if c == "text" else F.col("row").getField(c).alias(c) for c in columns if c not in added]
+    return rows.select(*own, *added)
 
 
 def document_key() -> Column:
@@ -69,8 +70,16 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def weigh_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """How often to take each document so that the domains meet their target shares."""
-    return mix_to_targets(docs, labelled_domains(docs, read_table(spark, folder, "labels")), DOMAIN_WEIGHTS)
+    """All documents, with ``rate``: how often to take each so that the domains meet their target shares.
+
+    ``n_tokens`` and ``memberships``, from which the rates follow, are added too.  Rows that repeat both id and text
+    have the same rate.
+    """
+    rows = packed(docs).withColumn("key", document_key())
+    domains = labelled_domains(docs, read_table(spark, folder, "labels"))
+    known = rows.select("doc_id", "key").join(domains, "doc_id").select(F.col("key").alias("doc_id"), "domain")
+    rates = mix_to_targets(rows, known, DOMAIN_WEIGHTS, id_col="key").dropDuplicates(["key"])
+    return unpacked(rows.join(rates, "key"), docs.columns, ("n_tokens", "memberships", "rate"))
 
 
 STAGES = [
@@ -83,7 +92,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``."""
+    """Apply all stages to the folder's ``documents``; the result holds the cleaned texts and their rates."""
     docs, root = read_table(spark, folder, "documents"), output_root(spark)
     for name, stage in STAGES:
         stage(spark, docs, folder).write.parquet(f"{root}/{name}")

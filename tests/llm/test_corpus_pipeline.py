@@ -8,6 +8,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from test_corpus_operators import WORDS, prose
@@ -88,3 +89,13 @@ def test_a_whole_run_weighs_what_is_left(spark, corpus):
     rows = corpus_pipeline.run(spark, corpus[0]).collect()
     assert sorted(row.doc_id for row in rows) == [*range(200), 250, 251, 252]
     assert all(row.rate >= 0 for row in rows)
+    assert all(row.score == "own" and row.n_chars == len(row.text) and FOOTER not in row.text for row in rows)
+
+
+def test_every_row_keeps_its_text_beside_its_rate(spark, corpus):
+    folder, docs = corpus
+    odd = docs.limit(3).withColumns({"text": F.lit("another text"), "rate": F.lit("old")})
+    docs = docs.withColumn("rate", F.lit("old")).unionByName(odd)
+    got = STAGES["mixing"](spark, docs, folder).collect()
+    assert sorted((r.doc_id, r.text or "") for r in got) == sorted((r.doc_id, r.text or "") for r in docs.collect())
+    assert all(r.rate >= 0 and r.n_tokens == len((r.text or "").split()) for r in got)
