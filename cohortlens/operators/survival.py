@@ -94,38 +94,37 @@ def chi2_sf(x: float, df: int) -> float:
 LOGRANK_SCHEMA = "groups int, chi_square double, df int, p_value double"
 
 
-def _logrank_row(k: int):
-    """Fold counts that arrive latest time first into the test's single row."""
+#: Death times whose covariance terms are summed in one matrix product.
+TIMES_PER_BLOCK = 256
+
 
-    def fold(parts):
-        place, risk = {}, np.zeros(k)
-        excess, covariance = np.zeros(k), np.zeros((k, k))
+def _covariance_terms(rows: pd.DataFrame) -> pd.DataFrame:
+    """The covariance of the groups' deaths, summed over the death times of one block."""
+    times, at = np.unique(rows["time"], return_inverse=True)
+    places, of = np.unique(rows["place"], return_inverse=True)
+    share, weight = np.zeros((len(times), len(places))), np.zeros(len(times))
+    share[at, of] = rows["share"]
+    weight[at] = rows["weight"]
+    sums = np.diag(weight @ share) - (share * weight[:, None]).T @ share
+    a, b = np.meshgrid(places, places, indexing="ij")
+    return pd.DataFrame({"a": a.ravel(), "b": b.ravel(), "value": sums.ravel()})
 
-        def close(deaths):
-            n, d = risk.sum(), deaths.sum()
-            if d:
-                excess[:] += deaths - d * risk / n
-            if d and n > 1:
-                share = risk / n
-                covariance[:] += d * (n - d) / (n - 1) * (np.diag(share) - np.outer(share, share))
 
-        now, deaths = None, np.zeros(k)
+def _logrank_row(k: int):
+    """Solve for the test's single row; the excess deaths stand in column ``k`` of the covariance."""
+
+    def solve(parts):
+        sums = np.zeros((k, k + 1))
         for rows in parts:
-            for group, time, n, d in zip(*(rows[c] for c in ("label", "time", "n", "d"))):
-                if time != now:
-                    close(deaths)
-                    now, deaths = time, np.zeros(k)
-                at = place.setdefault(group, len(place))
-                risk[at] += n
-                deaths[at] += d
-        close(deaths)
+            sums[rows["a"], rows["b"]] = rows["value"]
         if k < 2:
             yield pd.DataFrame({"groups": [k], "chi_square": [None], "df": [0], "p_value": [None]})
             return
-        chi = float(excess[:-1] @ np.linalg.pinv(covariance[:-1, :-1]) @ excess[:-1])
+        excess = sums[:-1, k]
+        chi = float(excess @ np.linalg.pinv(sums[:-1, : k - 1]) @ excess)
         yield pd.DataFrame({"groups": [k], "chi_square": [chi], "df": [k - 1], "p_value": [chi2_sf(chi, k - 1)]})
 
-    return fold
+    return solve
 
 
 def logrank(df: DataFrame, group: str, time: str = "survival_time", status: str = "survival_status") -> DataFrame:
@@ -133,15 +132,41 @@ def logrank(df: DataFrame, group: str, time: str = "survival_time", status: str
 
     Groups are the distinct non-NULL labels present, however many and whatever
     their text.  Spark folds the rows to one count per group and distinct time.
-    One task then streams these counts from the latest time to the earliest and
-    keeps only the risk sets and their k x k covariance.
+    Risk sets are running sums within each group, and the covariance is summed
+    in blocks of death times, side by side across tasks.  One task solves the
+    k x k system that is left.
     """
-    counts = materialize(time_counts(df, group, time, status).where(F.col(group).isNotNull()))
-    k = counts.select(group).distinct().count()
+    counts = time_counts(df, group, time, status).where(F.col(group).isNotNull())
+    counts = materialize(counts.select(F.col(group).alias("label"), F.col(time).alias("time"), "n", "d"))
+    groups = counts.select("label").distinct()
+    groups = materialize(groups.select("label", (F.row_number().over(Window.orderBy("label")) - 1).alias("place")))
+    k = groups.count()
     if not k:
         return df.sparkSession.createDataFrame([(0, None, 0, None)], LOGRANK_SCHEMA)
-    folded = counts.select(F.col(group).alias("label"), F.col(time).alias("time"), "n", "d")
-    return folded.repartition(1).sortWithinPartitions(F.desc("time")).mapInPandas(_logrank_row(k), LOGRANK_SCHEMA)
+
+    latest = Window.orderBy(F.desc("time"))
+    totals = counts.groupBy("time").agg(F.sum("n").alias("n"), F.sum("d").alias("all_d"))
+    totals = totals.select("time", "all_d", F.sum("n").over(latest).alias("all_risk"), F.row_number().over(latest).alias("at"))
+    deaths = materialize(totals.where("all_d > 0").withColumn("block", F.expr(f"at div {TIMES_PER_BLOCK}")))
+
+    # Every group gets a row at every death time, as its risk set counts there without rows of its own too.
+    own = counts.join(groups, "label").select("place", "time", "n", "d")
+    every = groups.crossJoin(deaths).select("place", "time", F.lit(0).alias("n"), F.lit(0).alias("d"))
+    points = own.unionByName(every).groupBy("place", "time").agg(F.sum("n").alias("n"), F.sum("d").alias("d"))
+    risk = F.sum("n").over(Window.partitionBy("place").orderBy(F.desc("time")))
+    share = F.col("risk") / F.col("all_risk")
+    weight = F.col("all_d") * F.try_divide(F.col("all_risk") - F.col("all_d"), F.col("all_risk") - 1)
+    terms = materialize(
+        points.withColumn("risk", risk).where("risk > 0").join(deaths, "time").select(
+            "place", "time", "block", share.alias("share"), (F.col("d") - F.col("all_d") * share).alias("excess"),
+            F.coalesce(weight, F.lit(0.0)).alias("weight"),
+        )
+    )
+    covariance = terms.groupBy("block").applyInPandas(_covariance_terms, "a int, b int, value double")
+    excess = terms.select(F.col("place").alias("a"), F.lit(k).alias("b"), F.col("excess").alias("value"))
+    nothing = groups.select(F.col("place").alias("a"), F.lit(k).alias("b"), F.lit(0.0).alias("value"))
+    sums = covariance.unionByName(excess).unionByName(nothing).groupBy("a", "b").agg(F.sum("value").alias("value"))
+    return sums.repartition(1).mapInPandas(_logrank_row(k), LOGRANK_SCHEMA)
 
 
 @F.pandas_udf(T.DoubleType())

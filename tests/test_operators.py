@@ -10,6 +10,7 @@ import math
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -238,6 +239,18 @@ def test_logrank_takes_many_groups_with_any_label(spark, k):
         assert math.isclose(got["chi_square"], brute_logrank(clean(rows), labels), rel_tol=1e-6)
 
 
+def test_logrank_gathers_sums_only(spark, monkeypatch):
+    rows = [(f"s{i}", "abc"[i * i % 7 % 3], float(i), i % 2) for i in range(1200)]
+    frame = survival_frame(spark, rows)
+    assert math.isclose(survival.logrank(frame, "g").first()["chi_square"], brute_logrank(rows, "abc"), rel_tol=1e-9)
+
+    def count_rows(k):
+        return lambda parts: [pd.DataFrame({"groups": [sum(map(len, parts))], "chi_square": [None], "df": [0], "p_value": [None]})]
+
+    monkeypatch.setattr(survival, "_logrank_row", count_rows)
+    assert survival.logrank(frame, "g").first()["groups"] == 3 * 3 + 3
+
+
 def test_km_median_takes_the_first_time_at_one_half(spark):
     rows = [(f"s{day}", "g", float(day), 1) for day in range(1, 25)]
     got = survival.km_median(survival_frame(spark, rows), "g").first()
