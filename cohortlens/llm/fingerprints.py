@@ -1,9 +1,9 @@
-"""I-Match fingerprints: hashes of a document's informative terms under random lexicon subsets.
+"""MinHash fingerprints of a document's informative terms.
 
 The lexicon holds the terms within a band of document frequency: neither common words nor
-rare ones.  Each of ``SUBSETS`` random orders of the lexicon gives a family of nested subsets, and a
-document is hashed under the smallest of them that still holds one of its terms.  So long and
-short texts alike keep most hashes when a part of them changes.
+rare ones.  Each hash belongs to one of ``SUBSETS`` random orders of the lexicon and is that of the
+document's first term in it.  So long and short texts alike keep most hashes when a part of them
+changes, which a hash of all their terms (I-Match) would not survive.
 
 Terms are counted by hash bucket.  That keeps the lexicon at a fixed size for any corpus.
 """
