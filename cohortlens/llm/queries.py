@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 from cohortlens.llm.decontamination import benchmark_overlap
 from cohortlens.llm.fingerprints import edit_fingerprints, spelled
 from cohortlens.llm.frames import read_table
+from cohortlens.llm.lexical_search import search_documents
 from cohortlens.llm.licences import find_licences
 from cohortlens.llm.line_dedup import drop_common_lines
 from cohortlens.llm.mixing import mix_to_targets
 from cohortlens.llm.near_duplicates import near_duplicates
 from cohortlens.llm.quality import score_quality
+from cohortlens.llm.secret_scan import KINDS, find_secrets, spelled_spans
 from cohortlens.llm.token_counts import count_tokens
 from cohortlens.llm.toxicity import score_toxicity
 from cohortlens.llm.url_rules import judge_urls
@@ -109,3 +111,25 @@ def mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
     """How often to take each document so that languages and quality meet their target shares."""
     docs = read_table(spark, folder, "documents")
     return mix_to_targets(docs, labelled_domains(docs, read_table(spark, folder, "labels")), DOMAIN_WEIGHTS)
+
+
+def benchmark_lookalikes(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by its words."""
+    return search_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials in each document: counts and a digest of those that rules find, and the places of all."""
+    found = find_secrets(read_table(spark, folder, "documents").select("doc_id", "text"))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("base", lambda s: s["kind"] == KINDS.index(kind))).cast("long").alias(f"n_{kind}")
+
+    return found.select(
+        "doc_id",
+        count("assign"),
+        count("access"),
+        count("hex"),
+        F.sha2(spelled_spans(F.col("base")), 256).alias("base_sha256"),
+        spelled_spans(F.col("spans")).alias("spans"),
+    )
