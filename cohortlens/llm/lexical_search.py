@@ -202,13 +202,14 @@ def _search_block(texts: DataFrame, items: list[tuple], best: int) -> DataFrame:
     def results(rows: DataFrame, least: np.ndarray) -> DataFrame:
         return rows.mapInArrow(_searcher(context.broadcast((block, least)), best), found)
 
-    # The longest vectors of all come first: what they reach, every task can ask of its own documents.
+    # Each task's longest vectors come first: the best that any task reaches with them, all can ask of the rest.
+    ordered = vectors.sortWithinPartitions(F.desc("length"))
+    longest = ordered.where(F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1) < BUCKET_ROWS)
     least = np.zeros(len(items), np.int64)
-    longest = vectors.orderBy(F.desc("length")).limit(BUCKET_ROWS)
-    tops = results(longest.coalesce(1), least).groupBy("query").agg(F.min("score").alias("least"), F.count(F.lit(1)).alias("n"))
-    for query, score, n in tops.collect():
-        least[query] = score if n == best else 0
-    hits = results(vectors.sortWithinPartitions(F.desc("length")), least)
+    reached = results(longest, least).groupBy("query", F.spark_partition_id().alias("task")).agg(F.min("score").alias("least"), F.count("query").alias("n"))
+    for query, score in reached.where(F.col("n") == best).groupBy("query").agg(F.max("least")).collect():
+        least[query] = score
+    hits = results(ordered, least)
     order = W.partitionBy("query").orderBy(F.desc("score"), F.col("id").asc_nulls_last())
     ranked = hits.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= best)
     return materialize(ranked.select("query", "rank", "id", "score"))
