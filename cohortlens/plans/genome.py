@@ -212,11 +212,20 @@ def gene_logrank_scan(c: Cohort) -> DataFrame:
     return survival.logrank_two_groups(rows, ["gene_name"], "tertile_group", "low", "high")
 
 
+def finite_values(c: Cohort) -> DataFrame:
+    """Largest finite value per (gene_name, patient_id)."""
+    return gene_sample_values(replace(c, gene_expression=c.gene_expression.where(F.abs("expression") < float("inf"))))
+
+
+def followed_up_values(c: Cohort) -> tuple[DataFrame, DataFrame]:
+    """The largest finite value per gene and sample, and the distinct outcomes with a finite time and a known status."""
+    return finite_values(c), survival.usable(distinct_outcomes(c.survival)).where(F.col("survival_time") < float("inf"))
+
+
 def gene_cox_scan(c: Cohort) -> DataFrame:
     """Per gene: Cox model of survival on the sample's largest finite expression of it."""
-    finite = replace(c, gene_expression=c.gene_expression.where(F.abs("expression") < float("inf")))
-    outcomes = survival.usable(distinct_outcomes(c.survival)).where(F.col("survival_time") < float("inf"))
-    return survival.cox_by_group(gene_sample_values(finite).join(outcomes, "patient_id"), "gene_name", "expression")
+    values, outcomes = followed_up_values(c)
+    return survival.cox_by_group(values.join(outcomes, "patient_id"), "gene_name", "expression")
 
 
 def tumour_normal_gene_scan(c: Cohort) -> DataFrame:
@@ -226,9 +235,8 @@ def tumour_normal_gene_scan(c: Cohort) -> DataFrame:
     counting half.  Samples are ranked within each gene by a distributed numbering, and
     equal values share their mean rank.  Only the adjustment over genes runs in one task; it sees one row per gene.
     """
-    finite = replace(c, gene_expression=c.gene_expression.where(F.abs("expression") < float("inf")))
     suffix = F.when(F.length("patient_id") == schemas.SAMPLE_ID_LENGTH, F.right("patient_id", F.lit(4)))
-    values = gene_sample_values(finite).withColumn(
+    values = finite_values(c).withColumn(
         "tumour", F.when(suffix.isin(schemas.TUMOUR_SUFFIXES), 1).when(suffix == schemas.NORMAL_SUFFIX, 0)
     ).where(F.col("tumour").isNotNull())
     ranked = numbered_rows(values, [F.col("expression"), F.col("patient_id")], ["gene_name"], rank="place", size="samples")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortlens import schemas
 from cohortlens.operators import matrix
 from cohortlens.plans import analyses as A
-from cohortlens.plans import approx, genome, outcomes, people, quality, reports, runs
+from cohortlens.plans import approx, genome, outcomes, people, prediction, quality, reports, runs
 from cohortlens.session import output_root
 from cohortlens.sources import files, merge
 from cohortlens.sources.cohort import Cohort
@@ -225,6 +225,11 @@ def gene_cox_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return genome.gene_cox_scan(_cohort(spark, data_dir))
 
 
+def heldout_gene_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sample's risk of death from its whole gene profile, by a model that never saw the person."""
+    return prediction.heldout_gene_risk(_cohort(spark, data_dir))
+
+
 def tumour_normal_gene_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank-sum test of tumour against normal tissue for every gene."""
     return genome.tumour_normal_gene_scan(_cohort(spark, data_dir))
