@@ -18,9 +18,11 @@ from cohortlens.functions import labels as L
 from cohortlens.functions import scores as S
 from cohortlens.operators import stats
 from cohortlens.operators.joins import annotate_genes, clinical_outcomes, distinct_outcomes
-from cohortlens.operators.matrix import expression_name, marker_matrix, marker_outcomes, signature_outcomes
+from cohortlens.operators.matrix import expression_name, marker_matrix, marker_outcomes, signature_matrix, signature_outcomes
 from cohortlens.operators.ranking import materialize, ntile, ntile_columns
 from cohortlens.sources.cohort import Cohort
+from cohortlens.sources.merge import outcome_versions
+
 
 def outcome_tiebreak() -> list[Column]:
     """Tie-break of the outcome grain: patient_id, survival_time, survival_status ascending, NULLs last."""
@@ -387,6 +389,31 @@ def immune_state_outcomes(c: Cohort) -> DataFrame:
     return state_outcomes(immune_balance_profile(c).select(*schemas.OUTCOME, "immune_state"))
 
 
+def immune_outcomes_by_month(c: Cohort) -> DataFrame:
+    """The immune state outcomes as they were known at the end of every month with or between revisions.
+
+    A sample's state depends on its measurements alone.  So its outcomes are summed by the months in which they
+    held, and only these few sums are spread over the months.
+    """
+    state = L.balance_state(*schemas.SIGNATURE_SETS)
+    states = signature_matrix(c, with_row_count=False).select("patient_id", state.alias("immune_state"))
+    held = outcome_versions(c.survival, c.survival_updates).join(states, "patient_id")
+    sums = held.groupBy("immune_state", "first_month", "last_month").agg(
+        F.count(F.lit(1)).alias("samples"), F.count("survival_time").alias("timed"),
+        F.sum("survival_time").alias("days"), F.count_if(F.col("survival_status") == 1).alias("deaths"),
+    )
+    month = F.col("month")
+    return (
+        sums.withColumn("month", F.explode(F.sequence("first_month", "last_month")))
+        .groupBy(F.make_date(F.floor(month / 12).cast("int"), month % 12 + 1, F.lit(1)).alias("month"), "immune_state")
+        .agg(
+            F.sum("samples").alias("number_of_samples"),
+            F.try_divide(F.sum("days"), F.sum("timed").cast("double")).alias("mean_survival_time"),
+            (F.sum("deaths") / F.sum("samples")).alias("mortality_rate"),
+        )
+    )
+
+
 # ---------------------------------------------------------------------------
 # Phenotype summaries
 # ---------------------------------------------------------------------------

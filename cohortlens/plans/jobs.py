@@ -465,6 +465,11 @@ def immune_state_outcomes_updated(spark: SparkSession, data_dir: str) -> DataFra
     return A.immune_state_outcomes(c.with_survival(merge.survival_upsert(c.survival, c.survival_updates)))
 
 
+def immune_outcomes_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Immune balance state outcomes as known at each month's end."""
+    return A.immune_outcomes_by_month(_cohort(spark, data_dir))
+
+
 def batch_append_expression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append expression batches to a store so that each batch is stored exactly once."""
     source = files.read_delivery(spark, os.path.join(data_dir, "gene_expression.parquet"), "gene_expression",

@@ -5,7 +5,7 @@ from __future__ import annotations
 import uuid
 from itertools import islice
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens import schemas
@@ -61,6 +61,34 @@ def survival_upsert(survival: DataFrame, updates: DataFrame | None) -> DataFrame
                          F.col("kept.survival_status").alias("survival_status"))
 
 
+def month_number(moment: Column) -> Column:
+    """Months since January of year 0 (UTC) at ``moment``, whatever the session's time zone."""
+    day = F.date_from_unix_date(F.floor(F.unix_micros(moment) / 86_400_000_000).cast("int"))
+    return F.year(day) * 12 + F.month(day) - 1
+
+
+def outcome_versions(survival: DataFrame, updates: DataFrame) -> DataFrame:
+    """Every outcome that a sample had at a month's end, with the months ``first_month`` to ``last_month`` in which it held.
+
+    The months run from the earliest to the latest revision.  At each month's end the outcomes are those of
+    :func:`survival_upsert` with the revisions recorded until then.  Each sample is folded to one row per month with
+    revisions before its months are put in order, so no sample holds more rows than there are months.
+    """
+    revisions = updates.where(F.col("recorded_at").isNotNull()).withColumn("month", month_number(F.col("recorded_at")))
+    span = revisions.agg(F.min("month").alias("begin"), F.max("month").alias("end")).where("begin IS NOT NULL")
+    known = survival.withColumns({"recorded_at": F.lit(None).cast("timestamp"), "month": F.lit(None).cast("int")})
+    order = candidate_order(F.lit(True), F.col("recorded_at"), F.col("survival_status"), F.col("survival_time"))
+    kept = F.max_by(F.struct("survival_time", "survival_status"), order).alias("kept")
+    columns = [*schemas.OUTCOME, "recorded_at", "month"]
+    monthly = known.select(columns).unionByName(revisions.select(columns)).where(F.col("patient_id").isNotNull())
+    monthly = monthly.groupBy("patient_id", "month").agg(kept)
+    following = F.lead("month").over(Window.partitionBy("patient_id").orderBy(F.col("month").asc_nulls_first()))
+    versions = monthly.withColumn("next", following).crossJoin(F.broadcast(span)).select(
+        "patient_id", "kept.*", F.coalesce("month", "begin").alias("first_month"), F.coalesce(F.col("next") - 1, "end").alias("last_month")
+    )
+    return versions.where("first_month <= last_month")
+
+
 def _batch_filter(ids: list) -> Column:
     """Rows whose ``batch_id`` is one of ``ids`` (a NULL id matches NULL)."""
     known = [i for i in ids if i is not None]
