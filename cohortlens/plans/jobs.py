@@ -165,6 +165,11 @@ def quadrant_by_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.quadrant_by_stage(_cohort(spark, data_dir))
 
 
+def outcome_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reported survival medians and mortality rates with 95 % intervals."""
+    return reports.outcome_intervals(_cohort(spark, data_dir))
+
+
 def signature_by_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean signatures per simplified stage."""
     return reports.signature_by_stage(_cohort(spark, data_dir))

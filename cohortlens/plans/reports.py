@@ -8,13 +8,16 @@ stays small for survival days.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens import schemas
 from cohortlens.functions import labels as L
+from cohortlens.functions import scores as S
 from cohortlens.operators import stats
 from cohortlens.operators.matrix import marker_matrix, signature_matrix
+from cohortlens.operators.ranking import materialize
+from cohortlens.operators.resampling import bootstrap_intervals
 from cohortlens.plans import analyses as A
 from cohortlens.sources.cohort import Cohort
 
@@ -205,3 +208,24 @@ def signature_by_stage(c: Cohort) -> DataFrame:
         )
         .orderBy("simplified_stage")
     )
+
+
+def outcome_intervals(c: Cohort) -> DataFrame:
+    """The reported medians and mortality rates with 95 % intervals, which show how they vary with the people in the cohort."""
+    person, time, status = S.person_id().alias("person"), F.col("survival_time"), F.col("survival_status")
+
+    def behind(report: str, rows: DataFrame, group: str, value: Column) -> DataFrame:
+        return rows.select(F.lit(report).alias("report"), F.col(group).alias("group_name"), person, value.cast("double").alias("value"))
+
+    phenotypes = materialize(A.phenotype_rows(c).where(F.col("immune_phenotype").isNotNull()))
+    profile = A.immune_balance_profile(c)
+    medians = behind("median_survival_by_stage", A.staged_outcomes(c), "simplified_stage", time).unionByName(
+        behind("median_survival_by_phenotype", phenotypes, "immune_phenotype", time)
+    )
+    rates = behind("mortality_by_phenotype", phenotypes, "immune_phenotype", status).unionByName(
+        behind("immune_state_outcomes", profile, "immune_state", F.coalesce(status == 1, F.lit(False)))
+    )
+    by = ["report", "group_name"]
+    return bootstrap_intervals(medians, by, "person", "value", median=True).unionByName(
+        bootstrap_intervals(rates, by, "person", "value", median=False)
+    )
