@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from cohortlens import schemas
 from cohortlens.functions import labels as L
 from cohortlens.operators import survival
+from cohortlens.operators.coexpression import closest_partners
 from cohortlens.operators.joins import annotate_genes, distinct_outcomes
 from cohortlens.operators.matrix import expression_name, marker_matrix
 from cohortlens.operators.ranking import ntile, numbered_rows
@@ -260,3 +261,10 @@ def tumour_normal_gene_scan(c: Cohort) -> DataFrame:
         "gene_name", "tumour_samples", "normal_samples", "tumour_higher", "z_score", "p_value",
         F.when(F.col("p_value").isNotNull(), adjusted).alias("q_value"),
     )
+
+
+def gene_coexpression_partners(c: Cohort) -> DataFrame:
+    """Each gene's ten closest partners by co-expression, over all pairs of symbols that are measured by different ids."""
+    ids = c.gene_map.where(F.col("gene_id").isNotNull() & F.col("gene_name").isNotNull()).distinct()
+    shared = ids.join(ids.select("gene_id", F.col("gene_name").alias("other")), "gene_id").where(F.col("gene_name") < F.col("other"))
+    return closest_partners(finite_values(c), shared)

@@ -260,6 +260,11 @@ def gene_stage_means(spark: SparkSession, data_dir: str) -> DataFrame:
     return genome.gene_stage_means(_cohort(spark, data_dir))
 
 
+def gene_coexpression_partners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten genes whose expression follows each gene most closely."""
+    return genome.gene_coexpression_partners(_cohort(spark, data_dir))
+
+
 def panel_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairwise correlation of the twelve signature genes."""
     return genome.panel_correlation(_cohort(spark, data_dir))
