@@ -19,6 +19,7 @@ from cohortlens import schemas
 from cohortlens.functions import labels as L
 from cohortlens.operators import survival
 from cohortlens.operators.coexpression import closest_partners
+from cohortlens.operators.cutpoints import best_cutpoints
 from cohortlens.operators.joins import annotate_genes, distinct_outcomes
 from cohortlens.operators.matrix import expression_name, marker_matrix
 from cohortlens.operators.ranking import ntile, numbered_rows
@@ -229,6 +230,12 @@ def gene_cox_scan(c: Cohort) -> DataFrame:
     return survival.cox_by_group(values.join(outcomes, "patient_id"), "gene_name", "expression")
 
 
+def gene_survival_cutpoints(c: Cohort) -> DataFrame:
+    """Per gene: the expression level that best separates long from short survival, instead of fixed tertiles."""
+    values, outcomes = followed_up_values(c)
+    return best_cutpoints(values.join(outcomes, "patient_id"), "gene_name", "expression")
+
+
 def tumour_normal_gene_scan(c: Cohort) -> DataFrame:
     """Per gene: rank-sum test of tumour against normal samples, with p-values adjusted over all genes.
 

@@ -265,6 +265,11 @@ def gene_coexpression_partners(spark: SparkSession, data_dir: str) -> DataFrame:
     return genome.gene_coexpression_partners(_cohort(spark, data_dir))
 
 
+def gene_survival_cutpoints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The expression level of every gene that best separates long from short survival."""
+    return genome.gene_survival_cutpoints(_cohort(spark, data_dir))
+
+
 def panel_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairwise correlation of the twelve signature genes."""
     return genome.panel_correlation(_cohort(spark, data_dir))

@@ -6,10 +6,12 @@ import numpy as np
 import pytest
 
 from cohortlens.operators.coexpression import closest_partners
+from cohortlens.operators.cutpoints import best_cutpoints
 from cohortlens.plans import jobs
 
 from compare import duckdb_frame
 from test_cohort_questions import LARGEST
+from test_profile_models import OUTCOMES
 
 
 def partners_of(profiles, apart, least=20, keep=10):
@@ -58,3 +60,62 @@ def test_partners_of_the_cohort(spark, sf001):
     apart = set(duckdb_frame("""SELECT a.gene_name, b.gene_name FROM gene_map a JOIN gene_map b USING (gene_id)
         WHERE a.gene_name < b.gene_name""", sf001).rows)
     check_partners(jobs.gene_coexpression_partners(spark, sf001).collect(), partners_of(profiles, apart))
+
+
+def cuts_of(x, t, s):
+    """Size below, statistic and value of every cut, from the definition."""
+    n = len(x)
+    scores = np.array([s[i] - sum(s[t == u].sum() / (t >= u).sum() for u in np.unique(t[s == 1]) if u <= t[i]) for i in range(n)])
+    q, found = scores @ scores, []
+    for c in np.unique(x):
+        m = (x <= c).sum()
+        if q > 0 and min(m, n - m) >= n / 10:
+            found.append((int(m), round(-scores[x <= c].sum() / np.sqrt(q * m * (n - m) / (n * (n - 1))), 9), float(c)))
+    return found, scores
+
+
+def chance(found, scores, rng, tries=4000):
+    """How often shuffled scores reach the best statistic."""
+    n, q, best = len(scores), scores @ scores, max(abs(z) for _, z, _ in found)
+    m = np.array([m for m, _, _ in found])
+    sums = np.cumsum(rng.permuted(np.tile(scores, (tries, 1)), axis=1), axis=1)[:, m - 1]
+    return (np.round(np.abs(sums / np.sqrt(q * m * (n - m) / (n * (n - 1)))).max(axis=1), 9) >= best).mean()
+
+
+def check_cut(row, x, t, s, rng):
+    found, scores = cuts_of(x, t, s)
+    assert row["subject_count"] == len(x)
+    if not found:
+        assert [row[c] for c in ("cut_point", "low_count", "z_score", "p_value")] == [None] * 4
+        return
+    m, z, c = min(found, key=lambda cut: (-abs(cut[1]), cut[2]))
+    assert (row["cut_point"], row["low_count"]) == (c, m) and row["z_score"] == pytest.approx(z, abs=2e-9)
+    p = chance(found, scores, rng)
+    assert abs(row["p_value"] - p) <= 0.005 + 0.16 * (p * (1 - p)) ** 0.5
+
+
+def test_cutpoints_match_trying_every_cut(spark):
+    rng = np.random.default_rng(9)
+    groups = {}
+    for gene, size, effect in (("strong", 120, 1.5), ("none", 90, 0.0), ("tied", 80, 0.5), ("large", 2600, 0.05), ("few", 3, 0.0)):
+        x = rng.normal(size=size) if gene != "tied" else rng.integers(0, 4, size).astype(float)
+        groups[gene] = x, np.ceil(rng.exponential(300 * np.exp(-effect * x))), (rng.random(size) < 0.6).astype(int)
+    groups["flat"] = np.ones(30), np.arange(30.0), np.ones(30, int)
+    groups["alive"] = np.arange(30.0), np.arange(30.0), np.zeros(30, int)
+    rows = [(g, float(x), float(t), int(s)) for g, columns in groups.items() for x, t, s in zip(*columns)]
+    got = {r["g"]: r for r in best_cutpoints(spark.createDataFrame(rows, "g string, x double, survival_time double, survival_status int"), "g", "x").collect()}
+    assert got.keys() == groups.keys()
+    for gene, columns in groups.items():
+        check_cut(got[gene], *columns, rng)
+    assert got["strong"]["p_value"] < 0.01 and got["strong"]["z_score"] > 0
+
+
+def test_cutpoints_of_the_cohort(spark, sf001):
+    subjects = defaultdict(list)
+    for gene, *row in duckdb_frame(f"SELECT gene_name, x, survival_time, survival_status FROM ({LARGEST}) JOIN ({OUTCOMES}) USING (patient_id)", sf001).rows:
+        subjects[gene].append(row)
+    got = {r["gene_name"]: r for r in jobs.gene_survival_cutpoints(spark, sf001).collect()}
+    assert got.keys() == subjects.keys()
+    rng = np.random.default_rng(4)
+    for gene in sorted(subjects, key=lambda g: (-len(subjects[g]), g))[:25] + sorted(subjects)[:300]:
+        check_cut(got[gene], *np.array(subjects[gene], float).T, rng)
