@@ -10,6 +10,7 @@ from cohortlens.operators.survival import concordance
 from cohortlens.plans import jobs, reference_sql
 
 from compare import duckdb_frame
+from plain_cohort import PlainCohort
 from test_operators import brute_cox
 
 DATASETS = pytest.mark.parametrize("dataset", ["sf001", "odd"])
@@ -95,11 +96,14 @@ def test_concordance_counts_every_pair(spark):
 def test_stage_and_immune_concordance(spark, dataset, request):
     data_dir = request.getfixturevalue(dataset)
     signatures = ["immune_activation_strength", "immune_checkpoint_suppression_strength", "immune_exhaustion_pressure"]
-    stage = " ".join(f"WHEN '{name}' THEN {list(STAGES).index(of) + 1}" for name, of in STAGE_OF.items())
-    rows = duckdb_frame(f"""SELECT survival_time, survival_status, stage, ici_score, {", ".join(signatures)}
-        FROM ({reference_sql("ici_score_groups")}) JOIN ({reference_sql("signature_matrix")}) USING (patient_id)
-        JOIN (SELECT DISTINCT patient_id, CASE cancer_stage {stage} END AS stage FROM phenotype) USING (patient_id)
-        WHERE isfinite(survival_time) AND survival_time >= 0 AND survival_status IN (0, 1)""", data_dir).rows
+    means = {r[0]: r[1:4] for r in duckdb_frame(f"SELECT patient_id, {', '.join(signatures)} FROM ({reference_sql('signature_matrix')})", data_dir).rows}
+    c = PlainCohort(data_dir)
+    stages = {(sample, list(STAGES).index(STAGE_OF[stage]) + 1 if stage in STAGE_OF else None) for sample, stage in c.stages}
+    rows = [
+        (*r[1:], stage, score, *means[r[0]])
+        for r, (score, _) in c.ici_scores.items() for sample, stage in stages
+        if sample == r[0] and r[1] is not None and math.isfinite(r[1]) and r[1] >= 0 and r[2] in (0, 1)
+    ]
     data = np.array([r for r in rows if not any(v is None or math.isnan(v) for v in r)], float).reshape(-1, 7)
     got = {r["predictor"]: r for r in jobs.stage_immune_concordance(spark, data_dir).collect()}
     assert list(sorted(got)) == sorted(["cancer_stage", "ici_score", *signatures])

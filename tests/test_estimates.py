@@ -12,7 +12,8 @@ from cohortlens.plans import jobs, reference_sql, reference_sql_names
 from cohortlens.plans.runs import ANALYSIS_NAMES, read_once, standard_analyses
 from cohortlens.sources.cohort import Cohort
 
-from compare import assert_same_rows, duckdb_frame
+from compare import Result, assert_same_rows, duckdb_frame
+from test_immune_queries import QUERIES, cohort
 from test_operators import brute_cox
 
 SIGNATURES = ["immune_activation_strength", "immune_checkpoint_suppression_strength", "immune_exhaustion_pressure"]
@@ -115,8 +116,7 @@ def complete(columns):
 
 
 def test_mortality_classifier_matches_numpy(spark, sf001):
-    rows = duckdb_frame(f"""SELECT survival_status, {", ".join(SIGNATURES)} FROM ({reference_sql("immune_balance_profile")})
-        WHERE survival_status IN (0, 1) AND {complete(SIGNATURES)}""", sf001).rows
+    rows = [(r[2], *b[:3]) for r, b in cohort(sf001).balance.items() if r[2] in (0, 1) and not any(v is None or v != v for v in b[:3])]
     data = np.array(rows, float)
     y, x = data[:, 0], np.column_stack([np.ones(len(data)), data[:, 1:]])
     beta = np.zeros(4)
@@ -146,6 +146,9 @@ def test_one_read_of_the_cohort_changes_no_analysis(spark, dataset, request):
     assert list(analyses) == ANALYSIS_NAMES
     for name in set(ANALYSIS_NAMES) & set(reference_sql_names()):
         assert_same_rows(analyses[name](), duckdb_frame(reference_sql(name), data_dir))
+    for name in set(ANALYSIS_NAMES) & set(QUERIES):
+        got = analyses[name]()
+        assert_same_rows(got, Result(got.columns, QUERIES[name](cohort(data_dir))))
 
 
 def test_run_reports_the_rows_of_every_analysis(spark, odd):

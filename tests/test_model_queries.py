@@ -1,25 +1,26 @@
-"""Cox model queries equal a numpy Newton-Raphson fit over the rows their SQL selects."""
+"""Cox model queries equal a numpy Newton-Raphson fit over the same rows."""
+
+from collections import defaultdict
 
 import numpy as np
 import pytest
 
-from cohortlens.plans import jobs, reference_sql
+from cohortlens.plans import jobs
 
 from compare import duckdb_frame
+from test_immune_queries import cohort
 from test_operators import brute_cox
 
 SIGNATURES = ["immune_activation_strength", "immune_checkpoint_suppression_strength", "immune_exhaustion_pressure"]
 
 
-def usable(where_complete: str) -> str:
-    return f"""
-        survival_time IS NOT NULL AND survival_time >= 0 AND survival_status IN (0, 1)
-        AND {where_complete}
-    """
+def profiles(data_dir):
+    """(outcome, signature means, state) of the rows with a usable time and status."""
+    return [(r, b[:3], b[3]) for r, b in cohort(data_dir).balance.items() if r[1] is not None and r[1] >= 0 and r[2] in (0, 1)]
 
 
-def complete(columns):
-    return " AND ".join(f"{c} IS NOT NULL AND NOT isnan({c})" for c in columns)
+def complete(values):
+    return all(v is not None and v == v for v in values)
 
 
 def fit(rows, n_covariates):
@@ -31,12 +32,7 @@ def fit(rows, n_covariates):
 @pytest.mark.parametrize("dataset", ["sf001", "odd"])
 def test_cox_signature_model_matches_numpy(spark, dataset, request):
     data_dir = request.getfixturevalue(dataset)
-    sql = f"""
-        SELECT survival_time, survival_status, {", ".join(SIGNATURES)}
-        FROM ({reference_sql("immune_balance_profile")})
-        WHERE {usable(complete(SIGNATURES))}
-    """
-    rows = duckdb_frame(sql, data_dir).rows
+    rows = [(*r[1:], *means) for r, means, _ in profiles(data_dir) if complete(means)]
     beta, se = fit(rows, 3)
     got = {r["term"]: r for r in jobs.cox_signature_model(spark, data_dir).collect()}
     for i, term in enumerate(SIGNATURES):
@@ -49,21 +45,12 @@ def test_cox_signature_model_matches_numpy(spark, dataset, request):
 def test_cox_stage_adjusted_signatures_matches_numpy(spark, dataset, request):
     data_dir = request.getfixturevalue(dataset)
     terms = [*SIGNATURES, "age", "stage_rank"]
-    sql = f"""
-        WITH profile AS ({reference_sql("immune_balance_profile")}),
-        clinical AS (
-            SELECT patient_id, CAST(age AS DOUBLE) AS age,
-                CASE WHEN cancer_stage IN ('Stage I', 'Stage IA', 'Stage IB') THEN 1.0
-                     WHEN cancer_stage IN ('Stage II', 'Stage IIA', 'Stage IIB') THEN 2.0
-                     WHEN cancer_stage IN ('Stage III', 'Stage IIIA', 'Stage IIIB') THEN 3.0
-                     WHEN cancer_stage = 'Stage IV' THEN 4.0 END AS stage_rank
-            FROM phenotype WHERE patient_id IS NOT NULL
-        )
-        SELECT survival_time, survival_status, {", ".join(terms)}
-        FROM profile JOIN clinical USING (patient_id)
-        WHERE {usable(complete(terms))}
-    """
-    rows = duckdb_frame(sql, data_dir).rows
+    ranks = {"Stage I": 1, "Stage IA": 1, "Stage IB": 1, "Stage II": 2, "Stage IIA": 2, "Stage IIB": 2,
+             "Stage III": 3, "Stage IIIA": 3, "Stage IIIB": 3, "Stage IV": 4}
+    clinical = defaultdict(list)
+    for sample, age, stage in duckdb_frame("SELECT patient_id, age, cancer_stage FROM phenotype", data_dir).rows:
+        clinical[sample].append((age and float(age), ranks.get(stage)))
+    rows = [(*r[1:], *means, *more) for r, means, _ in profiles(data_dir) for more in clinical[r[0]] if complete([*means, *more])]
     beta, se = fit(rows, len(terms))
     got = {r["term"]: r for r in jobs.cox_stage_adjusted_signatures(spark, data_dir).collect()}
     for i, term in enumerate(terms):
@@ -75,12 +62,7 @@ def test_cox_stage_adjusted_signatures_matches_numpy(spark, dataset, request):
 @pytest.mark.parametrize("dataset", ["sf001", "odd"])
 def test_cox_immune_state_hazards_matches_numpy(spark, dataset, request):
     data_dir = request.getfixturevalue(dataset)
-    sql = f"""
-        SELECT survival_time, survival_status, immune_state
-        FROM ({reference_sql("immune_balance_profile")})
-        WHERE {usable("TRUE")}
-    """
-    rows = duckdb_frame(sql, data_dir).rows
+    rows = [(*r[1:], state) for r, _, state in profiles(data_dir)]
     dying = {r[2] for r in rows if r[1] == 1}
     assert "balanced_immune_state" in dying
     rows = [r for r in rows if r[2] in dying]

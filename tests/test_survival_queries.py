@@ -1,4 +1,4 @@
-"""Log-rank queries equal a brute-force test over the rows their SQL statements select."""
+"""Log-rank queries equal a brute-force test over the same rows."""
 
 import math
 
@@ -8,36 +8,30 @@ from cohortlens.operators.survival import chi2_sf
 from cohortlens.plans import jobs, reference_sql
 
 from compare import duckdb_frame
+from plain_cohort import usable
+from test_immune_queries import cohort, tertile_survival
 from test_operators import brute_logrank
 
-# The curve statements begin with a ``rows`` CTE of usable (group, time, status) records.
-CASES = [
-    ("logrank_stages", "kaplan_meier_by_stage", "simplified_stage"),
-    ("logrank_immune_states", "kaplan_meier_by_immune_state", "immune_state"),
-    ("logrank_ici_groups", "kaplan_meier_by_ici_group", "ici_response_group"),
-    ("logrank_marker_tertiles", "kaplan_meier_by_marker_tertiles", "tertile_pair"),
-]
+GROUPS = {
+    "logrank_immune_states": lambda c: [(r, state) for r, (*_, state) in c.balance.items()],
+    "logrank_ici_groups": lambda c: [(r, group) for r, (_, group) in c.ici_scores.items()],
+    "logrank_marker_tertiles": lambda c: [(r[:3], r[5:]) for r in tertile_survival(c)],
+    "logrank_stages": lambda c: {(o, stage) for o in c.outcomes for s, stage in c.simple_stages() if s == o[0]},
+}
 
 
-def usable_rows(curve_sql: str, group: str, data_dir: str):
-    head = curve_sql.split("\ncounts AS (")[0].rstrip().rstrip(",")
-    sql = f"{head}\nSELECT patient_id, {group}, survival_time, survival_status FROM rows"
-    assert "counts AS (" in curve_sql
-    return [tuple(r) for r in duckdb_frame(sql, data_dir).rows]
-
-
-@pytest.mark.parametrize("name,curve,group", CASES)
+@pytest.mark.parametrize("name", GROUPS)
 @pytest.mark.parametrize("dataset", ["sf001", "odd"])
-def test_logrank_query_matches_brute_force(spark, name, curve, group, dataset, request):
+def test_logrank_query_matches_brute_force(spark, name, dataset, request):
     data_dir = request.getfixturevalue(dataset)
-    rows = usable_rows(reference_sql(curve), group, data_dir)
-    labels = sorted({r[1] for r in rows if r[1] is not None})
+    rows = [(None, *row) for row in usable(GROUPS[name](cohort(data_dir)))]
+    labels = sorted({r[1] for r in rows})
     got = getattr(jobs, name)(spark, data_dir).first()
     assert got["groups"] == len(labels)
     if len(labels) < 2:
         assert got["chi_square"] is None
         return
-    expected = brute_logrank([r for r in rows if r[1] is not None], labels)
+    expected = brute_logrank(rows, labels)
     assert math.isclose(got["chi_square"], expected, rel_tol=1e-8)
     assert math.isclose(got["p_value"], chi2_sf(expected, len(labels) - 1), rel_tol=1e-8, abs_tol=1e-300)
 
