@@ -5,7 +5,8 @@ rare ones.  Each hash belongs to one of ``SUBSETS`` random orders of the lexicon
 document's first term in it.  So long and short texts alike keep most hashes when a part of them
 changes, which a hash of all their terms (I-Match) would not survive.
 
-Terms are counted by hash bucket.  That keeps the lexicon at a fixed size for any corpus.
+Every term is counted by itself.  Those in the band are kept as bits of a table of fixed size, so the lexicon
+fits into every task for any corpus, and a term outside the band passes only where it shares a bit with one inside.
 """
 
 from __future__ import annotations
@@ -13,14 +14,13 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from cohortlens.llm.frames import materialize, text_key
-from cohortlens.session import shuffle_partitions
+from cohortlens.operators.ranking import numbered_rows
 
 SUBSETS = 16
-BUCKETS = 1 << 20
+BUCKETS = 1 << 22
 _BREAKS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
@@ -28,16 +28,16 @@ def terms_of(text: Column) -> Column:
     return F.split(F.lower(text), _BREAKS)
 
 
-def _bucket(term: Column) -> Column:
-    return F.pmod(F.xxhash64(term), F.lit(BUCKETS))
+def _bucket(term_hash: Column) -> Column:
+    return F.pmod(term_hash, F.lit(BUCKETS))
 
 
 def band_lexicon(docs: DataFrame, text_col: str, least: float, most: float) -> DataFrame:
-    """One row with ``bits``: a bit per bucket, set if its share of documents is within the band."""
+    """One row with ``bits``: a bit per bucket, set if the share of documents that hold one of its terms is within the band."""
     terms = docs.select(F.explode(F.array_distinct(terms_of(F.col(text_col)))).alias("term")).filter("term <> ''")
-    counts = terms.groupBy(_bucket(F.col("term")).alias("bucket")).agg(F.count(F.lit(1)).alias("n"))
+    counts = terms.groupBy(F.xxhash64("term").alias("term")).agg(F.count(F.lit(1)).alias("n"))
     total = max(docs.count(), 1)
-    within = counts.filter(F.col("n").between(least * total, most * total))
+    within = counts.filter(F.col("n").between(least * total, most * total)).select(_bucket(F.col("term")).alias("bucket")).distinct()
     words = within.groupBy(F.expr("bucket div 64").alias("word")).agg(
         F.expr("bit_or(shiftleft(1L, cast(bucket % 64 as int)))").alias("bits")
     )
@@ -46,28 +46,15 @@ def band_lexicon(docs: DataFrame, text_col: str, least: float, most: float) -> D
     return materialize(every.agg(listed.getField("bits").alias("bits")))
 
 
-def with_next(rows: DataFrame, values: list[str]) -> DataFrame:
-    """Add ``next``: the ``values`` of the row that follows by ``doc_id``, after the last the first.
+def with_next(keys: DataFrame) -> DataFrame:
+    """Distinct ``doc_id, text_key`` rows with ``next``: both of the row that follows, after the last the first.
 
-    Rows are dealt to blocks of consecutive ids, so no task sees all of them.  The last row
-    of a block takes the first of the following block.
+    Only keys are numbered, across all tasks, and each number is joined with the one after it.
     """
-    blocks = shuffle_partitions(rows.sparkSession)
-    cuts = rows.agg(F.percentile_approx("doc_id", [i / blocks for i in range(1, blocks)] or [0.5], 10_000)).first()[0]
-    cuts = sorted(set(cuts or []))
-    block = reduce(lambda a, b: a + b, [F.coalesce((F.col("doc_id") > c).cast("int"), F.lit(0)) for c in cuts], F.lit(0))
-    value = F.struct(*values)
-    placed = rows.withColumn("__block", block)
-    order = W.partitionBy("__block").orderBy("doc_id", "text_key")
-    led = placed.withColumn("__next", F.lead(value).over(order))
-    firsts = placed.groupBy("__block").agg(F.min_by(value, F.struct("doc_id", "text_key")).alias("first"))
-    along = W.orderBy("__block")
-    around = W.orderBy("__block").rowsBetween(W.unboundedPreceding, W.unboundedFollowing)
-    heads = firsts.select(
-        F.col("__block").alias("__at"), F.coalesce(F.lead("first").over(along), F.first("first").over(around)).alias("__head")
-    )
-    joined = led.join(heads, F.col("__block") == F.col("__at"))
-    return joined.select(*rows.columns, F.coalesce("__next", "__head").alias("next"))
+    placed = numbered_rows(keys, [F.col("doc_id").asc_nulls_first(), F.col("text_key")], rank="place", size="rows")
+    before = F.when(F.col("place") == 1, F.col("rows")).otherwise(F.col("place") - 1)
+    following = placed.select(before.alias("place"), F.struct("doc_id", "text_key").alias("next"))
+    return placed.drop("rows").join(following, "place").drop("place")
 
 
 def likeness(left: Column, right: Column) -> Column:
@@ -93,7 +80,7 @@ def hash_terms(rows: DataFrame, text_cols: list[str], lexicon: DataFrame) -> Dat
     kinds = F.array(*(F.struct(F.lit(i).alias("kind"), F.col(c).alias("text")) for i, c in enumerate(text_cols)))
     texts = numbered.select("__row", *others, F.inline(kinds))
     terms = texts.select("__row", *others, "kind", F.explode(terms_of(F.col("text"))).alias("term"))
-    bucket = _bucket(F.col("term"))
+    bucket = _bucket(F.xxhash64("term"))
     word = F.element_at(bits, (F.floor(bucket / 64) + 1).cast("int"))
     inside = F.getbit(word, F.pmod(bucket, F.lit(64)).cast("int")) == 1
     hashed = terms.select(
@@ -127,18 +114,19 @@ def _edited(rows: DataFrame) -> DataFrame:
     joins read them.
     """
     key = F.struct("doc_id", "text_key")
-    order = with_next(rows.select("doc_id", "text_key", F.length("text").alias("size")).distinct(), ["doc_id", "text_key"])
+    sizes = rows.select("doc_id", "text_key", F.length("text").alias("size")).distinct()
+    order = with_next(sizes.select("doc_id", "text_key")).select(key.alias("id"), "next")
+    follower = order.join(sizes.select(key.alias("id"), F.floor(F.col("size") / 4).cast("int").alias("quarter")), "id")
     texts = rows.select(key.alias("at"), "text")
-    follower = order.select(key.alias("id"), "next", F.floor(F.col("size") / 4).cast("int").alias("quarter"))
     begins = follower.join(texts, F.col("next") == F.col("at")).select(
-        "id", "quarter", F.substring(F.col("text"), F.lit(1), F.col("quarter")).alias("begin")
+        "id", "next", "quarter", F.substring(F.col("text"), F.lit(1), F.col("quarter")).alias("begin")
     )
     size = F.length("text")
     edited = F.concat(F.substring("text", F.lit(1), size - F.col("quarter")), "begin")
     both = texts.join(begins.dropDuplicates(["id"]), F.col("at") == F.col("id"))
     return both.select(
-        "at.doc_id",
-        "at.text_key",
+        "at",
+        "next",
         size.cast("long").alias("n_chars"),
         F.sha2(edited, 256).alias("edited_sha256"),
         F.col("text").alias("hashes"),
@@ -165,12 +153,13 @@ def edit_fingerprints(
     lexicon = band_lexicon(rows, "text", least, most)
     pairs = _edited(rows.withColumn("text_key", text_key(F.col("text"))))
     hashed = materialize(hash_terms(pairs, ["hashes", "edited_hashes"], lexicon))
-    return with_next(hashed, ["hashes"]).select(
-        F.col("doc_id").alias(id_col),
+    following = hashed.select(F.col("at").alias("next"), F.col("hashes").alias("next_hashes")).dropDuplicates(["next"])
+    return hashed.join(following, "next").select(
+        F.col("at.doc_id").alias(id_col),
         "n_chars",
         "edited_sha256",
         "hashes",
         "edited_hashes",
         likeness(F.col("hashes"), F.col("edited_hashes")).alias("near_edited"),
-        likeness(F.col("hashes"), F.col("next.hashes")).alias("near_next"),
+        likeness(F.col("hashes"), F.col("next_hashes")).alias("near_next"),
     )
