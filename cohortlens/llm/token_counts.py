@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,9 +21,23 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 VOCABULARY = "byte_bpe_50k.tiktoken"
 
 
+#: White space in runs that the splitting pattern can't take in one go.
+LONG_BLANKS = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
+
+
 def token_ends(encoding, sizes: np.ndarray, text: str) -> np.ndarray:
-    """The byte offset at which each token of the text ends."""
-    return np.cumsum(sizes[encoding.encode_to_numpy(text, disallowed_special=())])
+    """The byte offset at which each token of the text ends.
+
+    The pattern takes a run of white space as one piece, but leaves its last character to a word that follows.  Long runs
+    are cut out in the same way and encoded by themselves, which gives the same tokens.
+    """
+    tokens, done = [], 0
+    for run in LONG_BLANKS.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        tokens += [encoding.encode_to_numpy(text[done : run.start()], disallowed_special=()), encoding._encode_single_piece(text[run.start() : end])]
+        done = end
+    tokens.append(encoding.encode_to_numpy(text[done:], disallowed_special=()))
+    return np.cumsum(sizes[np.concatenate(tokens).astype(np.int64)])
 
 
 def section_starts(text: bytes) -> np.ndarray:
@@ -50,7 +65,7 @@ def count_tokens(docs: DataFrame, vocabulary_path: str | None = None, text_col:
     allocated by their last byte.  ``vocabulary_path`` is a file of token ranks, read once and sent
     to the tasks; by default ``byte_bpe_50k.tiktoken`` in the folder that TOKENIZER_DIR names.
 
-    NULL and empty texts have no tokens and one section.  Columns that carry one of the added names
+    NULL and empty texts have no tokens and one section, and texts of any length are encoded whole.  Columns that carry one of the added names
     are replaced; all others are kept, repeated rows too.
     """
     path = vocabulary_path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
