@@ -11,12 +11,13 @@ from cohortlens.llm.frames import materialize
 def _star(edges: DataFrame, large: bool) -> DataFrame:
     """Link neighbours to the smallest node of each neighbourhood.
 
-    The smallest node comes from an aggregate that is joined back, so a node with
-    very many neighbours is never gathered in one place.
+    The smallest node comes from an aggregate that is stored and joined back, so Spark can split
+    the rows of a node with very many neighbours.
     """
     turned = edges.select(F.col("b").alias("a"), F.col("a").alias("b"))
     around = edges.unionByName(turned) if large else edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     least = around.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
+    least = materialize(least)
     joined = around.join(least, "a")
     if large:
         linked = joined.filter("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))

@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,7 +27,8 @@ from cohortlens.llm.frames import materialize, text_key
 from cohortlens.llm.shingles import MIX, MinHasher, shingle_set
 
 CHUNKS, SLOTS = 8, 6
-BLOCK_ROWS = 1024
+#: Bounds of a block of documents that are compared with each other in one task.
+BLOCK_ROWS, BLOCK_CHARS = 1024, 64_000_000
 
 _SKETCH = T.StructType(
     [
@@ -130,7 +131,7 @@ def near_duplicates(
 
     NULL, empty and blank texts have no shingles and are linked with nothing; a text
     of fewer words is one shingle.  Rows that repeat an id stay rows of their own.  A NULL id
-    loses to any other id.  Other columns are ignored; an empty table gives an empty result.
+    loses to any other id.  Texts are compared whole, however long.  Other columns are ignored; an empty table gives an empty result.
     """
     source = docs.select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
     source = source.withColumn("text_key", text_key(F.col("text")))
@@ -157,14 +158,16 @@ def near_duplicates(
     edges = scored.filter("linked").select(F.col("leader_node").alias("a"), F.col("node").alias("b"))
     edges = edges.unionByName(_compare_in_blocks(scored, texts, words, percent))
     roots = connected_components(edges)
-    members = nodes.select("node", "first_id").join(roots, "node")
-    lowest = members.groupBy("root").agg(F.min("first_id").alias("component_id"))
+    # The small sides of these joins are stored tables, so Spark can split the rows of a large group or a much copied text.
+    members = materialize(nodes.select("node", "first_id").join(roots, "node"))
+    lowest = materialize(members.groupBy("root").agg(F.min("first_id").alias("component_id")))
     moved = members.join(lowest, "root").select("node", "component_id")
     labels = nodes.select("node", "first_id").join(moved, "node", "left")
-    labels = labels.select("node", F.coalesce("component_id", "first_id").alias("component_id"))
+    labels = materialize(labels.select("node", F.coalesce("component_id", "first_id").alias("component_id")))
+    without_words = sketches.filter("node is null").withColumn("component_id", F.col("doc_id"))
     return (
-        sketches.join(labels, "node", "left")
-        .withColumn("component_id", F.when(F.col("node").isNull(), F.col("doc_id")).otherwise(F.col("component_id")))
+        sketches.join(labels, "node")
+        .unionByName(without_words)
         .select(
             F.col("doc_id").alias(id_col),
             "n_shingles",
@@ -188,7 +191,7 @@ def _compare_with_leaders(pairs: DataFrame, texts: DataFrame, words: int, percen
     )
     both = pairs.join(texts, "short").join(leaders, "leader")
     linked = _confirmer(words, percent)("text", "leader_text")
-    return materialize(both.select("leader", "leader_node", "short", "node", linked.alias("linked")))
+    return materialize(both.select("leader", "leader_node", "short", "node", F.length("text").alias("chars"), linked.alias("linked")))
 
 
 def _compare_in_blocks(scored: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
@@ -198,11 +201,16 @@ def _compare_in_blocks(scored: DataFrame, texts: DataFrame, words: int, percent:
     (the probes) are compared, with every document under that leader.
     """
     probe = ~F.col("linked")
-    units = scored.groupBy("leader").agg(F.count(F.lit(1)).alias("n"), F.count_if(probe).alias("probes"))
+    units = scored.groupBy("leader").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(probe).alias("probes"),
+        F.sum("chars").alias("chars"), F.sum(F.when(probe, F.col("chars"))).alias("probe_chars"),
+    )
+
+    def blocks(rows: str, chars: str) -> Column:
+        return F.ceil(F.greatest(F.col(rows) / BLOCK_ROWS, F.col(chars) / BLOCK_CHARS)).cast("int")
+
     units = units.filter("probes > 0 and n > 1").select(
-        "leader",
-        F.ceil(F.col("n") / BLOCK_ROWS).cast("int").alias("blocks"),
-        F.ceil(F.col("probes") / BLOCK_ROWS).cast("int").alias("probe_blocks"),
+        "leader", blocks("n", "chars").alias("blocks"), blocks("probes", "probe_chars").alias("probe_blocks")
     )
     members = scored.join(units, "leader").withColumn("probe", probe)
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
