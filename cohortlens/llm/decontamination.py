@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cohortlens.llm.frames import materialize
 from cohortlens.llm.shingles import rolled, word_hashes
 
 GRAM = 7
@@ -128,7 +129,8 @@ def benchmark_overlap(
     ``min_share`` of its words are hit, and at least one.
 
     The benchmark is the query set: it is read in blocks of about ``BLOCK_CHARS`` characters,
-    each sent to all tasks, and every document is held against every block.
+    each sent to all tasks, and every document is held against every block.  A block's results are
+    stored before the next one is sent, so tasks hold one at a time.  Texts are read whole, however long.
 
     A NULL or empty text has no words and is clean.  Items without words match nothing, and
     items without an id hit words but are not listed.  Repeated rows are judged alike.  Columns
@@ -140,8 +142,11 @@ def benchmark_overlap(
     blocks = max(1, -(-total // BLOCK_CHARS))
     added = ["n_words", "n_hit", "items", "contaminated"]
     kept = docs.drop(*added)
-    found = kept
+    found, index = kept, None
     for block in range(blocks):
+        if index:
+            found = materialize(found)
+            index.unpersist(blocking=True)
         part = items.filter(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block)
         index = spark.sparkContext.broadcast(PassageIndex([tuple(row) for row in part.toLocalIterator()], window))
         found = found.withColumn(f"__found_{block}", _finder(index)(F.col(text_col)))
