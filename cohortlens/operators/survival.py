@@ -232,7 +232,8 @@ def cox_breslow(
 ) -> tuple[np.ndarray, np.ndarray, int, int]:
     """Fit a Cox proportional hazards model by Newton-Raphson (Breslow ties).
 
-    Returns (coefficients, standard errors, rows, events).  Covariates are
+    Returns (coefficients, standard errors, rows, events).  Both estimates are NaN if there is no single
+    maximum, as without deaths or with covariates that depend on each other.  Covariates are
     centred on their means first; that leaves the coefficients and their
     errors unchanged but keeps exp(beta . x) in range.  Each iteration is one
     Spark aggregation over the rows folded by distinct time.
@@ -279,6 +280,9 @@ def cox_breslow(
         return (r["ll"] or 0.0), grad, info
 
     ll, grad, info = pieces(beta)
+    scale = np.sqrt(np.maximum(np.diag(info), 0))
+    if not scale.all() or np.linalg.eigvalsh(info / np.outer(scale, scale))[0] < 1e-10:
+        return np.full(p, np.nan), np.full(p, np.nan), n_rows, n_events
     for _ in range(max_iter):
         step = np.linalg.solve(info, grad)
         new_beta = beta + step

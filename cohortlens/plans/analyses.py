@@ -212,14 +212,16 @@ def marker_tertile_survival(c: Cohort) -> DataFrame:
     return marker_tertile_rows(c).orderBy(*_outcome_order())
 
 
-def checkpoint_tiles(c: Cohort) -> DataFrame:
-    """Complete five-marker samples with the ascending tertile of each marker."""
-    genes = schemas.CHECKPOINT_PANEL
-    rows = marker_outcomes(c, genes)
-    complete = F.lit(True)
-    for g in genes:
-        complete = complete & F.col(expression_name(g)).isNotNull()
-    return add_marker_tiles(rows.where(complete), genes, 3, outcome_tiebreak())
+def checkpoint_tiles(c: Cohort, ranked: Sequence[str] = schemas.CHECKPOINT_PANEL) -> DataFrame:
+    """Samples with all five markers, and the ascending tertile of each marker in ``ranked``."""
+    rows = complete_rows(marker_outcomes(c, schemas.CHECKPOINT_PANEL), schemas.CHECKPOINT_PANEL)
+    return add_marker_tiles(rows.select(*schemas.OUTCOME, *map(expression_name, ranked)), ranked, 3, outcome_tiebreak())
+
+
+def phenotype_outcomes(c: Cohort) -> DataFrame:
+    """Outcome and checkpoint phenotype of the samples with all five markers; only the two markers behind it are ranked."""
+    phenotype = L.checkpoint_class("pdcd1_tile", "lag3_tile").alias("immune_phenotype")
+    return checkpoint_tiles(c, ["PDCD1", "LAG3"]).select(*schemas.OUTCOME, phenotype)
 
 
 def phenotype_rows(c: Cohort, tiles: DataFrame | None = None) -> DataFrame:

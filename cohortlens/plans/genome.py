@@ -11,7 +11,7 @@ from __future__ import annotations
 import itertools
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,7 +26,7 @@ from cohortlens.operators.ranking import ntile, numbered_rows
 from cohortlens.sources.cohort import Cohort
 
 
-def _valid(col: str = "expression") -> F.Column:
+def _valid(col: str = "expression") -> Column:
     """The value when neither NULL nor NaN, else NULL."""
     return F.when(~F.isnan(F.col(col)), F.col(col))
 
@@ -275,3 +275,29 @@ def gene_coexpression_partners(c: Cohort) -> DataFrame:
     ids = c.gene_map.where(F.col("gene_id").isNotNull() & F.col("gene_name").isNotNull()).distinct()
     shared = ids.join(ids.select("gene_id", F.col("gene_name").alias("other")), "gene_id").where(F.col("gene_name") < F.col("other"))
     return closest_partners(finite_values(c), shared)
+
+
+def immune_set_enrichment(c: Cohort) -> DataFrame:
+    """How far each immune gene set ranks above the other genes of a sample.
+
+    A running sum over the sample's genes, from the highest value down, rises with the set's genes (by the fourth root of their
+    rank) and falls with all others; ``enrichment`` is its mean.  Each gene adds its step times the number of genes at or below it, so one
+    pass in the order of values is enough.  It is NULL if the sample has no gene of the set or no other gene.
+    """
+    rising = Window.partitionBy("patient_id").orderBy("expression")
+    ranked = finite_values(c).select("patient_id", "gene_name", F.rank().over(rising).alias("first"), F.count(F.lit(1)).over(rising).alias("last"))
+    weight = F.pow((F.col("first") + F.col("last")) / 2, F.lit(0.25))
+    sets = {"activation": schemas.ACTIVATION_SET, "suppression": schemas.SUPPRESSION_SET, "exhaustion": schemas.EXHAUSTION_SET}
+
+    def within(genes: list[str], value: Column) -> Column:
+        return F.sum(F.when(F.col("gene_name").isin(genes), value).otherwise(0))
+
+    sums = [
+        F.struct(F.lit(name).alias("gene_set"), within(genes, F.lit(1)).alias("n"), within(genes, weight).alias("weight"),
+                 within(genes, weight * F.col("last")).alias("up"), within(genes, F.col("last")).alias("last")).alias(name)
+        for name, genes in sets.items()
+    ]
+    samples = ranked.groupBy("patient_id").agg(F.count(F.lit(1)).alias("genes"), F.sum("last").alias("every"), *sums)
+    unfolded = samples.select("patient_id", "genes", "every", F.inline(F.array(*sets)))
+    hit, miss = F.try_divide("up", "weight"), F.try_divide(F.col("every") - F.col("last"), (F.col("genes") - F.col("n")).cast("double"))
+    return unfolded.select("patient_id", "gene_set", F.col("n").alias("gene_count"), ((hit - miss) / F.col("genes")).alias("enrichment"))

@@ -97,12 +97,12 @@ def immune_state_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def median_survival_by_phenotype(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median survival per checkpoint immune phenotype."""
-    return A.median_survival_by_phenotype(A.phenotype_rows(_cohort(spark, data_dir)))
+    return A.median_survival_by_phenotype(A.phenotype_outcomes(_cohort(spark, data_dir)))
 
 
 def mortality_by_phenotype(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mortality among known statuses per checkpoint immune phenotype."""
-    return A.mortality_by_phenotype(A.phenotype_rows(_cohort(spark, data_dir)))
+    return A.mortality_by_phenotype(A.phenotype_outcomes(_cohort(spark, data_dir)))
 
 
 def cohort_age_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -270,6 +270,11 @@ def gene_survival_cutpoints(spark: SparkSession, data_dir: str) -> DataFrame:
     return genome.gene_survival_cutpoints(_cohort(spark, data_dir))
 
 
+def immune_set_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each immune gene set ranks above a sample's other genes."""
+    return genome.immune_set_enrichment(_cohort(spark, data_dir))
+
+
 def panel_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairwise correlation of the twelve signature genes."""
     return genome.panel_correlation(_cohort(spark, data_dir))

@@ -56,7 +56,8 @@ COX_SCHEMA = T.StructType([
 
 def _cox_table(c: Cohort, rows: DataFrame, terms: list[str]) -> DataFrame:
     beta, se, n_rows, n_events = survival.cox_breslow(c.spark, rows, terms)
-    out = [(t, float(b), math.exp(float(b)), float(s), n_rows, n_events) for t, b, s in zip(terms, beta, se)]
+    found = [(float(b), math.exp(float(b)), float(s)) if b == b else (None,) * 3 for b, s in zip(beta, se)]
+    out = [(t, *estimates, n_rows, n_events) for t, estimates in zip(terms, found)]
     return c.spark.createDataFrame(out, COX_SCHEMA)
 
 
@@ -95,13 +96,16 @@ def cox_stage_adjusted_signatures(c: Cohort) -> DataFrame:
 
 
 def mortality_classifier(c: Cohort) -> DataFrame:
-    """Logistic regression of death on the three signature means."""
+    """Logistic regression of death on the three signature means; NULL coefficients unless some died and some lived."""
     rows = models.complete_features(
         A.immune_balance_profile(c).where(F.col("survival_status").isin(0, 1)), SIGNATURES
     )
     rows = rows.cache()
     n_rows = rows.count()
-    intercept, coefs = models.logistic_fit(rows, SIGNATURES, "survival_status")
+    if rows.select("survival_status").distinct().count() == 2:
+        intercept, coefs = models.logistic_fit(rows, SIGNATURES, "survival_status")
+    else:
+        intercept, coefs = None, [None] * len(SIGNATURES)
     rows.unpersist()
     schema = T.StructType([
         T.StructField("term", T.StringType()),
@@ -116,9 +120,11 @@ def kmeans_signature_clusters(c: Cohort, k: int = 4, seed: int = 7) -> DataFrame
     """k-means clusters of samples by their three signature means.
 
     Every mapped sample with all three means (not NULL, not NaN) is assigned a
-    cluster; the cluster numbers are arbitrary labels.
+    cluster; the cluster numbers are arbitrary labels.  Without such samples there are no rows.
     """
     sig = models.complete_features(signature_matrix(c, with_row_count=False), SIGNATURES)
+    if sig.isEmpty():
+        return sig.select("patient_id", *SIGNATURES, F.lit(0).alias("cluster"))
     return models.kmeans_assign(sig, SIGNATURES, k=k, seed=seed).select("patient_id", *SIGNATURES, "cluster")
 
 
@@ -147,8 +153,8 @@ def km_median_survival_by_stage(c: Cohort) -> DataFrame:
 
 
 def logrank_stages(c: Cohort) -> DataFrame:
-    """Log-rank test of survival differences between simplified stages."""
-    return survival.logrank(_staged_survival(c), "simplified_stage")
+    """Log-rank test of survival differences between Stage I, II, III and IV; other stage texts are no groups."""
+    return survival.logrank(_staged_survival(c).where(F.col("simplified_stage").isin(list(STAGE_RANKS))), "simplified_stage")
 
 
 def _ici_group_survival(c: Cohort) -> DataFrame:

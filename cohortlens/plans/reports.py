@@ -217,7 +217,7 @@ def outcome_intervals(c: Cohort) -> DataFrame:
     def behind(report: str, rows: DataFrame, group: str, value: Column) -> DataFrame:
         return rows.select(F.lit(report).alias("report"), F.col(group).alias("group_name"), person, value.cast("double").alias("value"))
 
-    phenotypes = materialize(A.phenotype_rows(c).where(F.col("immune_phenotype").isNotNull()))
+    phenotypes = materialize(A.phenotype_outcomes(c))
     profile = A.immune_balance_profile(c)
     medians = behind("median_survival_by_stage", A.staged_outcomes(c), "simplified_stage", time).unionByName(
         behind("median_survival_by_phenotype", phenotypes, "immune_phenotype", time)

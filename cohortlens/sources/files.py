@@ -85,9 +85,12 @@ def store_table(df: DataFrame, table: str, path: str, mode: str = "append") -> D
 
 
 def load_table(spark: SparkSession, source: str, table: str, store_path: str, fmt: str = "csv",
-               mode: str = "append") -> DataFrame:
-    """Load a delivery of ``table`` into the store at ``store_path``; a repeated load appends."""
-    return store_table(read_delivery(spark, source, table, fmt), table, store_path, mode)
+               mode: str = "append", multiline: bool = False) -> DataFrame:
+    """Load a delivery of ``table`` into the store at ``store_path``; a repeated load appends.
+
+    Set ``multiline`` for CSV files with line breaks inside quoted values; each is then read by one task.
+    """
+    return store_table(read_delivery(spark, source, table, fmt, multiline), table, store_path, mode)
 
 
 def load_cohort_csv(spark: SparkSession, folder: str, store_dir: str) -> DataFrame:

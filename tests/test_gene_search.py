@@ -10,7 +10,7 @@ from cohortlens.operators.cutpoints import best_cutpoints
 from cohortlens.plans import jobs
 
 from compare import duckdb_frame
-from test_cohort_questions import LARGEST
+from test_cohort_questions import DATASETS, LARGEST
 from test_profile_models import OUTCOMES
 
 
@@ -119,3 +119,27 @@ def test_cutpoints_of_the_cohort(spark, sf001):
     rng = np.random.default_rng(4)
     for gene in sorted(subjects, key=lambda g: (-len(subjects[g]), g))[:25] + sorted(subjects)[:300]:
         check_cut(got[gene], *np.array(subjects[gene], float).T, rng)
+
+
+@DATASETS
+def test_set_enrichment_matches_the_running_sum(spark, dataset, request):
+    data_dir = request.getfixturevalue(dataset)
+    sets = {"activation": {"CD8A", "GZMB", "IFNG", "PRF1"}, "suppression": {"PDCD1", "CD274", "CTLA4", "LAG3", "TIGIT"}, "exhaustion": {"TOX", "EOMES", "HAVCR2"}}
+    profiles = defaultdict(dict)
+    for gene, sample, x in duckdb_frame(LARGEST, data_dir).rows:
+        profiles[sample][gene] = x
+    got = {tuple(r)[:2]: tuple(r)[2:] for r in jobs.immune_set_enrichment(spark, data_dir).collect()}
+    assert len(got) == 3 * len(profiles)
+    for sample, profile in profiles.items():
+        x = np.array(list(profile.values()))
+        rank = np.array([((x < v).sum() + 1 + (x <= v).sum()) / 2 for v in x])
+        for name, genes in sets.items():
+            inside = np.array([g in genes for g in profile])
+            count, enrichment = got[sample, name]
+            assert count == inside.sum()
+            if inside.all() or not inside.any():
+                assert enrichment is None
+                continue
+            weight = np.where(inside, rank**0.25, 0)
+            steps = [(weight * (x >= v)).sum() / weight.sum() - (~inside & (x >= v)).sum() / (~inside).sum() for v in x]
+            assert enrichment == pytest.approx(np.mean(steps), abs=1e-9)

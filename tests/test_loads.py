@@ -39,6 +39,12 @@ def test_csv_delivery_loads_and_a_second_load_appends(spark, tmp_path, table):
     assert load_table(spark, source, table, store).count() == 2 * len(expected)
 
 
+def test_csv_values_may_hold_line_breaks(spark, tmp_path):
+    (tmp_path / "notes.csv").write_text('patient_id,age,gender,cancer_stage\nS-1,61,female,"Stage IA\nsee review"\nS-2,50,male,Stage IV\n')
+    got = load_table(spark, str(tmp_path / "notes.csv"), "phenotype", str(tmp_path / "store"), multiline=True)
+    assert {r["cancer_stage"] for r in got.collect()} == {"Stage IA\nsee review", "Stage IV"}
+
+
 def test_bad_csv_value_fails_the_load_and_stores_nothing(spark, tmp_path):
     # The time of the second row was corrupted for the test.
     (tmp_path / "bad.csv").write_text("patient_id,survival_time,survival_status\nS-1,10,1\nS-2,ten,0\n")

@@ -5,7 +5,9 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from cohortlens.plans import jobs
+from cohortlens.operators.survival import cox_breslow
+from cohortlens.plans import jobs, outcomes
+from cohortlens.sources.cohort import Cohort
 
 from compare import duckdb_frame
 from test_immune_queries import cohort
@@ -75,3 +77,18 @@ def test_cox_immune_state_hazards_matches_numpy(spark, dataset, request):
         np.testing.assert_allclose(got[term]["coefficient"], beta[i], rtol=1e-6, atol=1e-9)
         np.testing.assert_allclose(got[term]["hazard_ratio"], np.exp(beta[i]), rtol=1e-6)
         np.testing.assert_allclose(got[term]["standard_error"], se[i], rtol=1e-6)
+
+
+def test_models_of_an_empty_cohort(spark, odd):
+    c = Cohort.from_parquet(spark, odd)
+    empty = Cohort(*(df.limit(0) for df in (c.gene_expression, c.phenotype, c.survival, c.gene_map)))
+    for model in (outcomes.cox_signature_model, outcomes.cox_stage_adjusted_signatures, outcomes.mortality_classifier):
+        rows = model(empty).collect()
+        assert rows and all(r["coefficient"] is None and r["n_rows"] == 0 for r in rows)
+    assert not outcomes.kmeans_signature_clusters(empty).collect()
+
+
+def test_cox_model_of_dependent_covariates_has_no_estimates(spark):
+    df = spark.createDataFrame([(float(i % 7), i % 2, float(i % 5), 2.0 * (i % 5)) for i in range(40)], "survival_time double, survival_status int, a double, b double")
+    beta, error, rows, events = cox_breslow(spark, df, ["a", "b"])
+    assert np.isnan([beta, error]).all() and (rows, events) == (40, 20)

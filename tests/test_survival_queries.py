@@ -16,7 +16,9 @@ GROUPS = {
     "logrank_immune_states": lambda c: [(r, state) for r, (*_, state) in c.balance.items()],
     "logrank_ici_groups": lambda c: [(r, group) for r, (_, group) in c.ici_scores.items()],
     "logrank_marker_tertiles": lambda c: [(r[:3], r[5:]) for r in tertile_survival(c)],
-    "logrank_stages": lambda c: {(o, stage) for o in c.outcomes for s, stage in c.simple_stages() if s == o[0]},
+    "logrank_stages": lambda c: {
+        (o, stage) for o in c.outcomes for s, stage in c.simple_stages() if s == o[0] and stage in ("Stage I", "Stage II", "Stage III", "Stage IV")
+    },
 }
 
 
