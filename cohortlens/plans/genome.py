@@ -17,12 +17,12 @@ from pyspark.sql import types as T
 
 from cohortlens import schemas
 from cohortlens.functions import labels as L
-from cohortlens.operators import survival
+from cohortlens.operators import profiles, survival
 from cohortlens.operators.coexpression import closest_partners
 from cohortlens.operators.cutpoints import best_cutpoints
 from cohortlens.operators.joins import annotate_genes, distinct_outcomes
 from cohortlens.operators.matrix import expression_name, marker_matrix
-from cohortlens.operators.ranking import ntile, numbered_rows
+from cohortlens.operators.ranking import materialize, ntile, numbered_rows
 from cohortlens.sources.cohort import Cohort
 
 
@@ -301,3 +301,22 @@ def immune_set_enrichment(c: Cohort) -> DataFrame:
     unfolded = samples.select("patient_id", "genes", "every", F.inline(F.array(*sets)))
     hit, miss = F.try_divide("up", "weight"), F.try_divide(F.col("every") - F.col("last"), (F.col("genes") - F.col("n")).cast("double"))
     return unfolded.select("patient_id", "gene_set", F.col("n").alias("gene_count"), ((hit - miss) / F.col("genes")).alias("enrichment"))
+
+
+def expression_components(c: Cohort, count: int = 10) -> DataFrame:
+    """The main components of the expression matrix: each sample's score, and the share of all variation that a component explains.
+
+    Values are taken from the gene's mean, and missing ones count as average.  The reference sample is left out.  A component's
+    largest score is positive.
+    """
+    values = finite_values(c).where(F.col("patient_id") != schemas.REFERENCE_SAMPLE)
+    rows, names = profiles.gene_profiles(values, "patient_id")
+    rows = materialize(rows)
+    means = profiles.gene_means(rows, len(names))
+    weights, squares = profiles.main_components(rows, means, count)
+    total = profiles.summed(rows, lambda batch: profiles.Entries.of(batch).squares(means))
+    scores = materialize(profiles.profile_scores(rows, weights, means).select("patient_id", F.posexplode("scores").alias("place", "score")))
+    signs = dict(map(tuple, scores.groupBy("place").agg(F.max_by(F.signum("score"), F.abs("score"))).collect()))
+    facts = [(i, i + 1, signs[i], float(square / total[0])) for i, square in enumerate(squares)]
+    components = c.spark.createDataFrame(facts, "place int, component int, sign double, explained_share double")
+    return scores.join(components, "place").select("patient_id", "component", (F.col("score") * F.col("sign")).alias("score"), "explained_share")

@@ -275,6 +275,11 @@ def immune_set_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
     return genome.immune_set_enrichment(_cohort(spark, data_dir))
 
 
+def expression_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten main components of the expression matrix per sample."""
+    return genome.expression_components(_cohort(spark, data_dir))
+
+
 def panel_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairwise correlation of the twelve signature genes."""
     return genome.panel_correlation(_cohort(spark, data_dir))

@@ -81,3 +81,32 @@ def test_descent_finds_the_minimum_of_a_stretched_bowl():
         model.tell(float(scales @ away**2) / 2, scales * away)
         steps += 1
     np.testing.assert_allclose(model.best, aim, atol=1e-6)
+
+
+def check_components(rows, profiles, count=10):
+    """Scores against numpy's decomposition of the dense matrix, component by component."""
+    samples = sorted(profiles)
+    x = dense([profiles[s] for s in samples], sorted({g for p in profiles.values() for g in p}))
+    y, _ = centred(x, np.ones(len(samples), bool))
+    exact = np.linalg.svd(y, compute_uv=False) ** 2
+    exact = exact[exact > 1e-9 * exact[0]][:count]
+    scores = {(r["component"], r["patient_id"]): r for r in rows}
+    assert len(scores) == len(rows) == len(exact) * len(samples)
+    units = []
+    for k, square in enumerate(exact, 1):
+        score = np.array([scores[k, s]["score"] for s in samples])
+        units.append(score / np.linalg.norm(score))
+        assert score[np.argmax(np.abs(score))] > 0
+        assert scores[k, samples[0]]["explained_share"] == pytest.approx(square / (y**2).sum(), rel=0.01)
+        assert [score @ score, ((y.T @ units[-1]) ** 2).sum()] == pytest.approx([square, square], rel=0.01)
+    assert np.abs(np.array(units) @ np.array(units).T - np.eye(len(units))).max() < 1e-3
+
+
+@DATASETS
+def test_components_match_numpy(spark, dataset, request):
+    data_dir = request.getfixturevalue(dataset)
+    profiles = defaultdict(dict)
+    for gene, sample, x in duckdb_frame(LARGEST, data_dir).rows:
+        if sample != "P-QC-0000000-01A":
+            profiles[sample][gene] = x
+    check_components(jobs.expression_components(spark, data_dir).collect(), profiles)
