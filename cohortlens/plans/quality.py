@@ -120,15 +120,16 @@ def quarantine_reason() -> F.Column:
 def validate_cohort(c: Cohort, output_dir: str | None = None) -> DataFrame:
     """Integrity counts per table and rule; unusable measurements set aside.
 
-    With ``output_dir``, one pass writes the measurements to two tables: rows with a NULL
+    With ``output_dir``, the measurements are written to two tables: rows with a NULL
     id, NULL gene, or NULL or NaN value, with a ``reason``, to
-    ``<output_dir>/measurements/part=quarantine``, and the others, with no reason, to
+    ``<output_dir>/measurements/part=quarantine``, and the others, unchanged, to
     ``<output_dir>/measurements/part=clean``.
     """
     if output_dir is not None:
         checked = c.gene_expression.withColumn("reason", quarantine_reason())
-        part = F.when(F.col("reason").isNull(), "clean").otherwise("quarantine")
-        checked.withColumn("part", part).write.partitionBy("part").mode("overwrite").parquet(f"{output_dir}/measurements")
+        parts = {"clean": checked.where("reason IS NULL").drop("reason"), "quarantine": checked.where("reason IS NOT NULL")}
+        for part, rows in parts.items():
+            rows.write.mode("overwrite").parquet(f"{output_dir}/measurements/part={part}")
     return validation_counts(c)
 
 

@@ -5,6 +5,8 @@ import os
 import pytest
 
 from cohortlens import schemas
+from cohortlens.plans.quality import validate_cohort
+from cohortlens.sources.cohort import Cohort
 from cohortlens.sources.files import CSV_WRITE_OPTIONS, FILE_SCHEMAS, load_cohort_csv, load_table
 from cohortlens.sources.matrices import load_matrices
 
@@ -109,3 +111,14 @@ def test_a_bad_matrix_fails_the_load(spark, tmp_path, line, error):
     with pytest.raises(Exception, match=error):
         load_matrices(spark, str(tmp_path / "in"), str(tmp_path / "long"))
     assert not written_files(tmp_path / "long")
+
+
+def test_validation_sets_unusable_rows_aside_and_keeps_the_others(spark, odd, tmp_path):
+    c = Cohort.from_parquet(spark, odd)
+    validate_cohort(c, str(tmp_path))
+    clean, aside = (spark.read.parquet(f"{tmp_path}/measurements/part={part}") for part in ("clean", "quarantine"))
+    usable = "patient_id IS NOT NULL AND gene IS NOT NULL AND expression IS NOT NULL AND NOT isnan(expression)"
+    assert clean.columns == c.gene_expression.columns and aside.columns == [*clean.columns, "reason"]
+    assert not clean.exceptAll(c.gene_expression.where(usable)).count()
+    assert clean.count() == c.gene_expression.where(usable).count()
+    assert clean.count() + aside.where("reason IS NOT NULL").count() == c.gene_expression.count()
