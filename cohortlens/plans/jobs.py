@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortlens import schemas
 from cohortlens.operators import matrix
 from cohortlens.plans import analyses as A
-from cohortlens.plans import approx, genome, outcomes, people, prediction, quality, reports, runs
+from cohortlens.plans import approx, batch_ranges, genome, outcomes, people, prediction, quality, reports, runs, sample_ids, treatment
 from cohortlens.session import output_root
 from cohortlens.sources import files, merge
-from cohortlens.sources.cohort import Cohort
+from cohortlens.sources.cohort import Cohort, read_table
 
 
 def _cohort(spark: SparkSession, data_dir: str) -> Cohort:
@@ -435,6 +435,27 @@ def kmeans_signature_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.kmeans_signature_clusters(_cohort(spark, data_dir))
 
 
+def survival_from_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow-up time and outcome from the contact log, checked against the survival table."""
+    return treatment.survival_from_contacts(read_table(spark, data_dir, "contacts"), read_table(spark, data_dir, "survival"))
+
+
+def ici_response_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted response groups against the responses under checkpoint inhibitors."""
+    return treatment.ici_response_validation(_cohort(spark, data_dir), read_table(spark, data_dir, "treatments"))
+
+
+def ici_survival_benefit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Death rates before and after the start of checkpoint inhibitors per response group."""
+    tables = [read_table(spark, data_dir, name) for name in ("treatments", "contacts")]
+    return treatment.ici_survival_benefit(_cohort(spark, data_dir), *tables)
+
+
+def ici_response_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Response to checkpoint inhibitors predicted from the whole gene profile."""
+    return prediction.ici_response_model(_cohort(spark, data_dir), read_table(spark, data_dir, "treatments"))
+
+
 # ---------------------------------------------------------------------------
 # Loading, storing and merging.  These write under the session's output root.
 # ---------------------------------------------------------------------------
@@ -502,6 +523,18 @@ def batch_append_expression(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge.batch_append(source, f"{output_root(spark)}/gene_expression_batches")
 
 
+def repair_sample_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measurements and contacts written with repaired sample ids, and a report of each repair."""
+    return sample_ids.repair_sample_ids(_cohort(spark, data_dir), read_table(spark, data_dir, "contacts"), output_root(spark))
+
+
+def batch_range_summaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gene summaries per quarter, answered from stored summaries per batch."""
+    path = f"{output_root(spark)}/batch_summaries"
+    batch_ranges.store_batch_summaries(*[read_table(spark, data_dir, name) for name in ("gene_expression", "gene_map")], path)
+    return batch_ranges.quarter_summaries(spark, path)
+
+
 def export_result_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Checkpoint phenotypes written as a header CSV folder and read back."""
     result = A.checkpoint_phenotypes(_cohort(spark, data_dir))

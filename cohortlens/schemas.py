@@ -53,6 +53,24 @@ GENE_MAP = T.StructType(
         T.StructField("gene_name", T.StringType()),
     ]
 )
+# The clinics' log of contacts; ids and kinds are typed by hand.
+CONTACTS = T.StructType(
+    [
+        T.StructField("patient_id", T.StringType()),
+        T.StructField("contacted_on", T.DateType()),
+        T.StructField("kind", T.StringType()),
+    ]
+)
+# Lines of treatment per person.
+TREATMENTS = T.StructType(
+    [
+        T.StructField("person_id", T.StringType()),
+        T.StructField("drug_classes", T.ArrayType(T.StringType())),
+        T.StructField("started_on", T.DateType()),
+        T.StructField("ended_on", T.DateType()),
+        T.StructField("best_response", T.StringType()),
+    ]
+)
 
 TABLES = {
     "gene_expression": GENE_EXPRESSION,
@@ -60,6 +78,8 @@ TABLES = {
     "survival": SURVIVAL,
     "gene_map": GENE_MAP,
     "survival_updates": SURVIVAL_UPDATES,
+    "contacts": CONTACTS,
+    "treatments": TREATMENTS,
 }
 
 # Grain of one sample's outcome: the three survival columns.
@@ -103,3 +123,8 @@ UNEXPRESSED = -9.9658
 SAMPLE_ID_LENGTH = 16
 TUMOUR_SUFFIXES = ["-01A", "-01B"]
 NORMAL_SUFFIX = "-11A"
+# What a well-formed sample id looks like, and a sample id to read its signs from: 0 is any digit, A any capital.
+PROPER_SAMPLE_ID = r"\AP-[A-Z]{2}-[0-9]{7}-[0-9]{2}[A-Z]\z"
+SAMPLE_ID_SHAPE = "P-AA-0000000-00A"
+# The last day that the contact log covers.
+DATA_CUT_OFF = "2025-01-06"

@@ -16,6 +16,11 @@ def conform(df: DataFrame, schema) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """``<data_dir>/<name>.parquet`` with the columns and types of that table."""
+    return conform(spark.read.parquet(os.path.join(data_dir, f"{name}.parquet")), schemas.TABLES[name])
+
+
 @dataclass(frozen=True)
 class Cohort:
     """The four cohort tables (plus optional follow-up revisions).
@@ -38,17 +43,13 @@ class Cohort:
     @classmethod
     def from_parquet(cls, spark: SparkSession, data_dir: str) -> "Cohort":
         """Read ``<data_dir>/<table>.parquet`` for each cohort table."""
-
-        def read(name: str):
-            return conform(spark.read.parquet(os.path.join(data_dir, f"{name}.parquet")), schemas.TABLES[name])
-
         updates_path = os.path.join(data_dir, "survival_updates.parquet")
-        updates = read("survival_updates") if path_exists(spark, updates_path) else None
+        updates = read_table(spark, data_dir, "survival_updates") if path_exists(spark, updates_path) else None
         return cls(
-            gene_expression=read("gene_expression"),
-            phenotype=read("phenotype"),
-            survival=read("survival"),
-            gene_map=read("gene_map"),
+            gene_expression=read_table(spark, data_dir, "gene_expression"),
+            phenotype=read_table(spark, data_dir, "phenotype"),
+            survival=read_table(spark, data_dir, "survival"),
+            gene_map=read_table(spark, data_dir, "gene_map"),
             survival_updates=updates,
         )
 

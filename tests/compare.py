@@ -9,7 +9,7 @@ import os
 import duckdb
 import pandas as pd
 
-TABLES = ["gene_expression", "phenotype", "survival", "survival_updates", "gene_map"]
+TABLES = ["gene_expression", "phenotype", "survival", "survival_updates", "gene_map", "contacts", "treatments"]
 
 
 def duckdb_frame(sql: str, data_dir: str) -> pd.DataFrame:
