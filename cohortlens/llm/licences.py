@@ -38,8 +38,37 @@ SENTENCES = (
     "this source code form is subject to the terms of the mozilla public license v 2 0",
     "all rights reserved",
     "licensed under the apache license version 2 0 the license",
+    "you can redistribute it and or modify it under the terms of the gnu general public license as published by the"
+    " free software foundation",
+    "either version 2 of the license or at your option any later version",
+    "either version 3 of the license or at your option any later version",
+    "you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by"
+    " the free software foundation",
+    "either version 2 1 of the license or at your option any later version",
+    "you can redistribute it and or modify it under the terms of the gnu lesser general public license as published by"
+    " the free software foundation either version 3 of the license or at your option any later version",
+    "you can redistribute it and or modify it under the terms of the gnu affero general public license as published by"
+    " the free software foundation either version 3 of the license or at your option any later version",
+    "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following"
+    " disclaimer in the documentation and or other materials provided with the distribution",
+    "nor the names of its contributors may be used to endorse or promote products derived from this software without"
+    " specific prior written permission",
+    "the name of the author may not be used to endorse or promote products derived from this software without specific"
+    " prior written permission",
+    "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted"
+    " provided that the above copyright notice and this permission notice appear in all copies",
+    "permission to use copy modify and distribute this software for any purpose with or without fee is hereby granted"
+    " provided that the above copyright notice and this permission notice appear in all copies",
+    "this is free and unencumbered software released into the public domain",
+    "to the extent possible under law the author s have dedicated all copyright and related and neighboring rights to"
+    " this software to the public domain worldwide",
+    "has waived all copyright and related or neighboring rights to this work",
+    "this work is marked with cc0 1 0 universal",
+    "licensed under cc0 1 0",
 )
-#: (licence, numbers of its sentences in order).  Other text may stand between them.
+#: Sentences that count wherever they begin, as a copyright line or somebody's name often stands before them.
+ANYWHERE = frozenset({26, 28, 29, 31, 32})
+#: (licence, numbers of its sentences in order).  Other text may stand between them.  Where one rule goes on from another, the longer one counts.
 RULES = (
     ("Apache-2.0", (0,)),
     ("Apache-2.0", (1, 2)),
@@ -55,9 +84,25 @@ RULES = (
     ("MPL-2.0", (15,)),
     ("all-rights-reserved", (16,)),
     ("Apache-2.0", (17,)),
+    ("GPL-2.0", (18, 19)),
+    ("GPL-3.0", (18, 20)),
+    ("LGPL-2.1", (21, 22)),
+    ("LGPL-3.0", (21, 20)),
+    ("LGPL-3.0", (23,)),
+    ("AGPL-3.0", (24,)),
+    ("BSD-2-Clause", (13, 14, 25)),
+    ("BSD-3-Clause", (13, 14, 25, 26)),
+    ("BSD-3-Clause", (13, 14, 25, 27)),
+    ("ISC", (28,)),
+    ("ISC", (29,)),
+    ("Unlicense", (30,)),
+    ("CC0-1.0", (31,)),
+    ("CC0-1.0", (32,)),
+    ("CC0-1.0", (33,)),
+    ("CC0-1.0", (34,)),
 )
 #: Every known sentence has one of these parts; texts without any need no closer look.
-MARKS = ("licen", "rights reserved", "permission", "software", "redistribution", "copyright")
+MARKS = ("licen", "rights reserved", "permission", "software", "redistribution", "copyright", "cc0")
 #: White space after a sentence ("v. 2.0" is none), or a line without letters and digits.
 _ENDS = r"(?<=[.;:!?])(?!(?<=\bv\.)[^\p{L}\p{N}]+\d)\s+|\n[^\p{L}\p{N}\n]*\n"
 
@@ -79,7 +124,7 @@ def find_licences(docs: DataFrame, text_col: str = "text") -> DataFrame:
     marked = F.col(text_col).rlike(f"(?i){'|'.join(MARKS)}")
     found = kept.withColumn("__found", _numbers(F.when(marked, F.col(text_col)).otherwise(F.lit(""))))
     order = F.concat(F.lit(" "), F.array_join(F.col("__found").cast("array<string>"), "  "), F.lit(" "))
-    fitting = [F.when(order.rlike(".*".join(f" {number} " for number in rule)), F.lit(name)) for name, rule in RULES]
+    fitting = [F.when(order.rlike(_rule_pattern(rule)), F.lit(name)) for name, rule in RULES]
     return found.select(
         *kept.columns,
         F.col("__found").alias("licence_sentences"),
@@ -87,6 +132,14 @@ def find_licences(docs: DataFrame, text_col: str = "text") -> DataFrame:
     )
 
 
+def _rule_pattern(rule: tuple[int, ...]) -> str:
+    """Matches the rule's numbers in order, unless a longer rule goes on from there before this one begins anew."""
+    size = len(rule)
+    following = sorted({str(longer[size]) for _, longer in RULES if len(longer) > size and longer[:size] == rule})
+    unless = f"(?!(?:(?! {rule[0]} ).)* (?:{'|'.join(following)}) )" if following else ""
+    return ".*".join(f" {number} " for number in rule) + unless
+
+
 def _numbers(text: Column) -> Column:
     """The numbers of the known sentences in a text, in order.
 
@@ -103,7 +156,7 @@ def _numbers(text: Column) -> Column:
 
 def _pattern() -> str:
     """Matches any known sentence, the longest first."""
-    partial = {number for _, rule in RULES if len(rule) > 1 for number in rule}
+    partial = ANYWHERE | {number for _, rule in RULES if len(rule) > 1 for number in rule}
     longest = sorted(range(len(SENTENCES)), key=lambda number: -len(SENTENCES[number]))
     starts = {True: "(?<= )", False: "(?<=[SL] )"}
     said = (starts[number in partial] + SENTENCES[number].replace(" ", " (?:L )?") for number in longest)

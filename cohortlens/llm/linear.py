@@ -26,6 +26,13 @@ def fit_logistic(features: np.ndarray, targets: np.ndarray, penalty: float = 0.0
     return weights
 
 
+def hash_share(column, share: float):
+    """Whether a row is among about ``share`` (below 1) of all values of ``column``, picked by a 64-bit hash."""
+    from pyspark.sql import functions as F
+
+    return F.xxhash64(column, F.lit(5)) < int((share - 0.5) * 2**64)
+
+
 def labelled_sample(docs, labels, label_col: str, id_col: str, limit: int, usable=None):
     """At most about ``limit`` documents with their label, picked by a hash of the id.
 
@@ -40,5 +47,5 @@ def labelled_sample(docs, labels, label_col: str, id_col: str, limit: int, usabl
     known = known.groupBy("__id").agg(F.avg("label").alias("label"))
     share = limit / max(known.count(), 1)
     if share < 1:
-        known = known.filter(F.pmod(F.xxhash64("__id", F.lit(5)), F.lit(1_000_000)) < int(share * 1_000_000))
+        known = known.filter(hash_share("__id", share))
     return docs.join(F.broadcast(known), F.col(id_col) == F.col("__id")).select("label", *docs.columns)

@@ -9,11 +9,13 @@ step sends one sum per domain to the driver.
 from __future__ import annotations
 
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.llm.frames import materialize
+from cohortlens.llm.linear import hash_share
 
 MAX_TRAINING_DOCS = 10_000
 FEATURES = 1 << 12
@@ -35,7 +37,7 @@ def _log_likelihoods(docs: DataFrame, labelled: DataFrame, domains: list[str], l
     known = labelled.filter(F.col("domain").isin(domains)).groupBy("doc_id").agg(F.min("domain").alias("domain"))
     share = limit / max(known.count(), 1)
     if share < 1:
-        known = known.filter(F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(1_000_000)) < int(share * 1_000_000))
+        known = known.filter(hash_share("doc_id", share))
     words = docs.join(F.broadcast(known), "doc_id").select("domain", F.explode(_words(F.col("text"))).alias("word"))
     per_domain = [F.count_if(F.col("domain") == domain).alias(f"n{i}") for i, domain in enumerate(domains)]
     counts = words.groupBy(_feature(F.col("word")).alias("feature")).agg(*per_domain)
@@ -73,17 +75,18 @@ def mix_to_targets(
     targets: dict[str, float],
     total_tokens: float | None = None,
     tolerance: float = 1e-4,
-    max_steps: int = 60,
+    least_gain: float = 1e-3,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
-    """One row per document: id, ``n_tokens``, ``memberships`` (domain to probability) and ``rate``.
+    """One row per document: id, ``n_tokens``, ``memberships`` (domain to probability), ``rate`` and ``missed_tokens``.
 
     ``labelled(doc_id, domain)`` gives the domain of some documents, and ``targets`` the weight of each
     domain in the mix.  ``rate`` is how often a document should be taken on average: 0 leaves
     it out, 2 takes it twice.  Summed over all documents, rate x tokens x membership comes
-    to the domain's weight x ``total_tokens`` (by default the corpus size), within ``tolerance``
-    or as near as ``max_steps`` steps get.
+    to the domain's weight x ``total_tokens`` (by default the corpus size), within ``tolerance``.
+    If the targets are out of reach, the steps end once one brings the squared distance down by less than ``least_gain`` of it.
+    ``missed_tokens`` then tells what each domain lacks, or has too much of (below 0).  It is the same in all rows, and empty if the targets are met.
 
     Tokens are words.  NULL and empty texts have none and keep rate 1 up to the pull of their domains.
     A domain that no labelled document has is learned from nothing, so its target may stay unmet.
@@ -100,14 +103,19 @@ def mix_to_targets(
     totals = current.agg(F.sum(tokens), *(F.sum(tokens * F.col(f"p{i}")) for i in size)).first()
     corpus, curvature = totals[0] or 0.0, totals[1:]
     wanted = [targets[domain] / weight * (corpus if total_tokens is None else total_tokens) for domain in domains]
-    for step in range(1, max_steps + 1 if corpus else 1):
-        sums = current.agg(*(F.sum(tokens * F.col("rate") * F.col(f"p{i}")) for i in size)).first()
+    distance = float("inf")
+    for step in count(1):
+        sums = current.agg(*(F.coalesce(F.sum(tokens * F.col("rate") * F.col(f"p{i}")), F.lit(0.0)) for i in size)).first()
         off = [total - goal for total, goal in zip(sums, wanted)]
-        if max(map(abs, off)) <= tolerance * sum(wanted):
+        met = max(map(abs, off)) <= tolerance * sum(wanted)
+        before, distance = distance, sum(off[i] ** 2 / curvature[i] for i in size if curvature[i])
+        if met or distance == 0 or distance > (1 - least_gain) * before:
             break
         pull = [F.col(f"p{i}") * (off[i] / curvature[i]) for i in size if curvature[i]]
         current = current.withColumn("rate", F.greatest(F.lit(0.0), F.col("rate") - reduce(lambda a, b: a + b, pull)))
         if step % 8 == 0:
             current = materialize(current)
+    missed = {} if met else dict(zip(domains, off))
+    missed = F.create_map(*(part for domain, tokens_off in missed.items() for part in (F.lit(domain), F.lit(-tokens_off))))
     memberships = F.create_map(*(part for i, domain in enumerate(domains) for part in (F.lit(domain), F.col(f"p{i}"))))
-    return current.select(F.col("doc_id").alias(id_col), "n_tokens", memberships.alias("memberships"), "rate")
+    return current.select(F.col("doc_id").alias(id_col), "n_tokens", memberships.alias("memberships"), "rate", missed.cast("map<string,double>").alias("missed_tokens"))

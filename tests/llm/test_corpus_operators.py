@@ -175,7 +175,43 @@ modification, are permitted provided that the following conditions are met:
 1. Redistributions of source code must retain the above copyright notice, this
    list of conditions and the following disclaimer.""",
 }
+_BSD = NOTICES["BSD"] + """
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution."""
+_GNU = """Copyright (C) 2020 Example Authors
+
+This library is free software%s you can redistribute it and/or
+modify it under the terms of the GNU %sGeneral Public
+License as published by the Free Software Foundation%s either
+version %s of the License, or (at your option) any later version."""
+NOTICES |= {
+    "BSD-2-Clause": _BSD,
+    "BSD-3-Clause": _BSD + """
+
+3. Neither the name of Example Authors nor the names of its contributors may
+   be used to endorse or promote products derived from this software without
+   specific prior written permission.""",
+    "GPL-2.0": _GNU % (";", "", ";", "2"),
+    "LGPL-2.1": _GNU % (";", "Lesser ", ";", "2.1"),
+    "LGPL-3.0": _GNU % (":", "Lesser ", ",", "3"),
+    "AGPL-3.0": _GNU % (":", "Affero ", ",", "3"),
+    "ISC": """Copyright (c) 2020 Example Authors
+
+Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.""",
+    "Unlicense": """This is free and unencumbered software released into the public domain.
+
+Anyone is free to copy, modify, publish, use, compile, sell, or
+distribute this software.""",
+    "CC0-1.0": """To the extent possible under law, Example Authors has waived all copyright
+and related or neighboring rights to this work.""",
+}
 SENTENCES_OF = {"Apache-2.0": [17, 1, 2], "MIT": [7, 8], "GPL-3.0": [4, 5], "MPL-2.0": [15], "BSD": [13, 14]}
+SENTENCES_OF |= {"BSD-2-Clause": [13, 14, 25], "BSD-3-Clause": [13, 14, 25, 26], "GPL-2.0": [18, 19], "LGPL-2.1": [21, 22]}
+SENTENCES_OF |= {"LGPL-3.0": [23], "AGPL-3.0": [24], "ISC": [28], "Unlicense": [30], "CC0-1.0": [32]}
 
 
 def test_standard_notices_however_their_lines_break(spark):
@@ -195,6 +231,14 @@ def test_standard_notices_however_their_lines_break(spark):
     assert {(r.name, r.form): (r.licence_sentences, r.licences) for r in got} == want
 
 
+def test_two_notices_of_one_family_in_a_text(spark):
+    two, three = NOTICES["BSD-2-Clause"], NOTICES["BSD-3-Clause"]
+    texts = [f"{two}\n\n{three}", f"{three}\n\n{two}", f"{three}\n\n{three}", f"{NOTICES['BSD']}\n\n{three}"]
+    got = find_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    both = ["BSD-2-Clause", "BSD-3-Clause"]
+    assert [r.licences for r in got] == [both, both, ["BSD-3-Clause"], ["BSD", "BSD-3-Clause"]]
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="needs a vocabulary file")
 def test_token_counts_add_up(docs):
     for row in count_tokens(docs).collect():
@@ -243,6 +287,38 @@ def test_mixing_meets_its_targets(spark):
         assert abs(sum(r.rate * r.n_tokens * r.memberships[domain] for r in got) - share * total) < 0.01 * total
 
 
+def test_mixing_reports_targets_out_of_reach(docs):
+    labelled = docs.filter("doc_id < 40").selectExpr("doc_id", "'a' AS domain")
+    got = mix_to_targets(docs.select("doc_id", "text"), labelled, {"a": 1.0}).collect()
+    assert {str(r.missed_tokens) for r in got} == {"{}"}
+    # No text has tokens, so nothing can be taken to meet the target.
+    got = mix_to_targets(docs.filter("text IS NULL").select("doc_id", "text"), labelled, {"a": 1.0}, total_tokens=50.0).collect()
+    assert [r.missed_tokens for r in got] == [{"a": 50.0}]
+
+
+def test_quality_leans_on_site_and_section(spark):
+    """Scores of sites and sections, recomputed from the text scores."""
+    rng = random.Random(8)
+    rows = [(i, prose(rng, 12) if rng.random() < 0.2 + 0.3 * (i % 3) else "## ** 1 | 2 | 3 $$", f"s{i % 3}" if i % 7 else None, f"p{i % 4}" if i % 5 else None) for i in range(240)]
+    docs = spark.createDataFrame([*rows, (999, prose(rng, 12), "rare", "p0")], "doc_id long, text string, source string, lang string")
+    labels = spark.createDataFrame([(i, int("|" not in text)) for i, text, *_ in rows[:120]], "doc_id long, quality int")
+    got = score_quality(docs, labels).collect()
+
+    def logit(share):
+        share = min(max(share, 1e-4), 1 - 1e-4)
+        return np.log(share / (1 - share))
+
+    def shrunk(rows, prior):
+        return (sum(r.text_score for r in rows) + 20 * prior) / (len(rows) + 20)
+
+    overall = sum(r.text_score for r in got) / len(got)
+    for r in got:
+        site = shrunk([o for o in got if o.source == r.source], overall)
+        section = shrunk([o for o in got if (o.source, o.lang) == (r.source, r.lang)], site)
+        quality = 1 / (1 + np.exp(logit(overall) - logit(r.text_score) - logit(section)))
+        assert (r.site_score, r.section_score, r.quality_score) == pytest.approx((site, section, quality), rel=1e-6)
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string, source string, lang string")
     labels = spark.createDataFrame([], "doc_id long, toxic int, quality int, domain string")
