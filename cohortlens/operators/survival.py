@@ -301,7 +301,7 @@ def cox_breslow(
 
 
 def cox_by_group(df: DataFrame, by: str, covariate: str, time: str = "survival_time", status: str = "survival_status",
-                 max_iter: int = 40, tol: float = 1e-7) -> DataFrame:
+                 tol: float = 1e-7) -> DataFrame:
     """Cox model of one covariate for every value of ``by``, all fitted in the same passes (Breslow ties).
 
     One row per group: ``by``, ``subject_count``, ``death_count``, ``coefficient`` and ``standard_error``.
@@ -309,8 +309,8 @@ def cox_by_group(df: DataFrame, by: str, covariate: str, time: str = "survival_t
     covariate below the largest at risk and some death one above the smallest.
 
     Each pass is one Newton step for all unfinished groups, kept inside the bracket that earlier gradients
-    leave.  Rows are folded to one per group and distinct time, and risk sets are running values over
-    that table.  Nothing but the question whether groups are left reaches the driver.
+    leave, and passes go on until every group is done.  Rows are folded to one per group and distinct time, and
+    risk sets are running values over that table.  Nothing but the question whether groups are left reaches the driver.
     """
     rows = df.select(F.col(by).alias("g"), F.col(covariate).alias("x"), F.col(time).alias("t"), (F.col(status) == 1).alias("dead"))
     later_first = Window.partitionBy("g").orderBy(F.col("t").desc()).rowsBetween(Window.unboundedPreceding, 0)
@@ -330,7 +330,7 @@ def cox_by_group(df: DataFrame, by: str, covariate: str, time: str = "survival_t
     nothing = F.lit(None).cast("double")
     state = data.select("g").distinct().select("g", F.lit(0.0).alias("beta"), nothing.alias("low"), nothing.alias("high"))
     beta, finished = F.col("beta"), []
-    for _ in range(max_iter):
+    while not state.isEmpty():
         w = F.exp(beta * F.col("z"))
         per_time = data.join(state.select("g", "beta"), "g").groupBy("g", "t").agg(
             F.sum(w).alias("s0"), F.sum(w * F.col("z")).alias("s1"), F.sum(w * F.col("z") * F.col("z")).alias("s2"),
@@ -355,9 +355,7 @@ def cox_by_group(df: DataFrame, by: str, covariate: str, time: str = "survival_t
         moved = materialize(bracketed.select("g", best.alias("beta"), "low", "high", "info", (F.abs(best - beta) < tol * reach).alias("done")))
         finished.append(moved.where("done").select("g", "beta", "info"))
         state = moved.where("not done").select("g", "beta", "low", "high")
-        if state.isEmpty():
-            break
-    fits = reduce(DataFrame.unionByName, finished)
+    fits = reduce(DataFrame.unionByName, finished, state.withColumn("info", nothing).select("g", "beta", "info"))
     return groups.join(fits, "g", "left").select(
         F.col("g").alias(by), "subject_count", "death_count", (beta / F.col("sd")).alias("coefficient"),
         (1 / F.sqrt("info") / F.col("sd")).alias("standard_error"),
