@@ -1,24 +1,33 @@
 """Correlation of all pairs of genes, keeping only each gene's closest partners.
 
-Genes are cut into blocks.  One task holds a pair of blocks: the profiles of all samples stream past it, and six
-matrix products add up what the correlations need, over the samples that have both genes.  Each pair of blocks leaves a short
-list per gene, so no table of all pairs is ever written.
+Genes are cut into a few large blocks, and the samples are stored once with one column per block.  One task holds a pair of
+blocks: it reads only their two columns, and adds up what the correlations need over the samples that have both genes.  So
+nothing is shuffled for the comparison, and each pair of blocks leaves a short list per gene instead of a table of all pairs.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlens.operators.ranking import materialize, numbered_rows
-
-BLOCK_GENES = 500
-#: Samples whose values are multiplied at a time.
-CHUNK_SAMPLES = 512
+from cohortlens.operators.ranking import materialize
+from cohortlens.session import FEW_ROWS, output_root, settings
+
+#: A task holds six sums for each pair of genes of two blocks, which makes about 200 MB.
+BLOCK_GENES = 2048
+#: Samples that have a larger share of a task's pairs are multiplied as whole matrices.
+DENSE = 0.05
+#: Entries of samples that are multiplied at a time.
+ENTRIES = 2**20
+#: Genes whose sums are added up at a time.
+SUMMED_GENES = 32
+#: Genes whose partners are listed at a time.
+LISTED_GENES = 256
 #: A variance below this share of the mean square is rounding: the gene has one value there.
 FLAT = 1e-12
 
@@ -27,58 +36,93 @@ SCHEMA = "gene long, partner long, shared_samples long, correlation double, stre
 
 
 class BlockPair:
-    """Sums over shared samples for every pair of a gene of block ``a`` with one of block ``b``."""
+    """Sums over shared samples for every pair of a gene of block ``a`` with one of block ``b``: n, x, y, x * x, y * y and x * y."""
 
     def __init__(self, a: int, b: int, size: int):
         self.a, self.b, self.size = a, b, size
         self.sums = np.zeros((6, size, size))
-        self.clear()
-
-    def clear(self) -> None:
-        self.chunk, self.values = None, np.full((2, CHUNK_SAMPLES, self.size), np.nan)
+        self.waiting, self.entries = [], 0
 
-    def add(self, chunk: int, side: int, places: np.ndarray, genes: np.ndarray, values: np.ndarray) -> None:
-        if chunk != self.chunk:
+    def add(self, x: pa.ListArray, y: pa.ListArray) -> None:
+        """Add samples by their entries (place in the block, value) in each of the blocks."""
+        self.waiting.append((x, y))
+        self.entries += len(x.flatten()) + len(y.flatten())
+        if self.entries >= ENTRIES:
             self.multiply()
-            self.chunk = chunk
-        self.values[side, places, genes] = values
 
     def multiply(self) -> None:
-        if self.chunk is None:
+        if not self.waiting:
             return
-        here = ~np.isnan(self.values)
-        (x, y), (in_x, in_y) = np.where(here, self.values, 0), here.astype(float)
-        for i, (left, right) in enumerate([(in_x, in_y), (x, in_y), (in_x, y), (x * x, in_y), (in_x, y * y), (x, y)]):
-            self.sums[i] += left.T @ right
-        self.clear()
+        (at_x, gene_x, x), (at_y, gene_y, y) = (self._entries(pa.concat_arrays(lists)) for lists in zip(*self.waiting))
+        self.waiting, self.entries = [], 0
+        sizes_x, sizes_y = np.diff(at_x), np.diff(at_y)
+        dense = sizes_x * sizes_y > DENSE * self.size**2
+        if dense.any():
+            in_x, in_y = self._matrix(dense, at_x, gene_x, np.ones(len(x))), self._matrix(dense, at_y, gene_y, np.ones(len(y)))
+            all_x, all_y = self._matrix(dense, at_x, gene_x, x), self._matrix(dense, at_y, gene_y, y)
+            for k, (left, right) in enumerate(
+                [(in_x, in_y), (all_x, in_y), (in_x, all_y), (all_x**2, in_y), (in_x, all_y**2), (all_x, all_y)]
+            ):
+                self.sums[k] += left.T @ right
+        # All others pair by pair, a few genes at a time, so that their sums stay in the processor's cache.
+        owner = np.repeat(np.arange(len(dense)), sizes_x)
+        order = np.argsort(np.where(dense[owner], self.size, gene_x), kind="stable")
+        gene, x, sizes, starts = gene_x[order], x[order], sizes_y[owner[order]], at_y[owner[order]]
+        gene[len(gene) - int(sizes_x[dense].sum()) :] = self.size
+        for first in range(0, self.size, SUMMED_GENES):
+            last = min(first + SUMMED_GENES, self.size)
+            part = slice(*np.searchsorted(gene, [first, last]))
+            n = sizes[part]
+            if not n.sum():
+                continue
+            place = np.arange(n.sum()) + np.repeat(starts[part] - np.cumsum(n) + n, n)
+            cell = np.repeat((gene[part].astype(np.int64) - first) * self.size, n) + gene_y[place]
+            own, other = np.repeat(x[part], n), y[place]
+            for k, value in enumerate((None, own, other, own * own, other * other, own * other)):
+                self.sums[k, first:last] += np.bincount(cell, value, (last - first) * self.size).reshape(-1, self.size)
+
+    @staticmethod
+    def _entries(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        offsets, entries = lists.offsets.to_numpy(), lists.flatten()
+        return offsets - offsets[0], *(entries.field(i).to_numpy(zero_copy_only=False) for i in (0, 1))
+
+    def _matrix(self, chosen: np.ndarray, offsets: np.ndarray, genes: np.ndarray, values: np.ndarray) -> np.ndarray:
+        """One row per chosen sample, zero where it lacks the gene."""
+        sizes = np.diff(offsets)
+        out, kept = np.zeros((chosen.sum(), self.size)), np.repeat(chosen, sizes)
+        out[np.repeat(np.cumsum(chosen) - 1, sizes)[kept], genes[kept]] = values[kept]
+        return out
 
     def best(self, least: int, keep: int, apart: set[tuple[int, int]]) -> Iterator[tuple[np.ndarray, ...]]:
         """Each gene's strongest partners here, equal ones in the order of the genes."""
         self.multiply()
-        n, x, y, xx, yy, xy = self.sums
-        with np.errstate(all="ignore"):
-            spread_x, spread_y = n * xx - x * x, n * yy - y * y
-            correlation = np.round(np.clip((n * xy - x * y) / np.sqrt(spread_x * spread_y), -1, 1), 6)
-        strength = np.abs(correlation) * np.sqrt(n)
-        flat = (spread_x <= FLAT * n * xx) | (spread_y <= FLAT * n * yy)
-        strength[(n < least) | flat] = -1
         first, second = self.a * self.size, self.b * self.size
-        for i, j in apart:
-            for g, h in ((i - first, j - second), (j - first, i - second)):
-                if 0 <= g < self.size and 0 <= h < self.size:
-                    strength[g, h] = -1
-        if self.a == self.b:
-            np.fill_diagonal(strength, -1)
-        sides = [(first, second, strength, n, correlation)]
+        sides = [(first, second, self.sums)]
         if self.a != self.b:
-            sides.append((second, first, strength.T, n.T, correlation.T))
-        for own, other, score, shared, r in sides:
-            order = np.argsort(-score, axis=1, kind="stable")[:, :keep]
-            rows = np.repeat(np.arange(self.size), order.shape[1])
-            columns = order.ravel()
-            found = score[rows, columns] >= 0
-            rows, columns = rows[found], columns[found]
-            yield rows + own, columns + other, shared[rows, columns].astype(np.int64), r[rows, columns], score[rows, columns]
+            sides.append((second, first, self.sums.swapaxes(1, 2)))
+        for own, other, sums in sides:
+            hidden = np.array([(g - own, h - other) for pair in apart for g, h in (pair, pair[::-1])
+                               if 0 <= g - own < self.size and 0 <= h - other < self.size], int).reshape(-1, 2)
+            for start in range(0, self.size, LISTED_GENES):
+                n, x, y, xx, yy, xy = sums[:, start : start + LISTED_GENES]
+                with np.errstate(all="ignore"):
+                    spread_x, spread_y = n * xx - x * x, n * yy - y * y
+                    correlation = np.round(np.clip((n * xy - x * y) / np.sqrt(spread_x * spread_y), -1, 1), 6)
+                strength = np.abs(correlation) * np.sqrt(n)
+                strength[(n < least) | (spread_x <= FLAT * n * xx) | (spread_y <= FLAT * n * yy)] = -1
+                here = hidden[(hidden[:, 0] >= start) & (hidden[:, 0] < start + len(n))]
+                strength[here[:, 0] - start, here[:, 1]] = -1
+                if self.a == self.b:
+                    rows = np.arange(len(n))
+                    strength[rows, rows + start] = -1
+                last = max(0, self.size - keep)
+                rows, columns = np.nonzero(strength >= np.maximum(np.partition(strength, last, axis=1)[:, last, None], 0))
+                order = np.lexsort((columns, -strength[rows, columns], rows))
+                rows, columns = rows[order], columns[order]
+                # Equal strengths may leave more than asked for.
+                kept = np.arange(len(rows)) - np.searchsorted(rows, rows) < keep
+                cells = rows, columns = rows[kept], columns[kept]
+                yield rows + start + own, columns + other, n[cells].astype(np.int64), correlation[cells], strength[cells]
 
 
 def closest_partners(values: DataFrame, apart: DataFrame, least_shared: int = 20, keep: int = 10, block: int = BLOCK_GENES) -> DataFrame:
@@ -88,47 +132,39 @@ def closest_partners(values: DataFrame, apart: DataFrame, least_shared: int = 20
     ``gene_name, other`` that are not compared.  Two genes are compared over the samples that have both, if there are at least ``least_shared`` and neither
     has a single value there.  Columns: ``gene_name``, ``partner``, ``partner_rank``, ``shared_samples``, ``correlation`` (six places) and ``strength``.
     """
+    spark = values.sparkSession
     # Genes in fewer samples have no partner.  Values are taken from the gene's mean, which keeps the sums small.
     counts = values.groupBy("gene_name").agg(F.count(F.lit(1)).alias("n"), F.avg("expression").alias("mean")).where(F.col("n") >= least_shared)
     genes = materialize(counts.select("gene_name", "mean", (F.row_number().over(Window.orderBy("gene_name")) - 1).alias("gene")))
-    samples = numbered_rows(values.select("patient_id").distinct(), [F.col("patient_id")], rank="place")
-    entry = F.struct((F.col("gene") % block).alias("gene"), (F.col("expression") - F.col("mean")).alias("value"))
-    parts = values.join(genes, "gene_name").groupBy("patient_id", F.expr(f"gene div {block}").alias("block")).agg(F.collect_list(entry).alias("entries"))
-    parts = materialize(parts.join(samples, "patient_id").select("place", "block", "entries.gene", "entries.value"))
     names = {row["gene_name"]: row["gene"] for row in genes.collect()}
-    blocks = -(-len(names) // block)
     pairs = {tuple(sorted((names[a], names[b]))) for a, b in apart.select("gene_name", "other").collect() if a in names and b in names}
+    blocks = max(1, -(-len(names) // block))
+    size = max(1, -(-len(names) // blocks))
+
+    entry = F.struct((F.col("gene") % size).alias("gene"), (F.col("expression") - F.col("mean")).alias("value"))
+    columns = [F.collect_list(F.when(F.expr(f"gene div {size}") == b, entry)).alias(f"block_{b}") for b in range(blocks)]
+    stored = f"{output_root(spark)}/profiles"
+    # The driver has just listed the genes, so every task can hold them too.
+    values.join(F.broadcast(genes), "gene_name").groupBy("patient_id").agg(*columns).drop("patient_id").write.parquet(stored)
+    profiles = spark.read.parquet(stored)
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
-
-        def listed() -> Iterator[pa.RecordBatch]:
-            for columns in held.best(least_shared, keep, pairs) if held else ():
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, (_, t) in zip(columns, FIELDS)], names=[name for name, _ in FIELDS])
-
         for batch in batches:
-            keys = np.stack([batch.column(c).to_numpy() for c in ("a", "b", "chunk", "side")], axis=1)
-            offsets = batch.column("gene").offsets.to_numpy() - batch.column("gene").offsets[0].as_py()
-            gene, value = (batch.column(c).flatten().to_numpy(zero_copy_only=False) for c in ("gene", "value"))
-            place = np.repeat(batch.column("place").to_numpy() % CHUNK_SAMPLES, np.diff(offsets))
-            starts = np.flatnonzero(np.r_[True, (keys[1:] != keys[:-1]).any(axis=1)]) if len(keys) else []
-            for start, end in zip(starts, [*starts[1:], len(keys)]):
-                a, b, chunk, side = keys[start].tolist()
-                if not held or (held.a, held.b) != (a, b):
-                    yield from listed()
-                    held = BlockPair(a, b, block)
-                span = slice(offsets[start], offsets[end])
-                for at in (side,) if a != b else (0, 1):
-                    held.add(chunk, at, place[span], gene[span], value[span])
-        yield from listed()
-
-    every = F.explode(F.sequence(F.lit(0), F.lit(max(blocks - 1, 0)))).alias("other")
-    own = F.col("block")
-    tiles = parts.select("*", every).select(
-        F.least(own, "other").cast("long").alias("a"), F.greatest(own, "other").cast("long").alias("b"), (own > F.col("other")).cast("long").alias("side"),
-        F.expr(f"place div {CHUNK_SAMPLES}").alias("chunk"), "place", "gene", "value",
-    )
-    found = tiles.repartition("a", "b").sortWithinPartitions("a", "b", "chunk", "side").mapInArrow(compare, SCHEMA)
+            if batch.num_rows:
+                held = held or BlockPair(batch.column("a")[0].as_py(), batch.column("b")[0].as_py(), size)
+                held.add(batch.column("x"), batch.column("y"))
+        for found in held.best(least_shared, keep, pairs) if held else ():
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, (_, t) in zip(found, FIELDS)], names=[name for name, _ in FIELDS])
+
+    tiles = [
+        profiles.select(F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(f"block_{a}").alias("x"), F.col(f"block_{b}").alias("y"))
+        .where("size(x) > 0 AND size(y) > 0").coalesce(1)
+        for a in range(blocks) for b in range(a, blocks)
+    ]
+    # Without the second setting Spark joins inputs of one partition each to a single one.
+    with settings(spark, FEW_ROWS | {"spark.sql.unionOutputPartitioning": "false"}):
+        found = materialize(reduce(DataFrame.union, tiles).mapInArrow(compare, SCHEMA))
     order = Window.partitionBy("gene").orderBy(F.desc("strength"), "partner")
     best = found.withColumn("partner_rank", F.row_number().over(order)).where(F.col("partner_rank") <= keep)
     owner, partner = (genes.select(F.col("gene").alias(at), F.col("gene_name").alias(name)) for at, name in (("gene", "gene_name"), ("partner", "partner_name")))

@@ -3,9 +3,10 @@
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from cohortlens.operators.coexpression import closest_partners
+from cohortlens.operators.coexpression import BlockPair, closest_partners
 from cohortlens.operators.cutpoints import best_cutpoints
 from cohortlens.plans import jobs
 
@@ -143,3 +144,18 @@ def test_set_enrichment_matches_the_running_sum(spark, dataset, request):
             weight = np.where(inside, rank**0.25, 0)
             steps = [(weight * (x >= v)).sum() / weight.sum() - (~inside & (x >= v)).sum() / (~inside).sum() for v in x]
             assert enrichment == pytest.approx(np.mean(steps), abs=1e-9)
+
+
+def test_sums_over_samples_with_few_and_with_many_genes():
+    rng = np.random.default_rng(8)
+    size, share = 70, np.repeat([0.05, 0.9, 0.0, 0.1], 30)
+    x, y = (np.where(rng.random((120, size)) < share[:, None], rng.normal(size=(120, size)), np.nan) for _ in range(2))
+    pair = BlockPair(0, 1, size)
+    for start in range(0, 120, 50):
+        pair.add(*[pa.array([[{"gene": g, "value": row[g]} for g in np.flatnonzero(~np.isnan(row))] for row in side[start : start + 50]],
+                            pa.list_(pa.struct([("gene", pa.int32()), ("value", pa.float64())]))) for side in (x, y)])
+    pair.multiply()
+    both = ~np.isnan(x)[:, :, None] & ~np.isnan(y)[:, None]
+    left, right = np.nan_to_num(x)[:, :, None] * both, np.nan_to_num(y)[:, None] * both
+    want = [both, left, right, left**2, right**2, left * right]
+    np.testing.assert_allclose(pair.sums, [w.sum(axis=0) for w in want], atol=1e-9)
