@@ -8,7 +8,7 @@ from cohortlens import schemas
 from cohortlens.plans.quality import validate_cohort
 from cohortlens.sources.cohort import Cohort
 from cohortlens.sources.files import CSV_WRITE_OPTIONS, FILE_SCHEMAS, load_cohort_csv, load_table
-from cohortlens.sources.matrices import load_matrices
+from cohortlens.sources.matrices import load_matrices, read_matrices
 
 # Made up for the test: quotes, an empty string, a NULL and kept spaces.
 CSV = {
@@ -122,3 +122,12 @@ def test_validation_sets_unusable_rows_aside_and_keeps_the_others(spark, odd, tm
     assert not clean.exceptAll(c.gene_expression.where(usable)).count()
     assert clean.count() == c.gene_expression.where(usable).count()
     assert clean.count() + aside.where("reason IS NOT NULL").count() == c.gene_expression.count()
+
+
+def test_matrix_values_are_not_shuffled_one_by_one(spark, tmp_path):
+    (tmp_path / "batch_id=1").mkdir()
+    (tmp_path / "batch_id=1" / "matrix.txt").write_text("gene\tS1\tS2\nG1\t1.5\t\n")
+    rows = read_matrices(spark, str(tmp_path))
+    assert [tuple(r) for r in rows.collect()] == [(1, "G1", "S1", 1.5)]
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate") < plan.index("Join")
