@@ -5,7 +5,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from cohortlens.operators.resampling import bootstrap_intervals
+from cohortlens.operators.resampling import BOUNDS, bootstrap_intervals, poisson_weights
 from cohortlens.plans import jobs
 
 from compare import duckdb_frame
@@ -62,3 +62,12 @@ def test_intervals_cover_the_truth_of_simulated_cohorts(spark):
         assert 0.88 <= np.mean([r["low"] <= 10 <= r["high"] for r in found]) <= 0.99
     again = bootstrap_intervals(df.repartition(5, "days"), ["cohort"], "person", "days", False, replicates=300)
     assert [(r[0], pytest.approx(r[2])) for r in sorted(found)] == [(r[0], r[2]) for r in sorted(again.collect())]
+
+
+def test_weights_follow_from_the_person_and_the_replicate(spark):
+    people = np.array([5, -7, 2**62, -(2**63)], np.int64)
+    weights = poisson_weights(people, 4000)
+    assert (weights[:, 0] == 1).all() and weights.mean() == pytest.approx(1, abs=0.05) and weights.var() == pytest.approx(1, abs=0.08)
+    keys = spark.createDataFrame([(int(p),) for p in people], "person long").selectExpr("person", "explode(sequence(1, 50)) AS replicate")
+    for person, replicate, key in keys.selectExpr("*", "xxhash64(person, replicate)").collect():
+        assert weights[people == person, replicate] == (key / 2.0**64 + 0.5 > BOUNDS).sum()
