@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from cohortlens.operators.coexpression import BlockPair, closest_partners
-from cohortlens.operators.cutpoints import best_cutpoints
+from cohortlens.operators.cutpoints import best_cutpoints, reached_by_chance
 from cohortlens.plans import jobs
 
 from compare import duckdb_frame
@@ -159,3 +159,8 @@ def test_sums_over_samples_with_few_and_with_many_genes():
     left, right = np.nan_to_num(x)[:, :, None] * both, np.nan_to_num(y)[:, None] * both
     want = [both, left, right, left**2, right**2, left * right]
     np.testing.assert_allclose(pair.sums, [w.sum(axis=0) for w in want], atol=1e-9)
+
+
+def test_large_groups_share_their_random_orders():
+    p = reached_by_chance(None, 10**6, np.array([1024]), 1.96, None)
+    assert p == pytest.approx(0.05, abs=0.02)
