@@ -5,6 +5,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from cohortlens.operators import profiles
 from cohortlens.operators.profiles import Descent
 from cohortlens.plans import jobs
 
@@ -110,3 +111,8 @@ def test_components_match_numpy(spark, dataset, request):
         if sample != "P-QC-0000000-01A":
             profiles[sample][gene] = x
     check_components(jobs.expression_components(spark, data_dir).collect(), profiles)
+
+
+def test_passes_over_profiles_take_few_at_a_time(spark):
+    rows = spark.range(1200).coalesce(1).selectExpr("id", "array(0) genes", "array(1D) AS values")
+    assert profiles.summed(rows, lambda batch: np.array([batch.num_rows, batch.num_rows > 500], float)).tolist() == [1200, 0]
