@@ -7,6 +7,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from cohortlens.operators import survival
 from cohortlens.operators.survival import cox_by_group
 from cohortlens.plans import jobs, reference_sql, reference_sql_names
 from cohortlens.plans.runs import ANALYSIS_NAMES, read_once, standard_analyses
@@ -179,3 +180,10 @@ def test_cox_by_group_matches_brute_force(spark):
         np.testing.assert_allclose([got[gene]["coefficient"], got[gene]["standard_error"]], [beta[0], se[0]], rtol=1e-6, atol=1e-9)
     for gene in none:
         assert got[gene]["coefficient"] is None and got[gene]["standard_error"] is None
+
+
+def test_rows_stored_by_group_are_not_shuffled_again(spark):
+    rows = survival.stored_by_group(spark.range(100).selectExpr("id % 7 AS g", "id % 3 AS t"), "g")
+    counts = rows.groupBy("g", "t").count()
+    assert counts.count() == 21
+    assert "Exchange" not in counts._jdf.queryExecution().executedPlan().toString()
