@@ -8,6 +8,7 @@ simply be restarted: nothing is lost or counted twice.
 
 No watermark is set: late rows are never dropped, at the price of keeping
 per-key state (per sample, or per day and sample) for the life of the query.
+Only the ingest and the quarantine keep no state.
 On a cluster, set ``spark.sql.streaming.stateStore.providerClass`` to the
 RocksDB provider so that state spills to local disk instead of the JVM heap.
 """
@@ -33,6 +34,7 @@ from cohortlens.streaming.sinks import (
     path_exists,
     run_until_drained,
     write_changes,
+    write_new_rows,
 )
 
 EXPRESSION_COLUMNS = [f.name for f in schemas.GENE_EXPRESSION_FILE.fields]
@@ -52,19 +54,13 @@ def expression_ingest(spark: SparkSession, landing_dir: str, out_dir: str,
     """Store each distinct expression row once, across the whole stream.
 
     Rows are compared on all five columns, NULL equal to NULL and NaN equal to
-    NaN; re-measured rows that differ anywhere are all kept.  The Parquet file
-    sink commits each micro-batch exactly once through its metadata log.
+    NaN; re-measured rows that differ anywhere are all kept.  The stored table
+    itself tells which rows are known, so the stream keeps no state of its own.
     """
     stream = delivery_stream(spark, landing_dir, "gene_expression", max_files_per_trigger)
-    value_key = F.when(F.isnan("expression"), F.lit(float("nan"))).otherwise(F.col("expression") + F.lit(0.0))
-    deduped = (
-        stream.withColumn("_value_key", value_key)
-        .dropDuplicates(["gene", "patient_id", "_value_key", "batch_id", "loaded_at"])
-        .drop("_value_key")
-    )
-    table = os.path.join(out_dir, "gene_expression")
-    run_until_drained(deduped.writeStream.format("parquet").option("path", table).outputMode("append"),
-                      _checkpoint(out_dir))
+    table = os.path.join(out_dir, "distinct_expression")
+    sink = write_new_rows(table, keys=EXPRESSION_COLUMNS, time_col="loaded_at")
+    run_until_drained(stream.writeStream.foreachBatch(sink), _checkpoint(out_dir))
     return _read_or_empty(spark, table, stream).select(*EXPRESSION_COLUMNS)
 
 

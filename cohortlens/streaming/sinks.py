@@ -20,15 +20,17 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from cohortlens.session import settings
 from cohortlens.sources.cohort import path_exists
 from cohortlens.sources.files import FILE_SCHEMAS
 
 EPOCH = "micro_batch"
 SNAPSHOT_EVERY = 20
+DAY = 86_400
 
 
 def delivery_stream(spark: SparkSession, landing_dir: str, table: str,
@@ -71,6 +73,44 @@ def write_changes(path: str, transform: Callable[[DataFrame, int], DataFrame] |
     return write
 
 
+def _within_days(time: Column, days: Sequence[int | None]) -> Column:
+    """Whether ``time`` lies on one of ``days``, counted from 1970 in UTC; None stands for no time.
+
+    Days in a row become one range, which Parquet compares with the bounds of each file.
+    """
+    known = sorted(day for day in days if day is not None)
+    found = time.isNull() if None in days else F.lit(False)
+    firsts = [day for i, day in enumerate(known) if not i or known[i - 1] != day - 1]
+    lasts = [day for i, day in enumerate(known) if i + 1 == len(known) or known[i + 1] != day + 1]
+    for first, last in zip(firsts, lasts):
+        start, end = (F.timestamp_seconds(F.lit(day * DAY)) for day in (first, last + 1))
+        found = found | ((time >= start) & (time < end))
+    return found
+
+
+def write_new_rows(path: str, keys: Sequence[str], time_col: str):
+    """``foreachBatch`` function storing the rows of a micro-batch that the table at ``path`` doesn't hold yet, each once.
+
+    Rows are the same if all ``keys`` are, NULL equal to NULL and NaN equal to
+    NaN; ``time_col`` is one of them.  So a row can only repeat one of its own
+    day, and of the stored rows only those of the micro-batch's days are read.
+    A replayed micro-batch is compared with those before it and overwrites its own folder.
+    """
+
+    def write(batch: DataFrame, epoch_id: int) -> None:
+        spark, fresh = batch.sparkSession, batch.select(*keys, F.lit(False).alias("_stored"))
+        if epoch_id > 0 and path_exists(spark, path):
+            days = [row[0] for row in batch.select(F.floor(F.unix_seconds(time_col) / DAY)).distinct().collect()]
+            known = spark.read.schema(batch.select(*keys, F.lit(0).alias(EPOCH)).schema).parquet(path)
+            known = known.where((F.col(EPOCH) < epoch_id) & _within_days(F.col(time_col), days))
+            fresh = fresh.unionByName(known.select(*keys, F.lit(True).alias("_stored")))
+        rows = fresh.groupBy(*keys).agg(F.max("_stored").alias("_stored")).where(~F.col("_stored")).select(*keys)
+        with settings(spark, {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}):
+            rows.write.mode("overwrite").parquet(os.path.join(path, f"{EPOCH}={epoch_id}"))
+
+    return write
+
+
 def _snapshot_root(path: str) -> str:
     return path.rstrip("/") + "_snapshots"
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.plans import jobs
 from cohortlens.sources.cohort import Cohort
-from cohortlens.sources.files import read_delivery
+from cohortlens.sources.files import FILE_SCHEMAS, read_delivery
 from cohortlens.sources.merge import survival_upsert
 from cohortlens.streaming import jobs as stream_jobs
 from cohortlens.streaming.sinks import current_rows, latest_snapshot, write_changes
@@ -81,3 +81,27 @@ def test_revision_stream_out_of_order_equals_batch_merge(spark):
         return sorted(tuple(r) for r in df.select("patient_id", "survival_time", "survival_status").collect())
 
     assert rows(got) == rows(expected)
+
+
+def test_ingest_stores_each_row_once_without_stream_state(spark):
+    def at(day, second=0):
+        return datetime.datetime(2026, 1, day, 0, 0, second)
+
+    nan = float("nan")
+    # Made-up deliveries: rows repeat within a delivery, in the next one and after days, and the last delivery comes after a restart.
+    deliveries = [
+        [("g1", "p1", 1.0, 1, at(1)), ("g1", "p1", 1.0, 1, at(1)), (None, "p1", nan, 1, at(2, 59)), ("g2", None, None, 1, None)],
+        [("g1", "p1", 1.0, 1, at(5)), (None, "p1", nan, 1, at(2, 59)), ("g1", "p1", 1.5, 1, at(1))],
+        [("g1", "p1", 1.0, 1, at(1)), ("g2", None, None, 1, None), ("g1", "p1", 1.0, 2, at(5)), ("g1", "p1", 1.0, 1, at(5))],
+    ]
+    root = tempfile.mkdtemp(prefix="cohortlens-ingest-")
+    landing, out = os.path.join(root, "landing"), os.path.join(root, "out")
+    for rows in deliveries:
+        frame = spark.createDataFrame(rows, FILE_SCHEMAS["gene_expression"])
+        frame.coalesce(1).write.mode("append").parquet(landing)
+        got = stream_jobs.expression_ingest(spark, landing, out, max_files_per_trigger=1)
+    expected = {str(row) for rows in deliveries for row in rows}
+    assert sorted(str(tuple(row)) for row in got.collect()) == sorted(expected)
+    assert not os.path.exists(os.path.join(out, "_checkpoint", "state"))
+    again = stream_jobs.expression_ingest(spark, landing, out)
+    assert again.count() == len(expected)
