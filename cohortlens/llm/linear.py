@@ -9,16 +9,18 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(values, -35, 35)))
 
 
-def fit_logistic(features: np.ndarray, targets: np.ndarray, penalty: float = 0.02, steps: int = 30) -> np.ndarray:
-    """Weights, the intercept last, by damped Newton steps; targets may be probabilities."""
+def fit_logistic(
+    features: np.ndarray, targets: np.ndarray, penalty: float = 0.02, steps: int = 30, counts: np.ndarray | float = 1.0
+) -> np.ndarray:
+    """Weights, the intercept last, by damped Newton steps; targets may be probabilities, and ``counts`` says how often each row stands."""
     design = np.column_stack([features, np.ones(len(features))])
     ridge = np.full(design.shape[1], penalty)
     ridge[-1] = 1e-3
     weights = np.zeros(design.shape[1])
     for _ in range(steps):
         guess = sigmoid(design @ weights)
-        slope = design.T @ (guess - targets) + ridge * weights
-        curve = (design * (guess * (1 - guess) + 1e-6)[:, None]).T @ design + np.diag(ridge)
+        slope = design.T @ ((guess - targets) * counts) + ridge * weights
+        curve = (design * ((guess * (1 - guess) + 1e-6) * counts)[:, None]).T @ design + np.diag(ridge)
         step = np.linalg.solve(curve, slope)
         weights -= step * min(1.0, 10 / (np.abs(step).max() + 1e-12))
         if np.abs(step).max() < 1e-6:

@@ -18,7 +18,16 @@ import pytest
 from cohortlens.llm import lexical_search
 from cohortlens.llm.conversation_repair import FOLLOWS, cheapest_edits, conversation_digests, plan_repairs, repaired_turns, summarize_repairs
 from cohortlens.llm.lexical_search import search_documents
-from cohortlens.llm.secret_scan import KINDS, SecretModel, find_secrets
+from cohortlens.llm.secret_scan import (
+    _CANDIDATES,
+    KINDS,
+    CharacterNetwork,
+    SecretModel,
+    _counted_logits,
+    _summed_gradient,
+    find_secrets,
+    labelled_findings,
+)
 
 WORDS = [a + b for a in "ka lo mi nu pe ra so ti vu ze".split() for b in "ban del fig hom jus".split()]
 
@@ -87,6 +96,23 @@ def test_network_finds_held_out_secrets():
     assert found[held].mean() >= 0.9 and found[~held].mean() <= 0.05
 
 
+def test_network_learns_from_every_finding(spark):
+    rng = random.Random(8)
+    rows = [(contexts(rng, i % 3 == 0), int(i % 3 == 0)) for i in range(9000)]
+    texts = spark.createDataFrame([([(0, 3, 1, context, label)],) for context, label in rows * 2], f"candidates {_CANDIDATES.simpleString()}")
+    findings = labelled_findings(texts).cache()
+    assert findings.count() == len({(*context, label) for context, label in rows}) > 8500
+    network, known = CharacterNetwork(), findings.where("not held").collect()
+    sizes = Counter(row.label for row in known)
+    labels = np.array([float(row.label) for row in known])
+    weights = np.array([0.5 / sizes[row.label] for row in known])
+    expected = network.gradient([row.context for row in known], labels, weights)
+    got = _summed_gradient(findings.where("not held"), network, sizes)
+    assert all(np.allclose(a, b, atol=1e-12) for a, b in zip(got, expected))
+    held = findings.where("held")
+    assert _counted_logits(held, network)["count"].sum() == held.count() == findings.count() - len(known)
+
+
 def test_spans_of_rules_stay_and_unknown_forms_are_added(spark):
     rng = random.Random(6)
     plain = [f"{' '.join(rng.choices(WORDS, k=9))} {'-'.join(rng.choices(WORDS, k=4))}{rng.randint(10, 99)} end" for _ in range(120)]
