tumour_normal_gene_scan: rank values without shuffling them again

Symptom: The scan shuffled more than five times its input and ran out of disk on 10.5 million measurements.
Evidence: After the values were ranked, a join with each gene's offsets and a grouping of equal values each shuffled all of them once more.
Fix: Equal values are folded where they already lie together, before the ranks are stored. The ranks run through all genes, so only one offset per partition is joined. Sample ids are no longer sorted or shuffled.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1256 -> 1201 s, shuffle 7.26 -> 3.53 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 1.12 GB, longest task 18 -> 20 s, peak JVM execution memory of a task 706 -> 672 MB; at 6 GB of input CPU 7454 -> 6180 s, shuffle 42.99 -> 21.21 GB, spill 0.00 -> 0.00 GB, read 6.74 -> 6.74 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 806 -> 1107 MB; with hot keys, at 1 GB of input CPU 1207 -> 1070 s, shuffle 6.10 -> 2.98 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 1.15 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 706 -> 471 MB.

@@ -59,11 +59,17 @@ def numbered_rows(
     num_partitions: int | None = None,
     rank: str = "_nt_rank",
     size: str = "_nt_n",
+    equal: Sequence[Column] = (),
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``rank``, the position of each row from 1 under ``order_by`` in its group, and ``size``, the group's rows.
 
     ``order_by`` must be a total order on the rows (end it with key columns)
     for the result to be deterministic.  Column names starting with ``_nt_`` are reserved.
+
+    With aggregates in ``equal``, rows with the same group and ``order_by`` (plain columns then) become one row.  It has the group, the
+    columns in ``keep`` and these aggregates, and ``rank`` is the position of the first.  Such rows lie in one partition already, so
+    this takes no further shuffle.
     """
     spark = df.sparkSession
     parts = num_partitions or shuffle_partitions(spark)
@@ -75,13 +81,18 @@ def numbered_rows(
         .sortWithinPartitions(*keys)
         .withColumn("_nt_id", F.monotonically_increasing_id())
     )
+    columns, rows = df.columns, F.count(F.lit(1))
+    if equal:
+        numbered = numbered.groupBy(*group_cols, *order_by).agg(*equal, rows.alias("_nt_rows"), F.min("_nt_id").alias("_nt_id"))
+        columns, rows = [*group_cols, *keep, *numbered.columns[len(keys) : -2]], F.sum("_nt_rows")
+        numbered = numbered.select(*columns, "_nt_rows", "_nt_id")
     numbered = materialize(numbered)
     numbered = numbered.withColumn("_nt_part", F.shiftright("_nt_id", _POSITION_BITS)).withColumn(
         "_nt_pos", F.col("_nt_id").bitwiseAND(F.lit(_POSITION_MASK))
     )
 
     blocks = numbered.groupBy("_nt_part", *group_cols).agg(
-        F.count(F.lit(1)).alias("_nt_count"), F.min("_nt_pos").alias("_nt_first")
+        rows.alias("_nt_count"), F.min("_nt_pos").alias("_nt_first")
     )
     running = Window.partitionBy(*group_cols).orderBy("_nt_part")
     blocks = blocks.withColumn(
@@ -103,7 +114,7 @@ def numbered_rows(
     ]
     joined = numbered.join(blocks, cond, "inner")
     position = F.col("_nt_offset") + F.col("_nt_pos") - F.col("_nt_first") + 1
-    return joined.select(*[F.col(c) for c in df.columns], position.alias(rank), F.col("_nt_n").alias(size))
+    return joined.select(*[F.col(c) for c in columns], position.alias(rank), F.col("_nt_n").alias(size))
 
 
 def ntile(

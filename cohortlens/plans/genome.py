@@ -240,20 +240,22 @@ def tumour_normal_gene_scan(c: Cohort) -> DataFrame:
     """Per gene: rank-sum test of tumour against normal samples, with p-values adjusted over all genes.
 
     ``tumour_higher`` is the share of tumour-normal pairs in which the tumour value is larger, ties
-    counting half.  Samples are ranked within each gene by a distributed numbering, and
+    counting half.  Samples are ranked within each gene by a distributed numbering of all values, gene after gene, and
     equal values share their mean rank.  Only the adjustment over genes runs in one task; it sees one row per gene.
     """
     suffix = F.when(F.length("patient_id") == schemas.SAMPLE_ID_LENGTH, F.right("patient_id", F.lit(4)))
     values = finite_values(c).withColumn(
         "tumour", F.when(suffix.isin(schemas.TUMOUR_SUFFIXES), 1).when(suffix == schemas.NORMAL_SUFFIX, 0)
     ).where(F.col("tumour").isNotNull())
-    ranked = numbered_rows(values, [F.col("expression"), F.col("patient_id")], ["gene_name"], rank="place", size="samples")
-    ties = ranked.groupBy("gene_name", "expression").agg(
-        F.avg("place").alias("place"), F.count(F.lit(1)).cast("double").alias("k"), F.sum("tumour").alias("tumours")
-    )
+    # Samples with equal values share a rank, so neither the order nor the rows need their ids.
+    ties = numbered_rows(
+        values.select("gene_name", "expression", "tumour"), [F.col("gene_name"), F.col("expression")], rank="first", keep=["gene_name"],
+        equal=[F.count(F.lit(1)).cast("double").alias("k"), F.sum("tumour").alias("tumours")],
+    ).withColumn("place", F.col("first") + (F.col("k") - 1) / 2)
     genes = ties.groupBy("gene_name").agg(
         F.sum("tumours").alias("tumour_samples"), (F.sum("k") - F.sum("tumours")).cast("long").alias("normal_samples"),
-        F.sum(F.col("place") * F.col("tumours")).alias("rank_sum"), F.sum(F.pow("k", F.lit(3)) - F.col("k")).alias("tied"),
+        (F.sum(F.col("place") * F.col("tumours")) - (F.min("first") - 1) * F.sum("tumours")).alias("rank_sum"),
+        F.sum(F.pow("k", F.lit(3)) - F.col("k")).alias("tied"),
     )
     n, m = F.col("tumour_samples").cast("double"), F.col("normal_samples").cast("double")
     variance = n * m / 12 * (n + m + 1 - F.try_divide(F.col("tied"), (n + m) * (n + m - 1)))

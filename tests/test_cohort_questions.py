@@ -8,6 +8,7 @@ import pytest
 
 from cohortlens.operators.survival import concordance
 from cohortlens.plans import jobs, reference_sql
+from cohortlens.session import settings
 
 from compare import duckdb_frame
 from plain_cohort import PlainCohort
@@ -59,6 +60,12 @@ def test_tumour_normal_scan_matches_all_pairs(spark, dataset, request):
         np.testing.assert_allclose([v or 0 for v in got[gene]], [v or 0 for v in want], rtol=1e-9, atol=1e-12)
 
 
+def test_tumour_normal_scan_shuffles_no_ranked_values(spark, sf001):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = jobs.tumour_normal_gene_scan(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and "expression" not in plan
+
+
 def test_gene_cox_scan_matches_brute_force(spark, sf001):
     subjects = f"""SELECT gene_name, survival_time, survival_status, x FROM ({LARGEST}) JOIN
         (SELECT DISTINCT patient_id, survival_time, survival_status FROM survival

@@ -29,6 +29,27 @@ def brute_ntile(values, k):
     return tiles
 
 
+@pytest.mark.parametrize("groups", [[], ["g"]])
+def test_equal_rows_share_the_position_of_the_first(spark, groups):
+    rows = [(f"g{i % 3}" if i % 3 else None, None if i % 11 == 0 else float(i % 7), i) for i in range(200)]
+    rows += [("g1", -0.0, 200), ("g1", float("nan"), 201), ("g1", float("nan"), 202)]
+    df = spark.createDataFrame(rows, "g string, v double, w int")
+    order = [F.col(c) for c in ("g", "v") if c not in groups]
+    sums = [F.count("*").alias("k"), F.sum("w").alias("w")]
+    got = ranking.numbered_rows(df, order, groups, 4, "first", "rows", equal=sums, keep=["v"] if groups else ["g", "v"])
+    assert got.columns == ["g", "v", "k", "w", "first", "rows"]
+
+    def place(row):
+        return (row[0] or "", -math.inf if row[1] is None else math.inf if math.isnan(row[1]) else row[1] + 0.0)
+
+    want = {}
+    for key in {place(r) for r in rows}:
+        among = [r for r in rows if not groups or place(r)[0] == key[0]]
+        same = [r[2] for r in rows if place(r) == key]
+        want[key] = (len(same), sum(same), 1 + sum(place(r) < key for r in among), len(among))
+    assert {place(r): tuple(r)[2:] for r in got.collect()} == want
+
+
 @pytest.mark.parametrize("n,k", [(1, 3), (2, 3), (7, 3), (30, 4), (301, 10)])
 def test_ntile_matches_brute_force(spark, n, k):
     rng = random.Random(n * 31 + k)
