@@ -36,11 +36,15 @@ SCHEMA = "gene long, partner long, shared_samples long, correlation double, stre
 
 
 class BlockPair:
-    """Sums over shared samples for every pair of a gene of block ``a`` with one of block ``b``: n, x, y, x * x, y * y and x * y."""
+    """Sums over shared samples for every pair of a gene of block ``a`` with one of block ``b``: n, x, y, x * x, y * y and x * y.
 
-    def __init__(self, a: int, b: int, size: int):
+    If ``centred``, values are taken from about their gene's mean, which keeps the sums small and leaves correlations as they are.
+    """
+
+    def __init__(self, a: int, b: int, size: int, centred: bool = False):
         self.a, self.b, self.size = a, b, size
         self.sums = np.zeros((6, size, size))
+        self.levels = np.full((2, size), np.nan if centred else 0.0)
         self.waiting, self.entries = [], 0
 
     def add(self, x: pa.ListArray, y: pa.ListArray) -> None:
@@ -55,6 +59,7 @@ class BlockPair:
             return
         (at_x, gene_x, x), (at_y, gene_y, y) = (self._entries(pa.concat_arrays(lists)) for lists in zip(*self.waiting))
         self.waiting, self.entries = [], 0
+        x, y = (self._levelled(*side) for side in zip(self.levels, (gene_x, gene_y), (x, y)))
         sizes_x, sizes_y = np.diff(at_x), np.diff(at_y)
         dense = sizes_x * sizes_y > DENSE * self.size**2
         if dense.any():
@@ -81,6 +86,16 @@ class BlockPair:
             for k, value in enumerate((None, own, other, own * own, other * other, own * other)):
                 self.sums[k, first:last] += np.bincount(cell, value, (last - first) * self.size).reshape(-1, self.size)
 
+    @staticmethod
+    def _levelled(levels: np.ndarray, genes: np.ndarray, values: np.ndarray) -> np.ndarray:
+        """Values from their gene's level; a new one is the mean over the first samples that have the gene."""
+        new = np.isnan(levels[genes])
+        if new.any():
+            counts, sums = np.bincount(genes[new], minlength=len(levels)), np.bincount(genes[new], values[new], len(levels))
+            found = counts > 0
+            levels[found] = sums[found] / counts[found]
+        return values - levels[genes]
+
     @staticmethod
     def _entries(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         offsets, entries = lists.offsets.to_numpy(), lists.flatten()
@@ -125,23 +140,25 @@ class BlockPair:
                 yield rows + start + own, columns + other, n[cells].astype(np.int64), correlation[cells], strength[cells]
 
 
-def closest_partners(values: DataFrame, apart: DataFrame, least_shared: int = 20, keep: int = 10, block: int = BLOCK_GENES) -> DataFrame:
+def closest_partners(values: DataFrame, apart: DataFrame, least_shared: int = 20, keep: int = 10, block: int = BLOCK_GENES,
+                     measured: DataFrame | None = None) -> DataFrame:
     """The ``keep`` partners of each gene with the largest |correlation| * sqrt(shared samples).
 
     ``values`` holds one row per ``gene_name`` and ``patient_id`` with a finite ``expression``; ``apart`` has pairs of symbols
     ``gene_name, other`` that are not compared.  Two genes are compared over the samples that have both, if there are at least ``least_shared`` and neither
-    has a single value there.  Columns: ``gene_name``, ``partner``, ``partner_rank``, ``shared_samples``, ``correlation`` (six places) and ``strength``.
+    has a single value there.  ``measured`` may give the ``gene_name`` of each measurement behind ``values``: counting them is cheaper than
+    working out all values once more.  Columns: ``gene_name``, ``partner``, ``partner_rank``, ``shared_samples``, ``correlation`` (six places) and ``strength``.
     """
     spark = values.sparkSession
-    # Genes in fewer samples have no partner.  Values are taken from the gene's mean, which keeps the sums small.
-    counts = values.groupBy("gene_name").agg(F.count(F.lit(1)).alias("n"), F.avg("expression").alias("mean")).where(F.col("n") >= least_shared)
-    genes = materialize(counts.select("gene_name", "mean", (F.row_number().over(Window.orderBy("gene_name")) - 1).alias("gene")))
+    # Genes with fewer measurements have no partner.
+    counts = (values if measured is None else measured).groupBy("gene_name").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least_shared)
+    genes = materialize(counts.select("gene_name", (F.row_number().over(Window.orderBy("gene_name")) - 1).alias("gene")))
     names = {row["gene_name"]: row["gene"] for row in genes.collect()}
     pairs = {tuple(sorted((names[a], names[b]))) for a, b in apart.select("gene_name", "other").collect() if a in names and b in names}
     blocks = max(1, -(-len(names) // block))
     size = max(1, -(-len(names) // blocks))
 
-    entry = F.struct((F.col("gene") % size).alias("gene"), (F.col("expression") - F.col("mean")).alias("value"))
+    entry = F.struct((F.col("gene") % size).alias("gene"), F.col("expression").alias("value"))
     columns = [F.collect_list(F.when(F.expr(f"gene div {size}") == b, entry)).alias(f"block_{b}") for b in range(blocks)]
     stored = f"{output_root(spark)}/profiles"
     # The driver has just listed the genes, so every task can hold them too.
@@ -152,7 +169,7 @@ def closest_partners(values: DataFrame, apart: DataFrame, least_shared: int = 20
         held = None
         for batch in batches:
             if batch.num_rows:
-                held = held or BlockPair(batch.column("a")[0].as_py(), batch.column("b")[0].as_py(), size)
+                held = held or BlockPair(batch.column("a")[0].as_py(), batch.column("b")[0].as_py(), size, centred=True)
                 held.add(batch.column("x"), batch.column("y"))
         for found in held.best(least_shared, keep, pairs) if held else ():
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, (_, t) in zip(found, FIELDS)], names=[name for name, _ in FIELDS])

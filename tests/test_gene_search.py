@@ -54,6 +54,26 @@ def test_partners_match_all_pairs_in_any_blocks(spark):
     assert not closest_partners(df.limit(0), apart).collect()
 
 
+def test_partners_work_out_the_values_once(spark):
+    rows, schema = spark.sparkContext.accumulator(0), "gene_name string, patient_id string, expression double"
+
+    def counted(batches):
+        for batch in batches:
+            rows.add(batch.num_rows)
+            yield batch
+
+    # Made up for the test: values far from zero, and a gene with measurements but no value.
+    made = spark.range(1200).selectExpr("concat('G', id % 30) gene_name", "concat('S', id div 30) patient_id", "1e6 + hash(id) % 100 expression")
+    apart = spark.createDataFrame([], "gene_name string, other string")
+    measured = made.select("gene_name").union(spark.range(25).selectExpr("'none' gene_name"))
+    got = closest_partners(made.mapInArrow(counted, schema), apart, block=8, measured=measured).collect()
+    assert rows.value == 1200
+    profiles = defaultdict(dict)
+    for gene, sample, x in made.collect():
+        profiles[gene][sample] = x
+    check_partners(got, partners_of(profiles, set()))
+
+
 def test_partners_of_the_cohort(spark, sf001):
     profiles = defaultdict(dict)
     for gene, sample, x in duckdb_frame(LARGEST, sf001).rows:
